@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ship_package() -> None:
+    """Let executor-side Python functions of this package travel with the
+    task (pickled by value), so executors need not have it installed."""
+    from pyspark import cloudpickle
+
+    pkg = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(pkg)
+    except ValueError:
+        pass
+
+
 def as_col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
