@@ -52,9 +52,9 @@ def registry_type_col(col) -> Column:
     c = F.trim(as_col(col))
     expr = F.when(c.rlike(_DECIMAL), F.concat(
         F.lit("decimal("),
-        F.regexp_extract(c, _DECIMAL, 1).cast("int").cast("string"),
+        F.regexp_extract(c, _DECIMAL, 1).try_cast("int").cast("string"),
         F.lit(","),
-        F.regexp_extract(c, _DECIMAL, 2).cast("int").cast("string"),
+        F.regexp_extract(c, _DECIMAL, 2).try_cast("int").cast("string"),
         F.lit(")"),
     ))
     for spelling, name in REGISTRY_TYPES.items():
