@@ -234,3 +234,153 @@ def landing_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.ingest import check_files_against_contracts
 
     return check_files_against_contracts(files, _contracts(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables (views under their names), stating what
+# the jobs above return; the test suite compares the jobs with it.
+
+INVOICE_COLUMNS = [
+    "file_path", "file_modified_at", "invoice_number", "invoice_line_num", "invoice_date", "supplier_master_id",
+    "supplier_name", "part_number", "invoice_qty", "invoice_net_amount", "invoice_net_amount_usd", "currency_code",
+    "invoice_posting_period", "received_date", "status", "country", "line_description",
+]
+
+_ACCOUNTING_SQL = """
+CASE WHEN regexp_full_match(regexp_replace(CASE WHEN regexp_matches(replace(replace({c}, '$', ''), ',', ''), '\\(.*\\)')
+          THEN replace(replace(replace(replace({c}, '$', ''), ',', ''), '(', ''), ')', '')
+          ELSE replace(replace({c}, '$', ''), ',', '') END, '^\\s+|\\s+$', '', 'g'), '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+     THEN (CASE WHEN regexp_matches(replace(replace({c}, '$', ''), ',', ''), '\\(.*\\)') THEN -1 ELSE 1 END)
+          * TRY_CAST(regexp_replace(CASE WHEN regexp_matches(replace(replace({c}, '$', ''), ',', ''), '\\(.*\\)')
+              THEN replace(replace(replace(replace({c}, '$', ''), ',', ''), '(', ''), ')', '')
+              ELSE replace(replace({c}, '$', ''), ',', '') END, '^\\s+|\\s+$', '', 'g') AS DECIMAL(24, 6))
+END"""
+
+
+def accounting_amount_sql(column: str) -> str:
+    """DuckDB form of the accounting-amount parser, for reference SQL."""
+    return _ACCOUNTING_SQL.format(c=column)
+
+
+CLEAN_TEXT_SQL = """
+SELECT * REPLACE (lower(regexp_replace(regexp_replace(customer_name, '[ \\t\\r\\n\\v\\f]+', ' ', 'g'), '^ +| +$', '', 'g')) AS customer_name)
+FROM freight_loads
+"""
+
+STRIP_CURRENCY_SQL = """
+SELECT *, CASE WHEN regexp_full_match(regexp_replace(invoice_net_amount, '[^0-9.]', '', 'g'), '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+               THEN TRY_CAST(regexp_replace(invoice_net_amount, '[^0-9.]', '', 'g') AS DECIMAL(24, 6)) END AS amount_cleaned
+FROM invoice_lines
+"""
+
+PARSE_ACCOUNTING_AMOUNT_SQL = f"""
+SELECT *, {accounting_amount_sql('invoice_net_amount')} AS net_amount FROM invoice_lines
+"""
+
+PARSE_POSTING_PERIOD_SQL = """
+SELECT *, CASE WHEN regexp_full_match(invoice_posting_period, '[0-9]{1,2}/[0-9]{4}')
+                    AND CAST(split_part(invoice_posting_period, '/', 1) AS INTEGER) BETWEEN 1 AND 12
+               THEN make_date(CAST(split_part(invoice_posting_period, '/', 2) AS INTEGER),
+                              CAST(split_part(invoice_posting_period, '/', 1) AS INTEGER), 1) END
+          AS posting_period_normalized
+FROM invoice_lines
+"""
+
+FILL_NULLS_SQL = """
+SELECT * REPLACE (coalesce(status, 'unknown') AS status, coalesce(country, 'US') AS country,
+                  coalesce(currency_code, 'USD') AS currency_code)
+FROM invoice_lines
+"""
+
+RECODE_VALUES_SQL = """
+SELECT * REPLACE (CASE WHEN status = 'PAID' THEN 'Paid' WHEN status = 'Paid' THEN 'Settled'
+                       WHEN status = 'rejected' THEN NULL ELSE status END AS status)
+FROM invoice_lines
+"""
+
+MAP_TO_DOMAIN_SQL = """
+SELECT invoice_number AS INVOICE_NUMBER, invoice_line_num AS INVOICE_LINE_NUM, invoice_date AS INVOICE_DATE,
+       supplier_master_id AS SUPPLIER_MASTER_ID, supplier_name AS SUPPLIER_NAME,
+       invoice_net_amount AS INVOICE_NET_AMOUNT, received_date AS RECEIVED_DATE
+FROM invoice_lines
+"""
+
+TRIM_COLUMNS_SQL = "SELECT " + ", ".join(
+    c if c == "file_modified_at" else f"regexp_replace({c}, '^ +| +$', '', 'g') AS {c}" for c in INVOICE_COLUMNS) + " FROM invoice_lines"
+
+STANDARD_CLEANSE_SQL = """
+SELECT * REPLACE (lower(regexp_replace(regexp_replace(supplier_name, '[ \\t\\r\\n\\v\\f]+', ' ', 'g'), '^ +| +$', '', 'g')) AS supplier_name,
+                  coalesce(status, 'unknown') AS status, coalesce(country, 'US') AS country)
+FROM invoice_lines
+"""
+
+WITH_BATCH_LINEAGE_SQL = f"""
+SELECT *, TIMESTAMP '{INGESTED_AT}' AS _ingestion_timestamp, 'exec-0001' AS _execution_id,
+       2 AS _schema_version, DATE '{INGESTED_AT[:10]}' AS ingest_date
+FROM freight_loads
+"""
+
+WITH_TENANT_LINEAGE_SQL = f"""
+SELECT *, regexp_extract(file_path, '[^/]*$') AS src_file, 'exec-0002' AS execution_id, 'C042' AS company_id,
+       'BU-7' AS business_unit_id, 'analyst_0412' AS ingested_by, TIMESTAMP '{INGESTED_AT}' AS ingestion_dt
+FROM po_lines
+"""
+
+ALIGN_TO_SCHEMA_SQL = """
+SELECT *, CAST(NULL AS VARCHAR) AS invoice_number, CAST(NULL AS INTEGER) AS invoice_line_num,
+       CAST(NULL AS DATE) AS invoice_date, CAST(NULL AS DOUBLE) AS invoice_qty,
+       CAST(NULL AS VARCHAR) AS invoice_net_amount, CAST(NULL AS DECIMAL(18, 2)) AS invoice_net_amount_usd,
+       CAST(NULL AS VARCHAR) AS currency_code, CAST(NULL AS VARCHAR) AS invoice_posting_period,
+       CAST(NULL AS VARCHAR) AS status, CAST(NULL AS VARCHAR) AS country, CAST(NULL AS VARCHAR) AS line_description
+FROM po_lines
+"""
+
+DEDUP_EXACT_SQL = "SELECT DISTINCT * FROM invoice_lines"
+
+_PROFILE_CELLS = " UNION ALL ".join(
+    f"SELECT {i} AS pos, '{c}' AS column_name, "
+    f"'{'timestamp_ntz' if c == 'file_modified_at' else 'string'}' AS data_type, CAST({c} AS VARCHAR) AS v "
+    f"FROM invoice_lines"
+    for i, c in enumerate(INVOICE_COLUMNS))
+
+PROFILE_COLUMNS_SQL = f"""
+WITH cells AS ({_PROFILE_CELLS}),
+g AS (SELECT pos, column_name, data_type, count(v) AS non_null_count, count(*) - count(v) AS null_count,
+             count(DISTINCT v) + CASE WHEN count(*) > count(v) THEN 1 ELSE 0 END AS distinct_count,
+             count(*) AS row_count
+      FROM cells GROUP BY 1, 2, 3)
+SELECT column_name, data_type, non_null_count::BIGINT AS non_null_count, null_count::BIGINT AS null_count,
+       CASE WHEN row_count = 0 THEN 0.0 ELSE 100.0 * null_count / row_count END AS null_pct,
+       distinct_count::BIGINT AS distinct_count, CAST(NULL AS DECIMAL(38, 6)) AS total, row_count::BIGINT AS row_count,
+       {len(INVOICE_COLUMNS)} AS column_count
+FROM g
+"""
+
+INGESTION_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM po_lines)
+SELECT 'po_lines' AS src, (SELECT count(*) FROM po_lines)::BIGINT AS total_rows,
+       ((SELECT count(*) FROM po_lines) - count(*))::BIGINT AS duplicate_rows_removed,
+       coalesce(sum({accounting_amount_sql('total_spend_usd')}), 0)::DECIMAL(38, 6) AS total_spend,
+       (count(DISTINCT supplier_master_id) + max(CASE WHEN supplier_master_id IS NULL THEN 1 ELSE 0 END))::BIGINT
+         AS unique_suppliers,
+       (count(DISTINCT part_number) + max(CASE WHEN part_number IS NULL THEN 1 ELSE 0 END))::BIGINT AS unique_skus
+FROM d
+"""
+
+ROWS_PER_FILE_SQL = """
+WITH m AS (SELECT file_path FROM invoice_lines
+           UNION SELECT file_path FROM landed_files WHERE starts_with(file_path, 'landing/ap_invoices/')),
+c AS (SELECT file_path, count(*) AS n FROM invoice_lines GROUP BY 1)
+SELECT m.file_path, coalesce(c.n, 0)::BIGINT AS row_count FROM m LEFT JOIN c USING (file_path)
+"""
+
+PENDING_FILES_SQL = """
+WITH m AS (SELECT DISTINCT file_path, file_modified_at FROM (
+             SELECT file_path, file_modified_at FROM invoice_lines
+             UNION ALL SELECT file_path, file_modified_at FROM po_lines
+             UNION ALL SELECT file_path, file_modified_at FROM freight_loads)),
+a AS (SELECT file_path, count(*) FILTER (WHERE status = 'SUCCESS') AS ok,
+             count(*) FILTER (WHERE status = 'FAILED') AS failed FROM run_files GROUP BY 1)
+SELECT m.file_path, m.file_modified_at, coalesce(a.failed, 0)::BIGINT AS failed_attempts
+FROM m LEFT JOIN a USING (file_path) WHERE coalesce(a.ok, 0) = 0
+"""
