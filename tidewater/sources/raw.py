@@ -80,12 +80,19 @@ def utf8_text(b: Column) -> Column:
 
 # ------------------------------------------------------------------ lines
 def head_lines(text: Column, n: int, skip: int = 0) -> Column:
-    """The first ``n`` lines after ``skip`` lines: split at LF, a trailing CR
-    removed; the empty piece after a final LF is not a line."""
-    body = F.regexp_replace(text, r"\n$", "")
-    lines = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    lines = F.transform(lines, lambda s: F.regexp_replace(s, r"\r$", ""))
-    return F.slice(lines, skip + 1, n) if skip or n else lines
+    """The first ``n`` lines after ``skip`` lines (all lines when ``n`` is 0):
+    split at LF, a trailing CR removed; the empty piece after a final LF is
+    not a line.  The split stops after the lines asked for, so only the head
+    of a file is ever materialised."""
+    limit = skip + n + 1 if n else -1
+    pieces = F.split(text, "\n", limit)
+    last_empty = F.try_element_at(pieces, F.lit(-1)) == ""
+    pieces = F.when(last_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    if n:
+        pieces = F.slice(pieces, skip + 1, n)
+    elif skip:
+        pieces = F.slice(pieces, skip + 1, F.size(pieces))
+    return F.transform(pieces, lambda s: F.regexp_replace(s, r"\r$", ""))
 
 
 def _count_outside_quotes(line: Column, delim: str, quote: str = '"') -> Column:
@@ -93,35 +100,86 @@ def _count_outside_quotes(line: Column, delim: str, quote: str = '"') -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(delim), F.lit("")))
 
 
-def dialect_of(lines: Column, delimiters=DELIMITERS) -> tuple[Column, Column]:
-    """(delimiter, quote) from a few lines.
+def _counter(d: str):
+    return lambda s: _count_outside_quotes(s, d)
 
-    A delimiter is consistent when every line holds the same count of it
-    outside '"' quotes and that count is above 0; the highest consistent
-    count wins, earlier candidates on ties; none -> ','.  The quote is "'"
-    when some field is wrapped in "'" and none in '"', else '"'.
-    """
-    best_delim, best_count = F.lit(None).cast("string"), F.lit(0)
-    def counter(d):
-        return lambda s: _count_outside_quotes(s, d)
-
-    def equals(v):
-        return lambda c: c == v
-
-    for d in delimiters:
-        counts = F.transform(lines, counter(d))
-        first = F.try_element_at(counts, F.lit(1))
-        consistent = (F.size(lines) > 0) & (first > 0) & F.forall(counts, equals(first))
-        better = consistent & (first > best_count)
-        best_delim = F.when(better, F.lit(d)).otherwise(best_delim)
-        best_count = F.when(better, first).otherwise(best_count)
-    delim = F.coalesce(best_delim, F.lit(","))
-    fields = F.flatten(F.transform(lines, lambda s: F.split(s, F.concat(F.lit("\\Q"), delim, F.lit("\\E")))))
+
+def _quote_for(lines: Column, d: str) -> Column:
+    """"'" when some field (split at ``d``) is wrapped in "'" and none in '"'."""
+    import re
+
+    fields = F.flatten(F.transform(lines, lambda s: F.split(s, re.escape(d))))
 
     def wrapped(q):
         return F.exists(fields, lambda f: (F.length(f) >= 2) & f.startswith(q) & f.endswith(q))
 
-    quote = F.when(wrapped("'") & ~wrapped('"'), F.lit("'")).otherwise(F.lit('"'))
+    return F.when(wrapped("'") & ~wrapped('"'), F.lit("'")).otherwise(F.lit('"'))
+
+
+def dialect_scan(lines: Column, max_skip: int = 0, window: int = 5,
+                 delimiters=DELIMITERS) -> tuple[Column, Column, Column]:
+    """(preamble lines, delimiter, quote) from the head lines of a file.
+
+    For k = 0 .. max_skip the ``window`` lines after k lines are examined: a
+    delimiter is consistent there when every line holds the same count of it
+    outside '"' quotes and that count is above 0 (with at least two lines
+    when looking past a preamble); the highest consistent count wins, earlier
+    candidates on ties.  The preamble is the smallest k with a consistent
+    delimiter (0 when none); the fallback delimiter is ','.
+
+    Candidates are compared as structs with ``array_max`` rather than
+    chained conditionals, so the expression stays linear in the number of
+    candidates and windows.
+    """
+    need = 2 if max_skip else 1
+    counts = [F.transform(lines, _counter(d)) for d in delimiters]
+    per_k = []
+    for k in range(max_skip + 1):
+        cands = []
+        for i, d in enumerate(delimiters):
+            w = F.slice(counts[i], k + 1, window)
+            first = F.try_element_at(w, F.lit(1))
+            ok = (F.size(w) >= need) & (first > 0) & (F.size(F.array_distinct(w)) == 1)
+            cands.append(F.when(ok, F.struct(first.alias("n"), F.lit(-i).alias("rank"), F.lit(d).alias("d"),
+                                             F.lit(k).alias("k"))))
+        per_k.append(F.array_max(F.array_compact(F.array(*cands))))
+    chosen = F.try_element_at(F.array_compact(F.array(*per_k)), F.lit(1))
+    skip = F.coalesce(chosen["k"], F.lit(0))
+    delim = F.coalesce(chosen["d"], F.lit(","))
+    quotes = F.create_map(*[x for d in delimiters for x in (F.lit(d), _quote_for(lines, d))])
+    return skip, delim, F.coalesce(F.element_at(quotes, delim), F.lit('"'))
+
+
+def layout_scan(lines: Column, delimiters=DELIMITERS) -> tuple[Column, Column, Column]:
+    """(preamble lines, delimiter, quote) for files that may carry report
+    preambles and quoted line breaks.
+
+    Per candidate delimiter, the modal count outside quotes over the head
+    lines (ties to the larger count) and how many lines share it; the
+    delimiter whose mode is shared by most lines wins (then the larger mode,
+    then the earlier candidate).  The header is the first line holding the
+    modal count; lines before it are the preamble.  A quoted field broken
+    over lines disturbs a few counts but not the mode.
+    """
+    cands = []
+    for i, d in enumerate(delimiters):
+        counts = F.transform(lines, _counter(d))
+        tallies = F.transform(F.array_distinct(counts), lambda v: F.struct(
+            F.size(F.filter(counts, lambda c: c == v)).alias("freq"), v.alias("mode")))
+        top = F.array_max(tallies)
+        cands.append(F.when(top["mode"] > 0, F.struct(
+            top["freq"].alias("freq"), top["mode"].alias("mode"), F.lit(-i).alias("rank"), F.lit(d).alias("d"),
+            (F.array_position(counts, top["mode"]) - 1).cast("int").alias("skip"))))
+    best = F.array_max(F.array_compact(F.array(*cands)))
+    delim = F.coalesce(best["d"], F.lit(","))
+    skip = F.coalesce(best["skip"], F.lit(0))
+    quotes = F.create_map(*[x for d in delimiters for x in (F.lit(d), _quote_for(lines, d))])
+    return skip, delim, F.coalesce(F.element_at(quotes, delim), F.lit('"'))
+
+
+def dialect_of(lines: Column, delimiters=DELIMITERS) -> tuple[Column, Column]:
+    """(delimiter, quote) from a few lines; see :func:`dialect_scan`."""
+    _, delim, quote = dialect_scan(lines, 0, 5, delimiters)
     return delim, quote
 
 
