@@ -224,16 +224,21 @@ def write_ledgers(spark: SparkSession, ws: Workspace, cfg: BatchConfig, executio
         "error_message string, user_name string, processing_mode string, schema_version int, "
         "dedup_strategy string, cluster_id string, cluster_source string, num_workers int, "
         "driver_node_type string, worker_node_type string, duplicates_removed bigint")
-    attempts = files.join(rows_per_file, "file_path", "left").select(
-        F.lit(execution_id).alias("execution_id"), "file_path", F.col("file_size").cast("bigint"),
-        F.col("file_modified_at").cast("timestamp_ntz"),
+    detail = files.join(rows_per_file, "file_path", "left").select(
+        F.lit(execution_id).alias("execution_id"), base_name("file_path").alias("file_name"), "file_path",
+        F.col("file_size").cast("bigint"), F.col("file_modified_at").cast("timestamp_ntz").alias("file_modified_timestamp"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.lit("SUCCESS" if status == "SUCCESS" else "FAILED").alias("status"))
+    # The batch-files ledger is written first; every other ledger is derived
+    # from that written table, so the batch's files are not recomputed.
+    _append(detail, ws, "batch_files")
+    written = spark.read.schema(LEDGER_SCHEMAS["batch_files"]).parquet(ws.ledger("batch_files")) \
+        .where(F.col("execution_id") == execution_id)
+    attempts = written.select(
+        "execution_id", "file_path", "file_size", F.col("file_modified_timestamp").alias("file_modified_at"),
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.lit(ended).cast("timestamp_ntz").alias("ended_at"),
-        F.lit("SUCCESS" if status == "SUCCESS" else "FAILED").alias("status"),
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("rows_read"),
-        F.lit(error).cast("string").alias("error_message"),
-    )
-    _append(L.batch_files(attempts).select(*_names("batch_files")), ws, "batch_files")
+        "status", F.col("row_count").alias("rows_read"), F.lit(error).cast("string").alias("error_message"))
     _append(L.file_audit(attempts, run), ws, "file_audit")
     _append(L.file_throughput(run, attempts), ws, "throughput")
     if rates is not None:
