@@ -184,7 +184,9 @@ def load_batch(spark: SparkSession, landing_root: str, files: DataFrame, schema,
 def write_batch(df: DataFrame, ws: Workspace, cfg: BatchConfig) -> int:
     """Write (or rewrite) one batch's partition; returns rows written."""
     obs = Observation("bronze-write")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Rebalance so adaptive execution sizes the output files, instead of one
+    # small file per landed file (or per shuffle partition).
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance")
     (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(cfg.partition_col, "_execution_id").parquet(ws.bronze))
     return int((obs.get or {}).get("rows", 0))
