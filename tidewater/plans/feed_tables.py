@@ -384,3 +384,208 @@ a AS (SELECT file_path, count(*) FILTER (WHERE status = 'SUCCESS') AS ok,
 SELECT m.file_path, m.file_modified_at, coalesce(a.failed, 0)::BIGINT AS failed_attempts
 FROM m LEFT JOIN a USING (file_path) WHERE coalesce(a.ok, 0) = 0
 """
+
+_REGISTRY_FIELDS_SQL = """
+reg AS (SELECT DISTINCT * FROM schema_registry),
+f AS (
+  SELECT r.domain, r.schema_version, r.is_active, r.file_pattern, r.partition_by, r.zorder_by,
+         unnest(range(1, len(CAST(json_extract(r.schema_json, '$.fields') AS JSON[])) + 1)) AS position,
+         unnest(CAST(json_extract(r.schema_json, '$.fields') AS JSON[])) AS fld
+  FROM reg r
+),
+fields AS (
+  SELECT domain, schema_version, is_active, file_pattern, partition_by, zorder_by, position::INTEGER AS position,
+         json_extract_string(fld, '$.name') AS field_name,
+         CASE trim(json_extract_string(fld, '$.type'))
+              WHEN 'LongType()' THEN 'bigint' WHEN 'IntegerType()' THEN 'int' WHEN 'DoubleType()' THEN 'double'
+              WHEN 'FloatType()' THEN 'float' WHEN 'BooleanType()' THEN 'boolean'
+              WHEN 'TimestampType()' THEN 'timestamp' WHEN 'DateType()' THEN 'date' WHEN 'StringType()' THEN 'string'
+              ELSE CASE WHEN regexp_full_match(trim(json_extract_string(fld, '$.type')),
+                                               'DecimalType\\(\\s*[0-9]+\\s*,\\s*[0-9]+\\s*\\)')
+                        THEN 'decimal(' || CAST(regexp_extract(json_extract_string(fld, '$.type'),
+                                                 '\\(\\s*([0-9]+)', 1) AS INTEGER)
+                             || ',' || CAST(regexp_extract(json_extract_string(fld, '$.type'),
+                                                 ',\\s*([0-9]+)', 1) AS INTEGER) || ')'
+                        ELSE 'string' END END AS data_type,
+         coalesce(CAST(json_extract(fld, '$.nullable') AS BOOLEAN), true) AS nullable
+  FROM f
+)"""
+
+ACTIVE_SCHEMAS_SQL = f"""
+WITH {_REGISTRY_FIELDS_SQL},
+top AS (SELECT domain, max(schema_version) AS v FROM reg WHERE is_active GROUP BY domain)
+SELECT fields.domain, schema_version, position, field_name, data_type, nullable, file_pattern,
+       CASE WHEN trim(partition_by) <> '' THEN partition_by END AS partition_by,
+       list_filter(list_transform(string_split(coalesce(zorder_by, ''), ','), lambda x: trim(x)), lambda x: x <> '')
+         AS zorder_by
+FROM fields JOIN top ON top.domain = fields.domain AND top.v = fields.schema_version
+WHERE is_active
+"""
+
+DIFF_SCHEMAS_SQL = f"""
+WITH {_REGISTRY_FIELDS_SQL},
+v AS (SELECT DISTINCT domain, schema_version FROM fields),
+p AS (SELECT domain, schema_version AS left_version,
+             lead(schema_version) OVER (PARTITION BY domain ORDER BY schema_version) AS right_version FROM v),
+pairs AS (SELECT * FROM p WHERE right_version IS NOT NULL),
+l AS (SELECT DISTINCT domain, schema_version, field_name, data_type FROM fields),
+lf AS (SELECT pairs.*, l.field_name, l.data_type FROM pairs
+       JOIN l ON l.domain = pairs.domain AND l.schema_version = pairs.left_version),
+rf AS (SELECT pairs.*, l.field_name, l.data_type FROM pairs
+       JOIN l ON l.domain = pairs.domain AND l.schema_version = pairs.right_version),
+ol AS (SELECT domain, left_version, list(field_name) AS names FROM lf
+       WHERE NOT EXISTS (SELECT 1 FROM rf WHERE rf.domain = lf.domain AND rf.left_version = lf.left_version
+                                              AND rf.field_name = lf.field_name)
+       GROUP BY 1, 2),
+orr AS (SELECT domain, left_version, list(field_name) AS names FROM rf
+        WHERE NOT EXISTS (SELECT 1 FROM lf WHERE lf.domain = rf.domain AND lf.left_version = rf.left_version
+                                               AND lf.field_name = rf.field_name)
+        GROUP BY 1, 2),
+mm AS (SELECT lf.domain, lf.left_version, list(lf.field_name || ': ' || lf.data_type || ' != ' || rf.data_type) AS names
+       FROM lf JOIN rf ON rf.domain = lf.domain AND rf.left_version = lf.left_version AND rf.field_name = lf.field_name
+       WHERE lf.data_type <> rf.data_type GROUP BY 1, 2)
+SELECT pairs.domain, pairs.left_version::INTEGER AS left_version, pairs.right_version::INTEGER AS right_version,
+       list_sort(coalesce(ol.names, [])) AS only_left, list_sort(coalesce(orr.names, [])) AS only_right,
+       list_sort(coalesce(mm.names, [])) AS mismatched
+FROM pairs
+LEFT JOIN ol ON ol.domain = pairs.domain AND ol.left_version = pairs.left_version
+LEFT JOIN orr ON orr.domain = pairs.domain AND orr.left_version = pairs.left_version
+LEFT JOIN mm ON mm.domain = pairs.domain AND mm.left_version = pairs.left_version
+"""
+
+_CONTRACTS_SQL = """
+c AS (
+  SELECT dataset,
+         CASE WHEN NOT json_valid(contract_json) THEN 'invalid'
+              WHEN json_type(contract_json) = 'ARRAY' THEN 'list'
+              WHEN json_type(contract_json) = 'OBJECT' THEN 'object' ELSE 'invalid' END AS kind,
+         CASE WHEN json_valid(contract_json) AND json_type(contract_json) = 'ARRAY'
+                   THEN CAST(contract_json AS VARCHAR[])
+              WHEN json_valid(contract_json) AND json_type(contract_json) = 'OBJECT'
+                   AND json_type(contract_json, '$.columns') = 'ARRAY'
+                   THEN CAST(json_extract(contract_json, '$.columns') AS VARCHAR[]) END AS names,
+         CASE WHEN json_valid(contract_json) AND json_type(contract_json) = 'OBJECT'
+                   AND json_type(contract_json, '$.types') = 'OBJECT'
+                   THEN CAST(json_extract(contract_json, '$.types') AS MAP(VARCHAR, VARCHAR)) END AS types
+  FROM feed_contracts
+)"""
+
+LANDING_CONTRACT_CHECK_SQL = f"""
+WITH {_CONTRACTS_SQL},
+files AS (
+  SELECT DISTINCT file_path, ['invoice_number', 'invoice_line_num', 'invoice_date', 'supplier_master_id',
+         'supplier_name', 'part_number', 'invoice_qty', 'invoice_net_amount', 'invoice_net_amount_usd',
+         'currency_code', 'invoice_posting_period', 'received_date', 'status', 'country', 'line_description'] AS cols
+  FROM invoice_lines
+  UNION ALL SELECT DISTINCT file_path, ['purchase_order_num', 'purchase_order_line_num', 'purchase_order_date',
+         'supplier_master_id', 'supplier_name', 'part_number', 'total_spend_local', 'total_spend_usd', 'received_date']
+  FROM po_lines
+  UNION ALL SELECT DISTINCT file_path, ['load_number', 'current_tender_timestamp', 'customer_name',
+         'current_tender_carrier', 'origin_city', 'origin_state', 'destination_city', 'destination_state',
+         'pickup_date', 'weight_lbs', 'miles', 'linehaul_amount', 'load_status']
+  FROM freight_loads
+  UNION ALL SELECT DISTINCT file_path, ['supplier_id', 'supplier_name', 'country', 'payment_terms', 'tax_id']
+  FROM supplier_master
+),
+j AS (
+  SELECT regexp_extract(f.file_path, '^landing/([^/]+)/', 1) AS dataset, f.file_path, f.cols, c.names, c.types
+  FROM files f LEFT JOIN c ON c.dataset = regexp_extract(f.file_path, '^landing/([^/]+)/', 1)
+),
+k AS (
+  SELECT *, list_sort(list_distinct(list_filter(list_transform(coalesce(names, []), lambda x: lower(x)),
+                                                lambda x: NOT list_contains(list_transform(cols, lambda y: lower(y)), x))))
+              AS missing_,
+         list_sort(list_distinct(list_filter(list_transform(cols, lambda x: lower(x)),
+                                             lambda x: NOT list_contains(list_transform(coalesce(names, []), lambda y: lower(y)), x))))
+              AS unexpected_
+  FROM j
+)
+SELECT dataset, file_path,
+       CASE WHEN names IS NOT NULL THEN len(missing_) = 0 AND len(unexpected_) = 0 END AS names_ok,
+       CASE WHEN types IS NOT NULL THEN list_bool_and(list_transform(map_keys(types),
+            lambda x: list_contains(list_transform(cols, lambda y: lower(y)), lower(x)) AND types[x] = 'string')) END AS types_ok,
+       coalesce(CASE WHEN names IS NOT NULL THEN len(missing_) = 0 AND len(unexpected_) = 0 END, true)
+         AND coalesce(CASE WHEN types IS NOT NULL THEN list_bool_and(list_transform(map_keys(types),
+            lambda x: list_contains(list_transform(cols, lambda y: lower(y)), lower(x)) AND types[x] = 'string')) END, true) AS valid,
+       CASE WHEN names IS NOT NULL THEN missing_ ELSE [] END AS missing,
+       CASE WHEN names IS NOT NULL THEN unexpected_ ELSE [] END AS unexpected
+FROM k
+"""
+
+_FEED_COLUMNS_SQL = """
+cols AS (
+  SELECT 'ap_invoices' AS dataset, unnest(['invoice_number', 'invoice_line_num', 'invoice_date',
+         'supplier_master_id', 'supplier_name', 'part_number', 'invoice_qty', 'invoice_net_amount',
+         'invoice_net_amount_usd', 'currency_code', 'invoice_posting_period', 'received_date', 'status', 'country',
+         'line_description']) AS column_name, 'string' AS data_type
+  UNION ALL SELECT 'purchase_orders', unnest(['purchase_order_num', 'purchase_order_line_num', 'purchase_order_date',
+         'supplier_master_id', 'supplier_name', 'part_number', 'total_spend_local', 'total_spend_usd',
+         'received_date']), 'string'
+  UNION ALL SELECT 'freight_loads', unnest(['load_number', 'current_tender_timestamp', 'customer_name',
+         'current_tender_carrier', 'origin_city', 'origin_state', 'destination_city', 'destination_state',
+         'pickup_date', 'weight_lbs', 'miles', 'linehaul_amount', 'load_status']), 'string'
+  UNION ALL SELECT 'supplier_master', unnest(['supplier_id', 'supplier_name', 'country', 'payment_terms', 'tax_id']),
+         'string'
+)"""
+
+CHECK_COLUMN_NAMES_SQL = f"""
+WITH {_CONTRACTS_SQL}, {_FEED_COLUMNS_SQL},
+have AS (SELECT dataset, list(DISTINCT lower(column_name)) AS h FROM cols GROUP BY 1),
+j AS (SELECT have.dataset, h, list_distinct(list_transform(c.names, lambda x: lower(x))) AS w
+      FROM have LEFT JOIN c USING (dataset))
+SELECT dataset,
+       CASE WHEN w IS NULL THEN false
+            ELSE len(list_filter(w, lambda x: NOT list_contains(h, x))) = 0
+                 AND len(list_filter(h, lambda x: NOT list_contains(w, x))) = 0 END AS valid,
+       CASE WHEN w IS NULL THEN [] ELSE list_sort(list_filter(w, lambda x: NOT list_contains(h, x))) END AS missing,
+       CASE WHEN w IS NULL THEN [] ELSE list_sort(list_filter(h, lambda x: NOT list_contains(w, x))) END AS unexpected,
+       CASE WHEN w IS NULL THEN 'contract has no column list' END AS error
+FROM j
+"""
+
+_TYPED_COLUMNS_SQL = f"""
+{_REGISTRY_FIELDS_SQL},
+typed AS (
+  SELECT 'ap_invoices_typed' AS dataset, field_name AS column_name, data_type FROM fields
+  WHERE domain = 'ap_invoices' AND schema_version = 1
+  UNION ALL SELECT 'freight_loads_typed', field_name, data_type FROM fields
+  WHERE domain = 'freight_loads' AND schema_version = 2
+)"""
+
+CHECK_COLUMN_TYPES_SQL = f"""
+WITH {_CONTRACTS_SQL}, {_TYPED_COLUMNS_SQL},
+actual AS (SELECT DISTINCT dataset, lower(column_name) AS column_name, data_type FROM typed),
+expected AS (SELECT dataset, lower(unnest(map_keys(types))) AS column_name, unnest(map_values(types)) AS expected_type
+             FROM c WHERE types IS NOT NULL AND dataset IN ('ap_invoices_typed', 'freight_loads_typed'))
+SELECT e.dataset, e.column_name, e.expected_type, a.data_type AS actual_type,
+       coalesce(a.data_type = e.expected_type, false) AS ok
+FROM expected e LEFT JOIN actual a USING (dataset, column_name)
+"""
+
+CHECK_CONTRACT_SQL = f"""
+WITH {_CONTRACTS_SQL}, {_FEED_COLUMNS_SQL}, {_TYPED_COLUMNS_SQL},
+all_cols AS (
+  SELECT 'ap_invoices' AS dataset, column_name, data_type FROM typed WHERE dataset = 'ap_invoices_typed'
+  UNION ALL SELECT 'ap_invoices_typed', column_name, data_type FROM typed WHERE dataset = 'ap_invoices_typed'
+  UNION ALL SELECT 'freight_loads', column_name, data_type FROM typed WHERE dataset = 'freight_loads_typed'
+  UNION ALL SELECT 'freight_loads_typed', column_name, data_type FROM typed WHERE dataset = 'freight_loads_typed'
+  UNION ALL SELECT dataset, column_name, data_type FROM cols WHERE dataset IN ('purchase_orders', 'supplier_master')
+),
+have AS (SELECT dataset, list(DISTINCT lower(column_name)) AS h,
+                map_from_entries(list((lower(column_name), data_type))) AS t FROM all_cols GROUP BY 1),
+j AS (SELECT c.*, coalesce(have.h, []) AS h, have.t,
+             list_distinct(list_transform(c.names, lambda x: lower(x))) AS w FROM c LEFT JOIN have USING (dataset)),
+k AS (SELECT dataset, kind,
+             CASE WHEN kind <> 'invalid' AND names IS NOT NULL THEN
+                  len(list_filter(w, lambda x: NOT list_contains(h, x))) = 0
+                  AND len(list_filter(h, lambda x: NOT list_contains(w, x))) = 0 END AS names_valid,
+             CASE WHEN kind <> 'invalid' AND types IS NOT NULL THEN
+                  coalesce(list_bool_and(list_transform(map_keys(types),
+                      lambda x: coalesce(t[lower(x)] = types[x], false))), true) END AS types_valid
+      FROM j)
+SELECT dataset, names_valid, types_valid,
+       CASE WHEN kind = 'invalid' THEN false ELSE coalesce(names_valid, true) AND coalesce(types_valid, true) END
+         AS valid,
+       CASE WHEN kind = 'invalid' THEN 'invalid contract' END AS error
+FROM k
+"""

@@ -2,6 +2,7 @@
 
 from . import feed_tables as T
 from . import history as H
+from . import landing as G
 
 ORACLES = {
     "batch_audit": H.BATCH_AUDIT_SQL,
@@ -40,4 +41,13 @@ ORACLES = {
     "ingestion_summary": T.INGESTION_SUMMARY_SQL,
     "rows_per_file": T.ROWS_PER_FILE_SQL,
     "pending_files": T.PENDING_FILES_SQL,
+    "active_schemas": T.ACTIVE_SCHEMAS_SQL,
+    "diff_schemas": T.DIFF_SCHEMAS_SQL,
+    "landing_contract_check": T.LANDING_CONTRACT_CHECK_SQL,
+    "file_manifest": G.FILE_MANIFEST_SQL,
+    "latest_file": G.LATEST_FILE_SQL,
+    "read_any": G.READ_ANY_SQL,
+    "check_column_names": T.CHECK_COLUMN_NAMES_SQL,
+    "check_column_types": T.CHECK_COLUMN_TYPES_SQL,
+    "check_contract": T.CHECK_CONTRACT_SQL,
 }
