@@ -222,3 +222,22 @@ def test_stream_restart_reads_only_new_files(spark, scratch):
     assert sorted((r._src_file, r.carrier) for r in out.collect()) == [("load_1.csv", "B"), ("load_2.csv", "C")]
     assert spark.read.parquet(audit).count() == 2
     assert out.select("_execution_id").distinct().count() == 2
+
+
+def test_batch_ledgers_rewritten_not_duplicated(spark, scratch):
+    _landing(scratch)
+    reg = _registry(spark)
+    manifest = S.list_files(spark, scratch).select("file_path", F.col("modified_at").alias("file_modified_at"),
+                                                  F.col("size").alias("file_size"))
+    cfg = B.BatchConfig(domain="freight", strategy="keep_latest", keys=["load_number"], order_by="ts")
+    ws = B.Workspace(os.path.join(scratch, "ws"))
+    res = B.ingest_batch(spark, ws, scratch, manifest, reg, cfg, execution_id="e9")
+    files = B.read_ledger(spark, ws, "batch_manifest").where(F.col("execution_id") == "e9") \
+        .select("file_path", "file_modified_at", "file_size")
+    per_file = B.read_ledger(spark, ws, "batch_files").select("file_path", "row_count")
+    now = dt.datetime(2024, 6, 1)
+    B.write_ledgers(spark, ws, cfg, "e9", files, per_file, now, now, "SUCCESS", 1, 0, None)
+    assert res.success
+    assert B.read_ledger(spark, ws, "batch_audit").count() == 1
+    assert B.read_ledger(spark, ws, "file_audit").count() == 2
+    assert B.read_ledger(spark, ws, "batch_files").count() == 2

@@ -113,7 +113,8 @@ def read_ledger(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
     path = ws.ledger(name)
     schema = LEDGER_SCHEMAS[name]
     if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+        return spark.read.schema(schema).parquet(path).select(*cols)
     return spark.createDataFrame([], schema)
 
 
@@ -123,8 +124,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+# Each ledger is partitioned by execution (claims also by event), and every
+# write replaces only its own partitions: a retried run rewrites its ledger
+# rows instead of adding a second copy.
+LEDGER_KEYS = {"claims": ["execution_id", "status"]}
+
+
 def _append(df: DataFrame, ws: Workspace, name: str) -> None:
-    df.write.mode("append").parquet(ws.ledger(name))
+    keys = LEDGER_KEYS.get(name, ["execution_id"])
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
+     .parquet(ws.ledger(name)))
 
 
 def read_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
@@ -234,8 +243,7 @@ def write_ledgers(spark: SparkSession, ws: Workspace, cfg: BatchConfig, executio
     # The batch-files ledger is written first; every other ledger is derived
     # from that written table, so the batch's files are not recomputed.
     _append(detail, ws, "batch_files")
-    written = spark.read.schema(LEDGER_SCHEMAS["batch_files"]).parquet(ws.ledger("batch_files")) \
-        .where(F.col("execution_id") == execution_id)
+    written = read_ledger(spark, ws, "batch_files").where(F.col("execution_id") == execution_id)
     attempts = written.select(
         "execution_id", "file_path", "file_size", F.col("file_modified_timestamp").alias("file_modified_at"),
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
@@ -309,7 +317,7 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if status == "SUCCESS":
         written = read_bronze(spark, ws).where(F.col("_execution_id") == execution_id)
-        per_file = _rows_by_file(written, files)
+        per_file = _rows_by_file(written, files, landing_root)
     else:
         per_file = files.select("file_path", F.lit(0).cast("bigint").alias("row_count"))
     write_ledgers(spark, ws, cfg, execution_id, files, per_file, started, ended, status, version, removed, rates, error)
@@ -318,11 +326,10 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
                        status, open_now, removed, retried)
 
 
-def _rows_by_file(written: DataFrame, files: DataFrame) -> DataFrame:
-    """Exact rows written per file of the batch (0 for files with none)."""
-    counts = written.groupBy(F.col("_src_file").alias("__name"), F.col("_src_file_path").alias("__full")) \
+def _rows_by_file(written: DataFrame, files: DataFrame, landing_root: str) -> DataFrame:
+    """Exact rows written per file of the batch (0 for files with none),
+    keyed by the file's path relative to the landing root."""
+    counts = written.groupBy(S.relative_path(F.col("_src_file_path"), landing_root).alias("file_path")) \
         .agg(F.count(F.lit(1)).alias("__n"))
-    f = files.select("file_path", base_name("file_path").alias("__name"))
-    j = f.join(counts, "__name", "left").where(
-        F.col("__full").isNull() | F.col("__full").endswith(F.concat(F.lit("/"), F.col("file_path"))))
-    return j.groupBy("file_path").agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("row_count"))
+    return files.select("file_path").join(counts, "file_path", "left").select(
+        "file_path", F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("row_count"))

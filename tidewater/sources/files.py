@@ -138,21 +138,25 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
 
 
 def _empty_files(spark: SparkSession, scan: DataFrame, root: str) -> DataFrame:
+    """Files in the scan's input list that the listing left out (zero-byte
+    files): found with an anti-join, so only those few files get a status
+    call from the driver."""
+    uris = spark.createDataFrame([(p,) for p in scan.inputFiles()], "uri string")
+    all_files = uris.select("uri", relative_path(decode_path(F.col("uri")), root).alias("file_path"))
+    listed = scan.select(relative_path(F.col("path"), root).alias("file_path"))
+    missing = [r["uri"] for r in all_files.join(listed, "file_path", "left_anti").collect()]
     sc = spark.sparkContext
     jvm = sc._jvm
     conf = sc._jsc.hadoopConfiguration()
     rows = []
-    for p in scan.inputFiles():
+    for p in missing:
         hp = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p))
         st = hp.getFileSystem(conf).getFileStatus(hp)
-        if st.getLen() == 0:
-            rows.append((p, int(st.getModificationTime())))
-    schema = "path string, mtime_ms bigint"
-    df = spark.createDataFrame(rows, schema)
-    full = decode_path(F.col("path"))
+        rows.append((p, int(st.getLen()), int(st.getModificationTime())))
+    df = spark.createDataFrame(rows, "path string, size bigint, mtime_ms bigint")
     return df.select(
-        relative_path(full, root).alias("file_path"),
-        F.lit(0).cast("bigint").alias("size"),
+        relative_path(decode_path(F.col("path")), root).alias("file_path"),
+        F.col("size"),
         F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modified_at"),
     )
 
