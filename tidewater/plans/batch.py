@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -249,11 +250,19 @@ def write_ledgers(spark: SparkSession, ws: Workspace, cfg: BatchConfig, executio
         F.lit(started).cast("timestamp_ntz").alias("started_at"),
         F.lit(ended).cast("timestamp_ntz").alias("ended_at"),
         "status", F.col("row_count").alias("rows_read"), F.lit(error).cast("string").alias("error_message"))
-    _append(L.file_audit(attempts, run), ws, "file_audit")
-    _append(L.file_throughput(run, attempts), ws, "throughput")
+    ledgers = [
+        (L.file_audit(attempts, run), "file_audit"),
+        (L.file_throughput(run, attempts), "throughput"),
+        (L.notifications(L.run_outcomes(run, attempts)), "notifications"),
+    ]
     if rates is not None:
-        _append(C.file_cost(run, attempts, rates), ws, "costs")
-    _append(L.notifications(L.run_outcomes(run, attempts)), ws, "notifications")
+        ledgers.append((C.file_cost(run, attempts, rates), "costs"))
+    # The derived ledgers are independent small jobs; Spark runs jobs
+    # submitted from several threads side by side.
+    with ThreadPoolExecutor(max_workers=len(ledgers)) as pool:
+        for f in [pool.submit(_append, df, ws, name) for df, name in ledgers]:
+            f.result()
+    # The batch-audit row marks the batch as complete, so it is written last.
     _append(L.batch_audit(run, attempts), ws, "batch_audit")
 
 
