@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..util import base_name, extension, safe_ratio, seconds_between
+from ..util import base_name, extension, seconds_between
 
 BYTES_PER_MB = 1_048_576.0
 
