@@ -49,27 +49,33 @@ def typed_feed(spark: SparkSession, folder: str, feed: str, domain: str, version
 
 # ---------------------------------------------------------------- cleansing
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight customer names with white-space runs collapsed, trimmed and lower-cased."""
     return P.clean_text(_t(spark, folder, "freight_loads"), "customer_name")
 
 
 def strip_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice amounts reduced to digits and '.', read as unsigned decimals."""
     return P.strip_currency(_t(spark, folder, "invoice_lines"), "invoice_net_amount", "amount_cleaned")
 
 
 def parse_accounting_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice amounts read as signed accounting amounts."""
     return P.parse_accounting_amount(_t(spark, folder, "invoice_lines"), "invoice_net_amount", "net_amount")
 
 
 def parse_posting_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice posting periods turned into the first day of their month."""
     return P.parse_posting_period(_t(spark, folder, "invoice_lines"), "invoice_posting_period",
                                   "posting_period_normalized")
 
 
 def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines with defaults for null status, country and currency."""
     return P.fill_nulls(_t(spark, folder, "invoice_lines"), INVOICE_DEFAULTS)
 
 
 def recode_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice statuses recoded by exact, non-chaining replacement."""
     return P.recode_values(_t(spark, folder, "invoice_lines"), "status", STATUS_RECODES)
 
 
@@ -82,18 +88,22 @@ def map_to_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trim_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines with leading and trailing spaces trimmed from text columns."""
     return P.trim_columns(_t(spark, folder, "invoice_lines"))
 
 
 def standard_cleanse(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines through the standard cleanse."""
     return P.standard_cleanse(_t(spark, folder, "invoice_lines"))
 
 
 def with_batch_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight rows tagged with ingestion time, execution id, schema version and date."""
     return P.with_batch_lineage(_t(spark, folder, "freight_loads"), "exec-0001", INGESTED_AT, 2, "ingest_date")
 
 
 def with_tenant_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase-order rows tagged with source file, execution, tenant, user and time."""
     return P.with_tenant_lineage(_t(spark, folder, "po_lines"), "exec-0002", "C042", "BU-7", "analyst_0412",
                                  INGESTED_AT)
 
@@ -106,6 +116,7 @@ def align_to_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dedup
 def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines without fully repeated rows."""
     rows, _ = D.dedup_exact(_t(spark, folder, "invoice_lines"))
     return rows
 
@@ -120,18 +131,22 @@ def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profile
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact per-column profile of the invoice lines."""
     return A.profile_columns(_t(spark, folder, "invoice_lines"))
 
 
 def profile_columns_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """One-pass per-column profile of the invoice lines with sketched distinct counts."""
     return A.profile_columns_approx(_t(spark, folder, "invoice_lines"))
 
 
 def sample_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five seeded random example values per invoice column."""
     return A.sample_values(_t(spark, folder, "invoice_lines"), 5, 20, SAMPLE_SEED)
 
 
 def ingestion_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, duplicates, spend, suppliers and parts of the purchase-order feed."""
     return A.ingestion_summary(_t(spark, folder, "po_lines"), "po_lines", "supplier_master_id", "part_number")
 
 
@@ -184,11 +199,13 @@ def _contracts(spark, folder):
 
 
 def check_column_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's column names against its contract list."""
     catalog = K.schema_catalog(spark, _feed_schemas(spark, folder))
     return K.check_column_names(catalog, _contracts(spark, folder), case_sensitive=False)
 
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed feeds' column types against their contracts' expected types."""
     typed = _typed_schemas(spark, folder)
     catalog = K.schema_catalog(spark, {"freight_loads_typed": typed["freight_loads"],
                                        "ap_invoices_typed": typed["ap_invoices"]})
@@ -197,6 +214,7 @@ def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dataset against its JSON contract, names and types."""
     typed = _typed_schemas(spark, folder)
     feeds = _feed_schemas(spark, folder)
     schemas = {
@@ -217,6 +235,7 @@ def diff_schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest active registry version of each domain, one row per field."""
     return K.active_schemas(_t(spark, folder, "schema_registry"))
 
 

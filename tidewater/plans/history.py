@@ -60,34 +60,42 @@ def file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file attempt of a finished run: MB, an even share of the run's seconds, rows/s and MB/s."""
     return _throughput(spark, folder)
 
 
 def open_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per domain, runs still open that started in the two hours before the reporting clock."""
     return L.open_runs(_runs(spark, folder), AS_OF, OPEN_RUN_HOURS)
 
 
 def files_in_flight(spark: SparkSession, folder: str) -> DataFrame:
+    """Files claimed by an execution and never released."""
     return L.files_in_flight(table(spark, folder, "file_claims"))
 
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finished or failed run's exit status and the notice it raises."""
     return L.run_outcomes(_runs(spark, folder), _files(spark, folder))
 
 
 def classify_compute(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's compute class from its cluster id and source."""
     return C.classify_compute(_runs(spark, folder))
 
 
 def run_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage units, usage cost, machine cost and total cost of each finished run."""
     return C.run_cost(_runs(spark, folder), _rates(spark, folder))
 
 
 def file_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost ledger: run cost spread evenly over its files, plus storage cost."""
     return _costs(spark, folder)
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest runs with rounded durations, files and rows."""
     return M.recent_runs(_batch_audit(spark, folder), 10)
 
 
@@ -98,42 +106,52 @@ def slowest_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, rows, cost and mean cost per row for each of the last seven days."""
     return M.daily_cost(_costs(spark, folder), AS_OF, LOOKBACK_DAYS)
 
 
 def recent_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Error and warning notices of the last seven days, newest first."""
     return M.recent_issues(run_outcomes(spark, folder), AS_OF, LOOKBACK_DAYS)
 
 
 def failed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failed file attempt, newest first, with its error."""
     return M.failed_files(file_audit(spark, folder), _files(spark, folder))
 
 
 def cost_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost rows, mean cost per row and total cost per cluster, costliest first."""
     return M.cost_by_cluster(_costs(spark, folder))
 
 
 def throughput_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, mean and minimum rows per second over the last seven days."""
     return M.throughput_summary(_throughput(spark, folder), AS_OF, LOOKBACK_DAYS)
 
 
 def cost_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Total cost, rows, MB and unit costs by compute class and by domain."""
     return M.cost_breakdown(_costs(spark, folder))
 
 
 def monthly_cost_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-date cost projected to the whole month."""
     return M.monthly_cost_projection(_costs(spark, folder), PROJECTION_AS_OF)
 
 
 def cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain-days whose cost per row is over twice the previous week's mean."""
     return M.cost_anomalies(_costs(spark, folder), 2.0, LOOKBACK_DAYS)
 
 
 def service_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Throughput, success rate, cost per row and p95 duration against their targets."""
     return M.service_levels(_runs(spark, folder), _throughput(spark, folder), _costs(spark, folder))
 
 
 def run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per broken run rule plus one per cost anomaly."""
     return M.run_alerts(_batch_audit(spark, folder), cost_anomalies(spark, folder))
 
 
