@@ -163,6 +163,8 @@ def find_pending(spark: SparkSession, ws: Workspace, manifest: DataFrame, histor
 
 def open_batch(spark: SparkSession, ws: Workspace, domain: str) -> list:
     """Recorded batches of the domain that never got a batch-audit row."""
+    if not _exists(spark, ws.ledger("batch_manifest")):
+        return []
     man = read_ledger(spark, ws, "batch_manifest").where(F.col("domain") == domain)
     done = read_ledger(spark, ws, "batch_audit").select("execution_id")
     return man.join(done, "execution_id", "left_anti").collect()
@@ -203,16 +205,20 @@ def write_batch(df: DataFrame, ws: Workspace, cfg: BatchConfig) -> int:
 
 
 def record_batch(spark: SparkSession, ws: Workspace, files: DataFrame, cfg: BatchConfig, execution_id: str,
-                 ingested_at, schema_version: int) -> None:
-    """The batch's id, date and file list, recorded before any data write."""
+                 ingested_at, schema_version: int) -> int:
+    """The batch's id, date and file list, recorded before any data write;
+    returns the number of files recorded."""
+    obs = Observation(f"record-{execution_id}")
     rec = files.select(
         F.lit(execution_id).alias("execution_id"), F.lit(cfg.domain).alias("domain"),
         F.to_date(F.lit(ingested_at).cast("timestamp")).alias("ingest_date"),
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"),
         F.lit(schema_version).cast("int").alias("schema_version"),
         "file_path", F.col("file_modified_at").cast("timestamp_ntz"),
-        F.col("file_size").cast("bigint"), F.current_timestamp().alias("recorded_at"))
+        F.col("file_size").cast("bigint"), F.current_timestamp().alias("recorded_at")) \
+        .observe(obs, F.count(F.lit(1)).alias("files"))
     _append(rec, ws, "batch_manifest")
+    return int((obs.get or {}).get("files", 0))
 
 
 def claim(ws: Workspace, files: DataFrame, execution_id: str, status: str) -> None:
@@ -295,17 +301,18 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
     unfinished = open_batch(spark, ws, cfg.domain)
     if unfinished:
         retried = True
+        n_files = len(unfinished)
         execution_id = unfinished[0]["execution_id"]
         ingested_at = unfinished[0]["ingested_at"]
         if unfinished[0]["schema_version"] != version:
             version, schema, _ = K.domain_schema(registry, cfg.domain, unfinished[0]["schema_version"])
     else:
         pend = find_pending(spark, ws, manifest, history, cfg, hints.get("file_pattern"))
-        if pend.isEmpty():
-            return BatchResult(True, None, 0, 0, time.monotonic() - t0, ws.bronze, "NO_FILES", open_now)
         execution_id = execution_id or str(uuid.uuid4())
         ingested_at = ingested_at or started
-        record_batch(spark, ws, pend, cfg, execution_id, ingested_at, version)
+        n_files = record_batch(spark, ws, pend, cfg, execution_id, ingested_at, version)
+        if n_files == 0:
+            return BatchResult(True, None, 0, 0, time.monotonic() - t0, ws.bronze, "NO_FILES", open_now)
     # The recorded file list is the batch: stable across claims, reads and ledgers.
     files = read_ledger(spark, ws, "batch_manifest").where(F.col("execution_id") == execution_id) \
         .select("file_path", "file_modified_at", "file_size")
@@ -319,7 +326,7 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
         rows_in = int((obs_in.get or {}).get("rows_read", rows))
         removed = max(rows_in - rows, 0)
         if stop_after_data:
-            return BatchResult(False, execution_id, files.count(), rows, time.monotonic() - t0, ws.bronze,
+            return BatchResult(False, execution_id, n_files, rows, time.monotonic() - t0, ws.bronze,
                                "STOPPED", open_now, removed, retried)
     except Exception as exc:
         status, error = "FAILED", f"{type(exc).__name__}: {exc}"[:2000]
@@ -331,7 +338,7 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
         per_file = files.select("file_path", F.lit(0).cast("bigint").alias("row_count"))
     write_ledgers(spark, ws, cfg, execution_id, files, per_file, started, ended, status, version, removed, rates, error)
     claim(ws, files, execution_id, "RELEASED")
-    return BatchResult(status == "SUCCESS", execution_id, files.count(), rows, time.monotonic() - t0, ws.bronze,
+    return BatchResult(status == "SUCCESS", execution_id, n_files, rows, time.monotonic() - t0, ws.bronze,
                        status, open_now, removed, retried)
 
 
