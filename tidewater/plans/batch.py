@@ -34,6 +34,7 @@ from ..operators import dedup as D
 from ..operators import ledger as L
 from ..operators.ingest import pending_files
 from ..sources import files as S
+from ..tables import path_exists
 from ..util import base_name, q
 
 LEDGER_SCHEMAS = {
@@ -120,9 +121,7 @@ def read_ledger(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return path_exists(spark, path)
 
 
 # Each ledger is partitioned by execution (claims also by event), and every

@@ -25,12 +25,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    path = f"{folder.rstrip('/')}/{name}.parquet"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system that
+    serves the path (local, HDFS or an object store), without running a job."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    return path_exists(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def business_columns(df: DataFrame) -> list[str]:
