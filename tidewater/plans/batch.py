@@ -80,6 +80,10 @@ class BatchConfig:
     driver_node_type: str | None = None
     worker_node_type: str | None = None
     open_run_hours: float = 2
+    # Quoted fields may span lines; such files are read whole, one task each.
+    # Feeds known to have no line breaks inside fields can set False so
+    # Spark splits large files.
+    multi_line: bool = True
 
 
 @dataclass
@@ -173,7 +177,7 @@ def load_batch(spark: SparkSession, landing_root: str, files: DataFrame, schema,
                execution_id: str, ingested_at, schema_version: int) -> tuple[DataFrame, Observation]:
     """Typed, deduplicated, trimmed rows of the batch's files with lineage."""
     paths = [r["file_path"] for r in files.select("file_path").collect()]
-    typed = S.read_typed_batch(spark, landing_root, paths, schema, keep_full_path=True)
+    typed = S.read_typed_batch(spark, landing_root, paths, schema, keep_full_path=True, multi_line=cfg.multi_line)
     obs_in = Observation(f"read-{execution_id}")
     typed = typed.observe(obs_in, F.count(F.lit(1)).alias("rows_read"))
     if cfg.strategy == "keep_latest":

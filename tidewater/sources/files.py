@@ -117,13 +117,15 @@ def read_typed_batch(spark: SparkSession, root: str, paths: list[str] | None, sc
     return type_columns(raw, schema, timestamp_format, date_format, keep)
 
 
-def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def list_files(spark: SparkSession, root: str, glob: str | None = None, include_empty: bool = True) -> DataFrame:
     """One row per file below ``root``: ``file_path`` (relative), ``size``,
     ``modified_at``.  Listing is Spark's; file contents are never read.
 
     Spark's file sources skip zero-byte files; those are added from the
     scan's input-file list, with size 0, by asking the file system for their
-    status (only those files, so the driver work stays small).
+    status (only those files, so the driver work stays small).  The input
+    list is the driver's own file index; ``include_empty=False`` skips the
+    supplement for listings of many millions of files.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
@@ -134,7 +136,7 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
         F.col("length").cast("bigint").alias("size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
-    return listed.unionByName(_empty_files(spark, b, root))
+    return listed.unionByName(_empty_files(spark, b, root)) if include_empty else listed
 
 
 def _empty_files(spark: SparkSession, scan: DataFrame, root: str) -> DataFrame:
