@@ -241,3 +241,19 @@ def test_batch_ledgers_rewritten_not_duplicated(spark, scratch):
     assert B.read_ledger(spark, ws, "batch_audit").count() == 1
     assert B.read_ledger(spark, ws, "file_audit").count() == 2
     assert B.read_ledger(spark, ws, "batch_files").count() == 2
+
+
+def test_stream_archives_consumed_files(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    for i in range(3):
+        _write(land, f"load_{i}.csv", f"load_number,ts,carrier\n{i},2024-03-01 10:00:00,A\n".encode(),
+               mtime=1_709_300_000 + i)
+    cfg = StreamConfig(domain="freight", schema=struct_from_fields(FREIGHT), schema_version=1, keys=["load_number"],
+                       order_by="ts", name_glob="load*.csv", archive_dir=os.path.join(scratch, "archive"))
+    sink, audit, ckpt = (os.path.join(scratch, x) for x in ("sink", "audit", "ckpt"))
+    ingest_stream(spark, land, cfg, sink, audit, ckpt)
+    assert spark.read.parquet(sink).count() == 3
+    archived = [f for _, _, fs in os.walk(os.path.join(scratch, "archive")) for f in fs]
+    assert len(archived) >= 2 and len(archived) + len(os.listdir(land)) == 3
+    ingest_stream(spark, land, cfg, sink, audit, ckpt)
+    assert spark.read.parquet(sink).count() == 3
