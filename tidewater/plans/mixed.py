@@ -54,27 +54,26 @@ def describe_files(files: DataFrame) -> DataFrame:
 def load_mixed(files: DataFrame) -> DataFrame:
     """One table of records from every readable file, plus one quarantine
     row per file that cannot be read (and one row per readable file that
-    holds no records), with reader, encoding and dialect as lineage."""
+    holds no records), with reader, encoding and dialect as lineage.
+
+    Files are parsed once: the parsers mark readable files without records,
+    and a left join from the file descriptions yields every kind of row.
+    """
     info = describe_files(files)
     ok = info.where(F.col("status") == "loaded")
     text_files = files.join(ok.where(F.col("reader") != "excel"), "file_path")
     texts = text_files.select(
         "file_path", R.decode_text(F.col("content"), F.col("encoding")).alias("text"),
         "delimiter", "quote", "skip_lines")
-    text_records = R.parse_delimited(texts).select("file_path", "record_no", "names", "values")
+    text_records = R.parse_delimited(texts, emit_empty=True).select("file_path", "record_no", "names", "values")
     books = files.join(ok.where(F.col("reader") == "excel").select("file_path"), "file_path")
-    book_records = R.read_excel(books, WORKBOOK_TABLES).select("file_path", "record_no", "names", "values")
+    book_records = R.read_excel(books, WORKBOOK_TABLES, emit_empty=True).select(
+        "file_path", "record_no", "names", "values")
     records = R.as_field_map(text_records.unionByName(book_records))
-    loaded = records.join(info, "file_path")
-    per_file = records.groupBy("file_path").agg(F.count(F.lit(1)).alias("__n"))
-    empty = info.join(per_file, "file_path", "left").where(
-        (F.col("status") == "quarantined") | F.col("__n").isNull()).select(
-        *[c for c in info.columns],
-        F.lit(None).cast("bigint").alias("record_no"),
-        F.lit(None).cast("map<string,string>").alias("fields"))
-    empty = empty.withColumn("status", F.when(F.col("status") == "loaded", F.lit("no_records")).otherwise(F.col("status")))
-    out = loaded.unionByName(empty.select(*loaded.columns))
-    return out.withColumn("_src_file", base_name("file_path")).select(*OUTPUT_COLUMNS)
+    out = info.join(records, "file_path", "left")
+    status = (F.when(F.col("status") == "quarantined", F.col("status"))
+              .when(F.col("record_no").isNull(), F.lit("no_records")).otherwise(F.col("status")))
+    return out.withColumn("status", status).withColumn("_src_file", base_name("file_path")).select(*OUTPUT_COLUMNS)
 
 
 def load_mixed_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,7 +247,7 @@ def reader_for(files: DataFrame) -> DataFrame:
 RECORDS_SCHEMA = "file_path string, record_no bigint, names array<string>, values array<string>"
 
 
-def _parse_text_batches(batches):
+def _parse_text_batches(batches, emit_empty=False):
     import csv
     import io
 
@@ -278,10 +278,15 @@ def _parse_text_batches(batches):
                 out["record_no"].append(n)
                 out["names"].append(header)
                 out["values"].append([v if v not in ("",) else None for v in vals])
+            if emit_empty and n == 0:
+                out["file_path"].append(row.file_path)
+                out["record_no"].append(None)
+                out["names"].append(header or [])
+                out["values"].append([])
         yield pd.DataFrame(out, columns=["file_path", "record_no", "names", "values"])
 
 
-def parse_delimited(texts: DataFrame) -> DataFrame:
+def parse_delimited(texts: DataFrame, emit_empty: bool = False) -> DataFrame:
     """Parse decoded files into records with their own headers.
 
     Input columns: ``file_path, text, delimiter, quote, skip_lines``.  The
@@ -289,11 +294,17 @@ def parse_delimited(texts: DataFrame) -> DataFrame:
     header; quoted fields may span lines; a doubled quote stands for one
     quote.  Empty lines are skipped, empty fields are null, missing trailing
     fields are null and fields beyond the header are dropped.  Output:
-    ``file_path, record_no, names, values``.
+    ``file_path, record_no, names, values``.  With ``emit_empty`` a file
+    without records gives one row whose ``record_no`` is null, so callers
+    can account for every file from a single pass.
     """
     ship_package()
     cols = texts.select("file_path", "text", "delimiter", "quote", F.col("skip_lines").cast("int"))
-    return cols.mapInPandas(_parse_text_batches, RECORDS_SCHEMA)
+
+    def run(batches):
+        return _parse_text_batches(batches, emit_empty)
+
+    return cols.mapInPandas(run, RECORDS_SCHEMA)
 
 
 def as_field_map(records: DataFrame) -> DataFrame:
@@ -429,7 +440,7 @@ def sheet_records(cells: dict, top_left: str):
     return names, out
 
 
-def _excel_batches(sheets):
+def _excel_batches(sheets, emit_empty=False):
     def run(batches):
         import pandas as pd
 
@@ -450,12 +461,18 @@ def _excel_batches(sheets):
                         out["record_no"].append(i)
                         out["names"].append(names)
                         out["values"].append(vals)
+                    if emit_empty and not records:
+                        out["file_path"].append(row.file_path)
+                        out["sheet"].append(sheet)
+                        out["record_no"].append(None)
+                        out["names"].append(names)
+                        out["values"].append([])
                     break
             yield pd.DataFrame(out, columns=list(out))
     return run
 
 
-def read_excel(files: DataFrame, sheets: list[tuple[str, str]]) -> DataFrame:
+def read_excel(files: DataFrame, sheets: list[tuple[str, str]], emit_empty: bool = False) -> DataFrame:
     """The table at the first (sheet, top-left cell) present in each workbook.
 
     The first row is the header (cells left to right from the top-left
@@ -463,4 +480,4 @@ def read_excel(files: DataFrame, sheets: list[tuple[str, str]]) -> DataFrame:
     Output: ``file_path, sheet, record_no, names, values``.
     """
     ship_package()
-    return files.select("file_path", "content").mapInPandas(_excel_batches(list(sheets)), EXCEL_SCHEMA)
+    return files.select("file_path", "content").mapInPandas(_excel_batches(list(sheets), emit_empty), EXCEL_SCHEMA)
