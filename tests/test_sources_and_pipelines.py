@@ -257,3 +257,16 @@ def test_stream_archives_consumed_files(spark, scratch):
     assert len(archived) >= 2 and len(archived) + len(os.listdir(land)) == 3
     ingest_stream(spark, land, cfg, sink, audit, ckpt)
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_read_file_bytes_and_header_catalog(spark, scratch):
+    from tidewater.operators.contracts import catalog_from_headers
+
+    _write(scratch, "landing/a/x.csv", b"id,Name\n1,a\n", mtime=1_700_000_000)
+    _write(scratch, "landing/b/y z.csv", b"id,\"q,r\"\n2,3\n", mtime=1_700_000_100)
+    _write(scratch, "landing/b/one.csv", b"id\n2\n", mtime=1_700_000_100)
+    raw = S.read_file_bytes(spark, scratch)
+    heads = R.csv_headers(raw)
+    cat = sorted(tuple(r) for r in catalog_from_headers(heads).collect())
+    assert cat == [("landing/a/x.csv", 1, "id", "string"), ("landing/a/x.csv", 2, "Name", "string"),
+                   ("landing/b/y z.csv", 1, "id", "string"), ("landing/b/y z.csv", 2, "q,r", "string")]

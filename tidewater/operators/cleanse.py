@@ -32,10 +32,6 @@ DOMAINS = {
 }
 
 
-def rename_all(df: DataFrame, new_names: list[str]) -> DataFrame:
-    return df.toDF(*new_names)
-
-
 def standardize_names(df: DataFrame) -> DataFrame:
     """Strip and lower-case every column name; spaces become '_'.
 

@@ -185,11 +185,6 @@ def notifications(outcomes: DataFrame) -> DataFrame:
         F.col("notice_time").alias("timestamp"), "severity", "message", "domain", "execution_id")
 
 
-LOG_SCHEMA = ("timestamp_utc string, source_file_path string, file_format string, row_count bigint, "
-              "source_schema string, status string, error_message string, source_system string, "
-              "triggered_by string")
-
-
 def ingestion_log(rows: DataFrame, columns: list[str], ingested_at: dt.datetime | str, source_system: str,
                   user: str | None = None, path_col: str = "file_path",
                   status: str = "SUCCESS", error_message: str | None = None) -> DataFrame:

@@ -275,10 +275,6 @@ def write_ledgers(spark: SparkSession, ws: Workspace, cfg: BatchConfig, executio
     _append(L.batch_audit(run, attempts), ws, "batch_audit")
 
 
-def _names(ledger: str) -> list[str]:
-    return [p.strip().split(" ")[0] for p in LEDGER_SCHEMAS[ledger].split(",")]
-
-
 def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest: DataFrame, registry: DataFrame,
                  cfg: BatchConfig, history: DataFrame | None = None, runs: DataFrame | None = None,
                  rates: DataFrame | None = None, execution_id: str | None = None,
