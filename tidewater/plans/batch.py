@@ -331,7 +331,10 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
         status, error = "FAILED", f"{type(exc).__name__}: {exc}"[:2000]
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if status == "SUCCESS":
-        written = read_bronze(spark, ws).where(F.col("_execution_id") == execution_id)
+        # Only this batch's partition and one column are read back: partition
+        # pruning on the execution id, no schema merge over the whole table.
+        written = spark.read.parquet(ws.bronze).where(F.col("_execution_id") == execution_id) \
+            .select("_src_file_path")
         per_file = _rows_by_file(written, files, landing_root)
     else:
         per_file = files.select("file_path", F.lit(0).cast("bigint").alias("row_count"))
