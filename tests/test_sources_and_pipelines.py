@@ -270,3 +270,11 @@ def test_read_file_bytes_and_header_catalog(spark, scratch):
     cat = sorted(tuple(r) for r in catalog_from_headers(heads).collect())
     assert cat == [("landing/a/x.csv", 1, "id", "string"), ("landing/a/x.csv", 2, "Name", "string"),
                    ("landing/b/y z.csv", 1, "id", "string"), ("landing/b/y z.csv", 2, "q,r", "string")]
+
+
+def test_manifest_glob_classes(spark):
+    listing = spark.createDataFrame([("in/a1.csv", 1, dt.datetime(2024, 1, 1)), ("in/b1.CSV", 1, dt.datetime(2024, 1, 1)),
+                                     ("in/c.csv.bak", 1, dt.datetime(2024, 1, 1))],
+                                    "file_path string, size bigint, modified_at timestamp_ntz")
+    got = {r.name: r.glob_match for r in S.file_manifest(listing, glob="[ab]?.csv").collect()}
+    assert got == {"a1.csv": True, "b1.CSV": False, "c.csv.bak": False}

@@ -177,8 +177,8 @@ def file_manifest(listing: DataFrame, glob: str | None = None, prefix: str | Non
                   contains: str | None = None) -> DataFrame:
     """Name, extension and pattern flags for each listed file.
 
-    ``glob`` matches the base name (case-sensitive, '*' and '?'), ``prefix``
-    the path, ``contains`` a substring of the name.
+    ``glob`` matches the base name (case-sensitive; '*', '?' and '[...]'),
+    ``prefix`` the path, ``contains`` a substring of the name.
     """
     name = base_name("file_path")
     out = listing.select(
@@ -196,17 +196,10 @@ def file_manifest(listing: DataFrame, glob: str | None = None, prefix: str | Non
 
 
 def glob_to_regex(glob: str) -> str:
-    import re
-
-    out = []
-    for ch in glob:
-        if ch == "*":
-            out.append("[^/]*")
-        elif ch == "?":
-            out.append("[^/]")
-        else:
-            out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+    """A base-name glob ('*', '?', '[...]') as a Java-compatible regex."""
+    import fnmatch
+
+    return fnmatch.translate(glob)
 
 
 def latest_file(listing: DataFrame, prefixes: list[str]) -> DataFrame:
