@@ -283,3 +283,15 @@ def test_rows_per_file_counts_exactly(spark):
     out = dict(map(tuple, L.rows_per_file(rows, manifest).collect()))
     assert out == {"a": 2, "b": 1, "c": 0}
     assert sum(out.values()) == rows.count()
+
+
+def test_ingestion_log_records(spark):
+    rows = spark.createDataFrame([("landing/a/x.CSV",), ("landing/a/x.CSV",), ("landing/b/y.tsv",)], "file_path string")
+    out = {r.source_file_path: r for r in L.ingestion_log(rows, ["c1", "c2"], "2024-06-01 00:00:00", "erp",
+                                                          None).collect()}
+    assert (out["landing/a/x.CSV"].row_count, out["landing/a/x.CSV"].file_format) == (2, "csv")
+    assert out["landing/b/y.tsv"].source_schema == "c1,c2" and out["landing/b/y.tsv"].triggered_by
+    layouts = spark.createDataFrame([("landing/a/x.csv", ["a", "b"], 0)], "file_path string, names array<string>, "
+                                                                          "rows bigint")
+    r = L.ingestion_log_from_layouts(layouts, "2024-06-01 00:00:00", "erp", "u").first()
+    assert (r.row_count, r.source_schema, r.status, r.triggered_by) == (0, "a,b", "SUCCESS", "u")

@@ -278,3 +278,15 @@ def test_manifest_glob_classes(spark):
                                     "file_path string, size bigint, modified_at timestamp_ntz")
     got = {r.name: r.glob_match for r in S.file_manifest(listing, glob="[ab]?.csv").collect()}
     assert got == {"a1.csv": True, "b1.CSV": False, "c.csv.bak": False}
+
+
+def test_file_layouts_per_file_headers(spark, scratch):
+    import pytest
+
+    _write(scratch, "in/a.csv", b'x,"y,z"\n1,"2\n3"\n4,5\n')
+    _write(scratch, "in/b.csv", b"p,q,r,s\n1,2,3,4\n")
+    _write(scratch, "in/c.csv", b"h\n")
+    got = {r.file_path: (r.names, r.rows) for r in S.file_layouts(spark, scratch, ["in"]).collect()}
+    assert got == {"in/a.csv": (["x", "y,z"], 2), "in/b.csv": (["p", "q", "r", "s"], 1), "in/c.csv": (["h"], 0)}
+    with pytest.raises(Exception):
+        S.file_layouts(spark, scratch, ["in/b.csv"], max_columns=4).collect()

@@ -208,3 +208,24 @@ def ingestion_log(rows: DataFrame, columns: list[str], ingested_at: dt.datetime
         F.lit(source_system).alias("source_system"),
         who.cast("string").alias("triggered_by"),
     )
+
+
+def ingestion_log_from_layouts(layouts: DataFrame, ingested_at, source_system: str, user: str | None = None,
+                               status=None, error_message=None) -> DataFrame:
+    """Log records from per-file layouts (``file_path, names, rows``): each
+    file's own columns become its ``source_schema``."""
+    who = F.lit(user) if user is not None else F.coalesce(F.current_user(), F.lit("unknown_user"))
+    stamp = ingested_at if isinstance(ingested_at, str) else ingested_at.strftime("%Y-%m-%d %H:%M:%S")
+    st = status if status is not None else F.lit("SUCCESS")
+    err = error_message if error_message is not None else F.lit(None).cast("string")
+    return layouts.select(
+        F.lit(stamp).alias("timestamp_utc"),
+        F.col("file_path").alias("source_file_path"),
+        extension("file_path").alias("file_format"),
+        F.col("rows").cast("bigint").alias("row_count"),
+        F.array_join("names", ",").alias("source_schema"),
+        st.cast("string").alias("status"),
+        err.cast("string").alias("error_message"),
+        F.lit(source_system).alias("source_system"),
+        who.cast("string").alias("triggered_by"),
+    )

@@ -211,3 +211,39 @@ def latest_file(listing: DataFrame, prefixes: list[str]) -> DataFrame:
     best = j.groupBy("prefix").agg(F.max_by(F.struct("file_path", "modified_at"),
                                             F.struct("modified_at", "file_path")).alias("b"))
     return best.select("prefix", "b.file_path", "b.modified_at")
+
+
+def file_layouts(spark: SparkSession, root: str, paths: list[str] | None = None, sep: str = ",",
+                 quote: str = '"', encoding: str = "UTF-8", max_columns: int = 128) -> DataFrame:
+    """Each file's own header and data-row count, from one CSV scan.
+
+    Files are read without a header under a wide all-text schema, so no
+    file's columns are cut to another's width.  Within a task records come
+    in file order, so a file's header is its first record: the one with the
+    smallest row id among rows of the file's first block.  Output:
+    ``file_path, names, rows`` (empty header cells are dropped from names).
+    A header that fills all ``max_columns`` cells may have been cut, so the
+    job fails rather than report it.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
+    raw = (spark.read.schema(schema).option("header", False).option("sep", sep).option("quote", quote)
+           .option("escape", quote).option("encoding", encoding).option("multiLine", True)
+           .option("mode", "PERMISSIVE").csv(absolute_paths(root, paths)))
+    _, rel = source_path(root)
+    tagged = raw.select(
+        rel.alias("file_path"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("_metadata.file_block_start").alias("__blk"),
+        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("__cells"),
+    )
+    per_file = tagged.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min_by("__cells", F.when(F.col("__blk") == 0, F.col("__id"))).alias("__header"),
+    )
+    full = F.try_element_at(F.col("__header"), F.lit(max_columns)).isNotNull()
+    names = F.when(full, F.raise_error(F.lit(f"a header has {max_columns} or more columns; raise max_columns"))) \
+        .otherwise(F.array_compact("__header"))
+    return per_file.select("file_path", names.cast("array<string>").alias("names"),
+                           (F.col("__n") - 1).cast("bigint").alias("rows"))
