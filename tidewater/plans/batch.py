@@ -118,16 +118,12 @@ def read_ledger(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
     """A ledger as a DataFrame; an absent ledger reads as empty."""
     path = ws.ledger(name)
     schema = LEDGER_SCHEMAS[name]
-    if _exists(spark, path):
+    if path_exists(spark, path):
         cols = [c.strip().split(" ")[0] for c in schema.split(",")]
         return spark.read.schema(schema).parquet(path).select(*cols)
     return spark.createDataFrame([], schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 # Each ledger is partitioned by execution (claims also by event), and every
 # write replaces only its own partitions: a retried run rewrites its ledger
 # rows instead of adding a second copy.
@@ -166,7 +162,7 @@ def find_pending(spark: SparkSession, ws: Workspace, manifest: DataFrame, histor
 
 def open_batch(spark: SparkSession, ws: Workspace, domain: str) -> list:
     """Recorded batches of the domain that never got a batch-audit row."""
-    if not _exists(spark, ws.ledger("batch_manifest")):
+    if not path_exists(spark, ws.ledger("batch_manifest")):
         return []
     man = read_ledger(spark, ws, "batch_manifest").where(F.col("domain") == domain)
     done = read_ledger(spark, ws, "batch_audit").select("execution_id")
