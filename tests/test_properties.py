@@ -136,3 +136,11 @@ def test_encoding_detection_matches_rule(spark, blobs):
     files = spark.createDataFrame(rows, "file_path string, modified_at timestamp_ntz, content binary")
     got = {r.file_path: r.encoding for r in R.detect_encodings(files, sample_bytes=10).collect()}
     assert got == {f"f{i}.csv": _encoding_rule(b, 10) for i, b in enumerate(blobs)}
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet='ab," \r', max_size=30), min_size=1, max_size=30))
+def test_header_split_matches_left_to_right_scan(spark, lines):
+    df = spark.createDataFrame([(ln,) for ln in lines], "x string")
+    got = [r[0] for r in df.select(N.split_header_col(F.col("x"))).collect()]
+    assert got == [N.split_header(ln) for ln in lines]
