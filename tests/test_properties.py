@@ -144,3 +144,12 @@ def test_header_split_matches_left_to_right_scan(spark, lines):
     df = spark.createDataFrame([(ln,) for ln in lines], "x string")
     got = [r[0] for r in df.select(N.split_header_col(F.col("x"))).collect()]
     assert got == [N.split_header(ln) for ln in lines]
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="aB \t\u00a0\u3000\u001c\u200b\u00c9_-$", max_size=12), min_size=1, max_size=30))
+def test_name_rules_agree_between_python_and_columns(spark, names):
+    df = spark.createDataFrame([(n,) for n in names], "x string")
+    rows = df.select(N.standardize_name_col(F.col("x")), N.sanitize_name_col(F.col("x"))).collect()
+    assert [r[0] for r in rows] == [N.standardize_name(n) for n in names]
+    assert [r[1] for r in rows] == [N.sanitize_name(n) for n in names]
