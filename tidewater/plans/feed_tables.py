@@ -608,3 +608,54 @@ SELECT dataset, names_valid, types_valid,
        CASE WHEN kind = 'invalid' THEN 'invalid contract' END AS error
 FROM k
 """
+
+
+# ---------------------------------------------------------------- feed history
+def supplier_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each supplier's names over time from the supplier-master files: one
+    row per name change (the first name included), valid from the file that
+    brought it until the file that changed it (null while current).
+
+    The window runs per supplier over one row per file, so its size is the
+    number of files that mention the supplier, not the data volume.
+    """
+    from pyspark.sql import Window
+
+    sm = _t(spark, folder, "supplier_master")
+    per_file = sm.groupBy("supplier_id", "file_path", "file_modified_at").agg(
+        F.min(F.trim("supplier_name")).alias("supplier_name"))
+    order = Window.partitionBy("supplier_id").orderBy("file_modified_at", "file_path")
+    marked = per_file.withColumns({"__prev": F.lag("supplier_name").over(order),
+                                   "__rn": F.row_number().over(order)})
+    changed = marked.where((F.col("__rn") == 1) | ~F.col("__prev").eqNullSafe(F.col("supplier_name")))
+    return changed.select(
+        "supplier_id", "supplier_name",
+        F.col("file_modified_at").alias("valid_from"),
+        F.lead("file_modified_at").over(order).alias("valid_to"),
+        F.col("file_path").alias("source_file"),
+    )
+
+
+# A date written in a file name: yyyymmdd or yyyy-mm-dd.
+_NAME_DATE = r"(20[0-9]{2})-?([01][0-9])-?([0-3][0-9])"
+
+
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed files that arrived after the date their name carries: dataset,
+    file, the name's date, arrival time and days late (arrival date minus
+    name date, only files at least a day late)."""
+    parts = []
+    for name, dataset in FEED_DATASETS.items():
+        parts.append(_t(spark, folder, name).select(F.lit(dataset).alias("dataset"), "file_path",
+                                                    "file_modified_at").distinct())
+    files = parts[0]
+    for p in parts[1:]:
+        files = files.unionByName(p)
+    name = F.regexp_extract("file_path", r"[^/]*$", 0)
+    raw = F.regexp_extract(name, _NAME_DATE, 0)
+    name_date = F.try_to_date(F.regexp_replace(raw, "-", ""), "yyyyMMdd") if hasattr(F, "try_to_date") else \
+        F.to_date(F.try_to_timestamp(F.regexp_replace(raw, "-", ""), F.lit("yyyyMMdd")))
+    out = files.select("dataset", "file_path", name_date.alias("name_date"),
+                       F.col("file_modified_at").alias("arrived_at"))
+    out = out.withColumn("days_late", F.datediff(F.to_date("arrived_at"), F.col("name_date")))
+    return out.where(F.col("days_late") >= 1)
