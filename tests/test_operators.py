@@ -295,3 +295,18 @@ def test_ingestion_log_records(spark):
                                                                           "rows bigint")
     r = L.ingestion_log_from_layouts(layouts, "2024-06-01 00:00:00", "erp", "u").first()
     assert (r.row_count, r.source_schema, r.status, r.triggered_by) == (0, "a,b", "SUCCESS", "u")
+
+
+def test_supplier_name_history_versions(spark, scratch):
+    from tidewater.plans.feed_tables import supplier_name_history
+
+    t1, t2, t3 = (dt.datetime(2024, 4, d) for d in (1, 2, 3))
+    rows = [("f1", t1, "S1", "Acme "), ("f1", t1, "S1", "Acme "), ("f2", t2, "S1", "Acme"), ("f3", t3, "S1", "Acme Co"),
+            ("f1", t1, "S2", None), ("f2", t2, "S2", "Beta"), ("f3", t3, "S2", None)]
+    df = spark.createDataFrame(rows, "file_path string, file_modified_at timestamp_ntz, supplier_id string, "
+                                     "supplier_name string")
+    df.write.parquet(f"{scratch}/supplier_master.parquet")
+    got = sorted((tuple(r) for r in supplier_name_history(spark, scratch).collect()), key=repr)
+    assert got == sorted([("S1", "Acme", t1, t3, "f1"), ("S1", "Acme Co", t3, None, "f3"),
+                          ("S2", None, t1, t2, "f1"), ("S2", "Beta", t2, t3, "f2"), ("S2", None, t3, None, "f3")],
+                         key=repr)
