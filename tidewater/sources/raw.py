@@ -92,7 +92,7 @@ def head_lines(text: Column, n: int, skip: int = 0) -> Column:
         pieces = F.slice(pieces, skip + 1, n)
     elif skip:
         pieces = F.slice(pieces, skip + 1, F.size(pieces))
-    return F.transform(pieces, lambda s: F.regexp_replace(s, r"\r$", ""))
+    return F.transform(pieces, lambda s: F.regexp_replace(s, r"\r\z", ""))
 
 
 def _count_outside_quotes(line: Column, delim: str, quote: str = '"') -> Column:
@@ -216,7 +216,7 @@ def csv_headers(files: DataFrame) -> DataFrame:
     head = F.substring(F.col("content"), 1, HEAD_BYTES)
     utf8 = F.regexp_replace(utf8_text(head), r"^\x{FEFF}", "")
     valid = _utf8_ok(F.col("content"))
-    first = F.regexp_replace(F.substring_index(utf8, "\n", 1), r"\r$", "")
+    first = F.regexp_replace(F.substring_index(utf8, "\n", 1), r"\r\z", "")
     picked = files.where((extension("file_path") == "csv") & valid).select("file_path", first.alias("__line"))
     return picked.where(F.col("__line").contains(",")).select(
         "file_path", split_header_col(F.col("__line")).alias("names"))
