@@ -22,7 +22,11 @@ from tidewater.tables import new_workspace
 
 BLANKS = " \t\n\x0b\f\r"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk; its logs take up disk space as they grow, not in advance.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def bare(text: Column) -> Column:
@@ -54,13 +58,15 @@ def remember(spark: SparkSession, path: str, state: str, digest: Callable[[Colum
     """
     docs = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
     grouped = placed(docs, digest).groupBy("digest").agg(F.min("rank").alias("best"), F.count("*").alias("n"))
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = (grouped.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
     query.awaitTermination()
 
 
