@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.textarrays import Words, ended, parts
+from tidewater.llm.bitfilter import bitmap, passing
+from tidewater.llm.textarrays import Words, ended, parts, winnowed
 from tidewater.tables import table
 from tidewater.util import ship_package
 
@@ -30,32 +31,10 @@ WINDOW = 10
 #: Words in a fingerprint, and fingerprints of which the smallest is kept.
 GRAM = 5
 CHOICE = WINDOW - GRAM + 1
-#: Bits of the filter for document fingerprints (8 MB).
-FILTER_BITS = 1 << 26
 
 PRINTS = "id {id}, version bigint, n_words bigint, size int, print bigint, at int, words array<string>"
 
 
-def chosen(words: Words) -> np.ndarray:
-    """Numbers of the words at which a kept fingerprint begins."""
-    hashes, at = words.grams(GRAM)
-    n = len(hashes) - CHOICE + 1
-    if n <= 0:
-        return at[:0]
-    least = hashes[:n].copy()
-    for j in range(1, CHOICE):
-        np.minimum(least, hashes[j : j + n], out=least)
-    where = np.zeros(n, dtype=np.int64)
-    for j in range(CHOICE):
-        where[hashes[j : j + n] == least] = j
-    whole = at[CHOICE - 1 :] - at[:n] == CHOICE - 1
-    text = words.text_of()
-    whole &= text[at[:n]] == text[at[CHOICE - 1 :]]
-    keep = np.zeros(len(hashes), dtype=bool)
-    keep[(np.arange(n) + where)[whole]] = True
-    return at[keep]
-
-
 def fingerprints(sizes: list[int], bits: np.ndarray | None) -> Callable:
     """A task that gives one row per text (size 0) and one per fingerprint.
 
@@ -64,11 +43,8 @@ def fingerprints(sizes: list[int], bits: np.ndarray | None) -> Callable:
     short ones give their whole text only.
     """
 
-    def passing(hashes: np.ndarray, size: int) -> np.ndarray:
-        if bits is None:
-            return np.ones(len(hashes), dtype=bool)
-        slot = slots(hashes, size)
-        return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+    def likely(hashes: np.ndarray, size: int) -> np.ndarray:
+        return passing(bits, hashes ^ np.uint64(size)) if bits is not None else np.ones(len(hashes), dtype=bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
@@ -78,15 +54,14 @@ def fingerprints(sizes: list[int], bits: np.ndarray | None) -> Callable:
             n = len(ids)
             rows = pa.array(np.arange(n))
             found: list[tuple[np.ndarray, np.ndarray, int]] = []
-            hashes, at = words.grams(GRAM)
-            kept = chosen(words)
-            prints = hashes[np.searchsorted(at, kept)]
-            ok = passing(prints, WINDOW)
-            found.append((kept[ok], prints[ok], WINDOW))
             text_of = words.text_of()
+            prints, at = words.grams(GRAM)
+            kept = winnowed(prints, text_of[at], CHOICE)
+            kept[kept] = likely(prints[kept], WINDOW)
+            found.append((at[kept], prints[kept], WINDOW))
             for size in range(1, WINDOW) if bits is None else sizes:
                 prints, at = words.grams(size)
-                ok = counts[text_of[at]] == size if bits is None else passing(prints, size)
+                ok = counts[text_of[at]] == size if bits is None else likely(prints, size)
                 found.append((at[ok], prints[ok], size))
             yield pa.RecordBatch.from_arrays(
                 [ids, versions, pa.array(counts), pa.array(np.zeros(n, np.int32)), pa.array(np.arange(n)),
@@ -111,10 +86,6 @@ def fingerprints(sizes: list[int], bits: np.ndarray | None) -> Callable:
 NAMES = ["id", "version", "n_words", "size", "print", "at", "words"]
 
 
-def slots(hashes: np.ndarray, size: int) -> np.ndarray:
-    return ((hashes ^ np.uint64(size)) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-
-
 def around(words: Words, at: int, size: int, first: int, last: int) -> list[str | None]:
     """The words of a short window, or a fingerprint's words with the five on
     either side that a window of ten can reach (null beyond the text)."""
@@ -124,20 +95,6 @@ def around(words: Words, at: int, size: int, first: int, last: int) -> list[str
     return [words.word(i) if first <= i < last else None for i in range(at - reach, at + GRAM + reach)]
 
 
-def filter_bits(prints: DataFrame) -> np.ndarray:
-    """Bitmap of the benchmark's fingerprints: at most FILTER_BITS bits reach
-    the driver, in blocks of 32,768."""
-    slot = F.col("print").bitwiseXOR(F.col("size")).bitwiseAND(FILTER_BITS - 1) + 1
-    blocks = (prints.select(slot.alias("slot"))
-              .groupBy(F.expr("bitmap_bucket_number(slot)").alias("block"))
-              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")))
-    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for row in blocks.collect():
-        at = (row.block - 1) * 4096
-        bits[at : at + 4096] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
 def keyed(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key).alias("id"), ended(F.col("text")).alias("text"),
                      F.xxhash64(F.col("text")).alias("version"))
@@ -159,7 +116,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     theirs = theirs.where("size > 0").select(F.col("id").cast("string").alias("item"), "size", "print",
                                              F.col("words").alias("item_words")).distinct()
     short = sorted(r["size"] for r in theirs.where(F.col("size") < WINDOW).select("size").distinct().collect())
-    mine = keyed(docs, "doc_id").mapInArrow(fingerprints(short, filter_bits(theirs)),
+    mine = keyed(docs, "doc_id").mapInArrow(fingerprints(short, bitmap(theirs.select(F.col("print").bitwiseXOR(F.col("size")).alias("hash")))),
                                             PRINTS.format(id=dict(docs.dtypes)["doc_id"]))
 
     same = F.zip_with("words", "item_words", lambda a, b: F.when(a == b, F.lit("1")).otherwise(F.lit("0")))

@@ -139,6 +139,37 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return mixed(total)
 
 
+def winnowed(values: np.ndarray, owner: np.ndarray, k: int) -> np.ndarray:
+    """Mark the smallest of every ``k`` consecutive values of one owner (the
+    last of equal ones).  Equal stretches of values are marked alike."""
+    keep = np.zeros(len(values), dtype=bool)
+    n = len(values) - k + 1
+    if n <= 0:
+        return keep
+    least = values[:n].copy()
+    for j in range(1, k):
+        np.minimum(least, values[j : j + n], out=least)
+    where = np.zeros(n, dtype=np.int64)
+    for j in range(k):
+        where[values[j : j + n] == least] = j
+    keep[(np.arange(n) + where)[owner[:n] == owner[k - 1 :]]] = True
+    return keep
+
+
+def sequence_hashes(words: np.ndarray, first: np.ndarray, name: str, base: int) -> np.ndarray:
+    """A hash of the words from each ``first[i]`` up to ``first[i + 1]``, in
+    their order; 0 where there are none.  ``name`` and the odd ``base`` choose
+    one of many independent hashes."""
+    counts = np.diff(first)
+    found = np.zeros(len(counts), dtype=np.uint64)
+    some = counts > 0
+    if some.any():
+        place = np.arange(first[-1] - first[0]) - np.repeat(first[:-1] - first[0], counts)
+        scaled = words[first[0] : first[-1]] * powers(name, base, int(counts.max()))[place]
+        found[some] = mixed(np.add.reduceat(scaled, first[:-1][some] - first[0]) + counts[some].astype(np.uint64))
+    return found
+
+
 class Words:
     """The words of all texts of a part: ``starts`` and ``ends`` in ``data``,
     their ``hashes``, and ``first``: the number of each text's first word (with
