@@ -3,9 +3,10 @@
 Each text is a multiset of five-word runs.  Texts with the same words are one
 to begin with, so any number of exact copies costs one comparison.  Of the
 others, those that share a band of their weighted MinHash signatures meet in a
-bucket.  A bucket never emits all its pairs: its members are compared with the
-member that shares most bands with others (the likely original), those that are
-unlike it with the next ones, until every member is a centre or alike to one.
+bucket.  A bucket never emits all its pairs: each member is compared with the
+bucket's smallest doc_id only, and with that of the part of the bucket that
+shares the next band too.  A text has dozens of bands, so it meets many members
+of a large group and all of a small one, and one link is enough to join a class.
 Every comparison counts the exact multiset overlap of both whole texts.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bagminhash import REGISTERS, signatures, similarities
@@ -73,6 +74,12 @@ def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["a", "b", "similarity"])
 
 
+def centres(members: DataFrame, *key: str) -> DataFrame:
+    """The first member of every bucket that has several."""
+    return members.groupBy(*key).agg(F.min("first").alias("centre"), F.max("first").alias("last")).where(
+        "centre != last").drop("last")
+
+
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """Classes of documents that are linked by a similarity of ``similar`` or
     more, directly or through others.
@@ -96,38 +103,22 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     worded = signs.where("id is not null and size(bands) > 0")
     unlike = written(worded.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "unlike")
 
-    members = unlike.select("first", F.posexplode("bands").alias("band", "key"))
-    sizes = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(members.join(sizes, ["band", "key"]), "members")
-    shared = members.groupBy(F.col("first").alias("of")).agg(F.sum("n").alias("shared"))
-    open_ = written(members.join(shared, F.col("first") == F.col("of")).select("band", "key", "first", "shared"), "open-0")
-    met = written(texts.join(shared.select(F.col("of").alias("id")), "id", "left_semi"), "texts")
-
-    links = worded.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    tried = links
-    step, centres = 0, 1
-    while not open_.isEmpty():
-        step += 1
-        # The members of a bucket that no centre is like; the most shared ones
-        # become centres, twice as many in each round.
-        order = Window.partitionBy("band", "key").orderBy(F.desc("shared"), "first")
-        chosen = written(open_.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= centres)
-                         .select("band", "key", F.col("first").alias("centre")), f"centres-{step}")
-        pairs = (members.join(chosen, ["band", "key"]).where("first != centre")
-                 .select(F.least("first", "centre").alias("a"), F.greatest("first", "centre").alias("b")).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-        sides = (pairs.join(met.withColumnRenamed("id", "a"), "a")
-                 .join(met.select(F.col("id").alias("b"), F.col("text").alias("other")), "b"))
-        found = written(sides.select("a", "b", "text", "other")
-                        .mapInArrow(compared, f"a {kind}, b {kind}, similarity double"), f"compared-{step}")
-        tried = tried.union(found.select("a", "b"))
-        links = links.union(found.where(F.col("similarity") >= similar).select("a", "b"))
-        both = links.union(links.select("b", "a")).toDF("first", "centre").distinct()
-        settled = (chosen.select("band", "key", F.col("centre").alias("first"))
-                   .union(members.join(chosen, ["band", "key"]).join(both, ["first", "centre"])
-                          .select("band", "key", "first")))
-        open_ = written(open_.join(settled, ["band", "key", "first"], "left_anti"), f"open-{step}")
-        centres *= 2
+    # Two keys in a row split a bucket further, so that the members of a large
+    # one also meet others than its first.
+    keys = unlike.select("first", F.posexplode(F.arrays_zip(
+        F.col("bands").alias("key"), F.slice("bands", 2, BANDS).alias("next"))).alias("band", "keys"))
+    keys = keys.select("first", "band", "keys.key", F.coalesce("keys.next", F.lit(0)).alias("next"))
+    members = written(keys.join(centres(keys, "band", "key"), ["band", "key"]), "members")
+    finer = members.join(centres(members, "band", "key", "next").withColumnRenamed("centre", "near"), ["band", "key", "next"])
+    pairs = written(members.select("first", "centre").union(finer.select("first", "near"))
+                    .where("first != centre").distinct(), "pairs")
+
+    ids = pairs.select(F.explode(F.array("first", "centre")).alias("id")).distinct()
+    met = written(texts.join(ids, "id", "left_semi"), "texts")
+    sides = (pairs.join(met.withColumnRenamed("id", "first"), "first")
+             .join(met.select(F.col("id").alias("centre"), F.col("text").alias("other")), "centre"))
+    found = sides.select(F.col("first").alias("a"), F.col("centre").alias("b"), "text", "other")
+    links = found.mapInArrow(compared, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similar)
 
     classes = components(links)
     firsts = (unlike.select("d1", "d2", "first").join(classes, F.col("first") == F.col("node"), "left")
