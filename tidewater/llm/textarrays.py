@@ -115,17 +115,24 @@ def byte_values() -> np.ndarray:
     return mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``data[start:end]`` for each span; it depends on the
-    bytes of the span only, not on where it lies."""
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
+def hash_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`hash_between` gets the hash of any span."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(byte_values()[data] * powers("up", BASE, len(data)), out=sums[1:])
-    back = powers("down", pow(BASE, -1, 1 << 64), len(data) + 1)
+    return sums
+
+
+def hash_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    back = powers("down", pow(BASE, -1, 1 << 64), len(sums))
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``data[start:end]`` for each span; it depends on the
+    bytes of the span only, not on where it lies."""
+    return hash_between(hash_sums(data), starts, ends)
+
+
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     """A hash of every ``k`` consecutive word hashes (``len(words) - k + 1``
     of them)."""
