@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.segmentations import BLANK, LINE, Lattices, Pieces, top_k
-from tidewater.llm.textarrays import buffer, ended, parts, runs, span_hashes
+from tidewater.llm.textarrays import PART_BYTES, buffer, ended, parts, span_hashes
 from tidewater.tables import table
 from tidewater.util import ship_package
 
@@ -51,7 +51,7 @@ def vocabulary(path: str | None = None) -> Pieces:
 
 def encoding(pieces: Pieces, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, 1 << 20):
+        for part in parts(batches, 2 * PART_BYTES):  # words repeat more in larger parts
             data, begins = buffer(part.column("text"))
             # A word begins at each blank and after each line feed; the line
             # feed that ends a text is no part of it.

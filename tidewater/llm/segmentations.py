@@ -81,25 +81,35 @@ class Lattices:
         self.roots = begins[:-1] + np.arange(len(sizes))
         self.finals = begins[1:] + np.arange(len(sizes))
 
-        order = np.lexsort((source, left[where]))
-        source, size, self.ids, score, togo = source[order], size[order], self.ids[order], score[order], left[where][order]
+        order = np.argsort(source, kind="stable")
+        source, self.ids, score, togo = source[order], self.ids[order], score[order], left[where][order]
+        self.target = source + size[order]
         total = np.full(int(begins[-1]) + len(sizes), -np.inf)
         total[self.finals] = 0
-        rounds = np.flatnonzero(np.diff(togo, prepend=0, append=-1))
+        far = np.argsort(togo.astype(np.uint16) if togo.max(initial=0) < 1 << 16 else togo, kind="stable")
+        rounds = np.flatnonzero(np.diff(togo[far], prepend=0, append=-1))
         for low, high in zip(rounds[:-1], rounds[1:], strict=True):  # nodes one byte farther from the end each time
-            reach = score[low:high] + total[source[low:high] + size[low:high]]
-            first = np.flatnonzero(np.diff(source[low:high], prepend=-1))
-            total[source[low:high][first]] = np.logaddexp.reduceat(reach, first)
-        order = np.argsort(source, kind="stable")
-        source, self.ids = source[order], self.ids[order]
-        self.target = source + size[order]
+            some = far[low:high]
+            reach = score[some] + total[self.target[some]]
+            first = np.flatnonzero(np.diff(source[some], prepend=-1))
+            total[source[some[first]]] = np.logaddexp.reduceat(reach, first)
         with np.errstate(invalid="ignore"):
-            choice = score[order] + total[self.target] - total[source]
+            choice = score + total[self.target] - total[source]
         self.choice = np.where(np.isnan(choice), -np.inf, choice)
-        self.sums = np.cumsum(np.exp(self.choice))
-        nodes = np.arange(len(total))
-        self.first, self.last = np.searchsorted(source, nodes), np.searchsorted(source, nodes, side="right")
+        odds = np.exp(self.choice)
+        self.sums = np.cumsum(odds)
+        counts = np.bincount(source, minlength=len(total))
+        self.last = np.cumsum(counts)
+        self.first = self.last - counts
         self.before = np.concatenate([[0.0], self.sums])[self.first]
+        # The likeliest edge of each node, its odds, and the sum of those before it.
+        self.best, self.likeliest = self.first.copy(), np.zeros(len(total))
+        some = np.flatnonzero(counts)
+        if len(some):
+            self.likeliest[some] = np.maximum.reduceat(odds, self.first[some])
+            top = np.flatnonzero(odds == self.likeliest[source])
+            self.best[source[top]] = top
+        self.ahead = np.concatenate([[0.0], self.sums])[self.best] - self.before
         self.final = np.zeros(len(total), dtype=bool)
         self.final[self.finals] = True
 
@@ -111,8 +121,12 @@ class Lattices:
         at = nodes[who]
         while len(who):
             draw = uniform(seeds[who] + counts[who].astype(np.uint64))
-            edge = np.searchsorted(self.sums, self.before[at] + draw, side="right")
-            edge = np.clip(edge, self.first[at], self.last[at] - 1)
+            edge = self.best[at]
+            other = np.flatnonzero(draw >= self.likeliest[at])
+            node, place = at[other], draw[other] - self.likeliest[at[other]]
+            place += np.where(place >= self.ahead[node], self.likeliest[node], 0.0)
+            edge[other] = np.clip(np.searchsorted(self.sums, self.before[node] + place, side="right"),
+                                  self.first[node], self.last[node] - 1)
             steps.append((who, edge))
             counts[who] += 1
             at = self.target[edge]
@@ -127,7 +141,7 @@ class Lattices:
 
 def uniform(seeds: np.ndarray) -> np.ndarray:
     """A number between 0 and 1 (exclusive) for each seed."""
-    return ((mixed(mixed(seeds)) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+    return ((mixed(seeds) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
 
 
 def gumbel(seeds: np.ndarray) -> np.ndarray:
