@@ -8,6 +8,7 @@ pass, and the join that follows decides.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +32,13 @@ def passing(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes may be in the bitmap."""
     slot = (hashes & np.uint64(BITS - 1)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
+def likely(rows: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The rows whose bigint column ``hash`` may be in the bitmap."""
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(passing(bits, batch.column("hash").to_numpy().view(np.uint64))))
+
+    return rows.mapInArrow(run, rows.schema)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bagminhash import REGISTERS, signatures, similarities
+from tidewater.llm.bitfilter import bitmap, likely, passing
 from tidewater.llm.components import components
 from tidewater.llm.textarrays import Words, ended, mixed, parts, sequence_hashes
 from tidewater.tables import new_workspace, table
@@ -65,6 +66,22 @@ def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "d1", "d2", "bands"])
 
 
+def meeting(bits: np.ndarray):
+    """A task that lists the bands of each text that others may share, with
+    the key of the band after each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+            text, band = np.nonzero(passing(bits, keys.view(np.uint64)))
+            after = np.column_stack([keys[:, 1:], np.zeros(len(keys), np.int64)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("first").take(pa.array(text)), pa.array(band.astype(np.int32)), pa.array(keys[text, band]),
+                 pa.array(after[text, band])], names=["first", "band", "key", "next"])
+
+    return run
+
+
 def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact multiset similarity of the texts ``text`` and ``other``."""
     for part in parts(batches):
@@ -103,18 +120,20 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     worded = signs.where("id is not null and size(bands) > 0")
     unlike = written(worded.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "unlike")
 
+    keys = unlike.select("first", F.posexplode("bands").alias("band", "key"))
+    firsts = written(centres(keys, "band", "key"), "centres")
+    crowded = unlike.select("first", "bands").mapInArrow(
+        meeting(bitmap(firsts.select(F.col("key").alias("hash")))), f"first {kind}, band int, key bigint, next bigint")
+    members = written(crowded.join(firsts, ["band", "key"]), "members")
     # Two keys in a row split a bucket further, so that the members of a large
     # one also meet others than its first.
-    keys = unlike.select("first", F.posexplode(F.arrays_zip(
-        F.col("bands").alias("key"), F.slice("bands", 2, BANDS).alias("next"))).alias("band", "keys"))
-    keys = keys.select("first", "band", "keys.key", F.coalesce("keys.next", F.lit(0)).alias("next"))
-    members = written(keys.join(centres(keys, "band", "key"), ["band", "key"]), "members")
     finer = members.join(centres(members, "band", "key", "next").withColumnRenamed("centre", "near"), ["band", "key", "next"])
     pairs = written(members.select("first", "centre").union(finer.select("first", "near"))
                     .where("first != centre").distinct(), "pairs")
 
     ids = pairs.select(F.explode(F.array("first", "centre")).alias("id")).distinct()
-    met = written(texts.join(ids, "id", "left_semi"), "texts")
+    wanted = likely(texts.withColumn("hash", F.xxhash64("id")), bitmap(ids.select(F.xxhash64("id").alias("hash"))))
+    met = written(wanted.drop("hash").join(ids, "id", "left_semi"), "texts")
     sides = (pairs.join(met.withColumnRenamed("id", "first"), "first")
              .join(met.select(F.col("id").alias("centre"), F.col("text").alias("other")), "centre"))
     found = sides.select(F.col("first").alias("a"), F.col("centre").alias("b"), "text", "other")
