@@ -60,17 +60,21 @@ class Lattices:
         lead = (data & 0xC0) != 0x80
         char = np.cumsum(lead) - 1
         width = np.bincount(char)[char]
-        table = np.zeros(1 << 20, dtype=bool)
-        table[pieces.hashes >> np.uint64(44)] = True
+        # Pieces are sorted by hash: the leading bits lead to the few with them.
+        leading = np.searchsorted(pieces.hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64)).astype(np.int32)
+        most = int(np.diff(leading).max(initial=0))
         covered = np.zeros(len(data) + 1, dtype=bool)
         found = []
         at, sums = np.flatnonzero(lead), hash_sums(data)
         for size in range(1, max(map(len, pieces.texts)) + 1):
             at = at[left[at] >= size]
             hashes = hash_between(sums, at, at + size)
-            some = np.flatnonzero(table[hashes >> np.uint64(44)])
-            slot = np.minimum(np.searchsorted(pieces.hashes, hashes[some]), len(pieces.hashes) - 1)
-            same = pieces.hashes[slot] == hashes[some]
+            slot = leading[hashes >> np.uint64(44)]
+            some = np.flatnonzero(leading[(hashes >> np.uint64(44)) + np.uint64(1)] > slot)
+            slot, wanted = slot[some], hashes[some]
+            for _ in range(most - 1):
+                slot += (pieces.hashes[slot] < wanted) & (slot < len(pieces.hashes) - 1)
+            same = pieces.hashes[slot] == wanted
             where, slot = at[some[same]], slot[same]
             found.append((where, np.full(len(where), size), pieces.ids[slot], pieces.scores[slot]))
             covered[char[where[width[where] == size]]] = True
@@ -156,79 +160,97 @@ def seeded(keys: np.ndarray, *more) -> np.ndarray:
 
 @dataclass
 class Path:
-    """One sample of a text: edges, the word that each belongs to, log
-    probability, Gumbel value, and the value of the best other choice at each
-    step (with the edges ruled out there)."""
+    """One sample of a text: its edges, their log probability, and what
+    concerns the steps from ``begin`` on, where it left the path before it: the
+    word of each, and the Gumbel value of the best other choice there."""
 
     edges: np.ndarray
-    words: np.ndarray
     chance: float
-    value: float
+    begin: int
+    words: np.ndarray
     others: np.ndarray
     ruled_out: dict[int, list[int]]
 
 
+@dataclass
+class Start:
+    """Where a text goes on: word and node, after the edges ``done`` of log
+    probability ``chance``, under a Gumbel value."""
+
+    text: int
+    word: int
+    node: int
+    done: np.ndarray
+    chance: float
+    value: float
+
+
 def top_k(lattices: Lattices, words: np.ndarray, first: np.ndarray, keys: np.ndarray, k: int) -> list[tuple[list[Path], float]]:
     """Up to k distinct segmentations of every text, best Gumbel value first,
     with the value that the next one would have.  ``words``: lattice of each
     word of all texts; ``first``: where each text's begin; ``keys``: its seed."""
     texts = len(first) - 1
     paths: list[list[Path]] = [[] for _ in range(texts)]
-    bounds = np.full(texts, -np.inf)
-    # Where each text goes on: its words from here, the edges before, and the value.
-    going = [(i, int(first[i]), int(lattices.roots[words[first[i]]]), np.zeros(0, np.int64), np.zeros(0, np.int64), value)
+    bounds = [-np.inf] * texts
+    going = [Start(i, int(first[i]), int(lattices.roots[words[first[i]]]), np.zeros(0, np.int64), 0.0, value)
              for i, value in enumerate(gumbel(seeded(keys, 1)).tolist()) if first[i] < first[i + 1]]
     for sample in range(k):
-        spans = [np.arange(at, first[i + 1]) for i, at, *_ in going]
-        if not spans:
+        if not going:
             break
-        every = np.concatenate(spans)
+        owners = np.array([x.text for x in going])
+        lengths = first[owners + 1] - [x.word for x in going]
+        begins = np.cumsum(lengths) - lengths
+        every = np.arange(int(lengths.sum())) - np.repeat(begins - [x.word for x in going], lengths)
         nodes = lattices.roots[words[every]]
-        begins = np.concatenate([[0], np.cumsum([len(x) for x in spans])])
-        nodes[begins[:-1]] = [x[2] for x in going]
-        owner = np.repeat([x[0] for x in going], np.diff(begins))
-        edges, counts = lattices.walk(nodes, seeded(keys[owner], sample + 2, every - first[owner]))
-        ends = np.concatenate([[0], np.cumsum(counts)])
+        nodes[begins] = [x.node for x in going]
+        seeds = seeded(np.repeat(keys[owners], lengths), sample + 2, every - np.repeat(first[owners], lengths))
+        edges, counts = lattices.walk(nodes, seeds)
         word_of = np.repeat(every, counts)
-        for number, (i, _, _, edges_before, words_before, value) in enumerate(going):
-            low, high = ends[begins[number]], ends[begins[number + 1]]
-            path = np.concatenate([edges_before, edges[low:high]])
-            chances = lattices.choice[path]
-            sums = np.cumsum(chances)
-            with np.errstate(divide="ignore"):
-                others = sums - chances + np.log(np.maximum(-np.expm1(np.minimum(chances, 0)), 0))
-            noise = gumbel(seeded(keys[i : i + 1], sample + 2, 7) + np.arange(len(path), dtype=np.uint64))
-            others = -np.logaddexp(-value, -(others + noise))
-            others[: len(edges_before)] = -np.inf  # those belong to the path that this one left
-            paths[i].append(Path(path, np.concatenate([words_before, word_of[low:high]]), float(sums[-1]), value, others, {}))
-        on = []
-        for i, *_ in going:
-            best = max(paths[i], key=lambda p: p.others.max())
-            step = int(best.others.argmax())
-            value = float(best.others[step])
-            bounds[i] = value
-            if value == -np.inf or sample == k - 1:
-                continue
-            # Another edge of the same node, and what is left after it.
-            edge = int(best.edges[step])
-            node_edges = np.arange(*edges_of(lattices, edge))
-            out = best.ruled_out.setdefault(step, [edge])
-            odds = np.exp(lattices.choice[node_edges])
-            odds[np.isin(node_edges, out)] = 0
-            if not odds.sum() > 0:
-                best.others[step] = -np.inf
-                continue
-            draw = uniform(seeded(keys[i : i + 1], sample + 2, 11))[0]
-            new = int(node_edges[min(np.searchsorted(np.cumsum(odds) / odds.sum(), draw, side="right"), len(odds) - 1)])
-            rest = odds.sum() - odds[new - node_edges[0]]
-            out.append(new)
-            before = float(lattices.choice[best.edges[:step]].sum())
-            noise = gumbel(seeded(keys[i : i + 1], sample + 2, 13))[0]
-            best.others[step] = -np.logaddexp(-value, -(before + np.log(rest) + noise)) if rest > 1e-12 else -np.inf
-            word = int(best.words[step])
-            on.append((i, word, int(lattices.target[new]), np.append(best.edges[:step], new), np.append(best.words[:step], word), value))
-        going = on
-    return [(p, float(b)) for p, b in zip(paths, bounds, strict=True)]
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.append(begins, len(every))]
+
+        steps = np.diff(ends)
+        spread = lambda x: np.repeat(x, steps)
+        chances = lattices.choice[edges]
+        sums = np.concatenate([[0.0], np.cumsum(chances)])
+        before = sums[:-1] + spread([x.chance for x in going] - sums[ends[:-1]])
+        with np.errstate(divide="ignore"):
+            rest = before + np.log(-np.expm1(np.minimum(chances, -0.0)))
+        draws = seeded(keys[owners], sample + 2, 7)
+        noise = gumbel(spread(draws) + (np.arange(len(edges)) - spread(ends[:-1])).astype(np.uint64))
+        value = spread([x.value for x in going])
+        others = -np.logaddexp(-value, -(rest + noise))
+        for start, low, high in zip(going, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            chance = start.chance + float(sums[high] - sums[low])
+            paths[start.text].append(Path(np.concatenate([start.done, edges[low:high]]), chance, len(start.done),
+                                          word_of[low:high], others[low:high], {}))
+        best = [(i, max((p for p in paths[i] if len(p.others)), key=lambda p: p.others.max())) for i in owners.tolist()]
+        for i, path in best:
+            bounds[i] = float(path.others.max())
+        going = [departure(lattices, path, keys[i : i + 1], sample, i) for i, path in best
+                 if sample < k - 1 and bounds[i] > -np.inf]
+    return list(zip(paths, bounds, strict=True))
+
+
+def departure(lattices: Lattices, path: Path, key: np.ndarray, sample: int, text: int) -> Start:
+    """Where the next sample leaves this path: at the best of its other
+    choices, which are left without the one taken."""
+    at = int(path.others.argmax())
+    value = float(path.others[at])
+    step = path.begin + at
+    low, high = edges_of(lattices, int(path.edges[step]))
+    out = path.ruled_out.setdefault(step, [int(path.edges[step])])
+    odds = np.exp(lattices.choice[low:high])
+    odds[[x - low for x in out]] = 0
+    draw, *noise = seeded(key, sample + 2, 11), gumbel(seeded(key, sample + 2, 13))
+    sums = np.cumsum(odds)
+    new = min(int(np.searchsorted(sums, uniform(draw)[0] * sums[-1], side="right")), int(np.flatnonzero(odds)[-1]))
+    left = float(sums[-1] - odds[new])
+    out.append(low + new)
+    before = float(lattices.choice[path.edges[:step]].sum())
+    several = left > 1e-12 * sums[-1] and len(out) < high - low
+    path.others[at] = -np.logaddexp(-value, -(before + np.log(left) + noise[0][0])) if several else -np.inf
+    return Start(text, int(path.words[at]), int(lattices.target[low + new]), np.append(path.edges[:step], low + new),
+                 before + float(lattices.choice[low + new]), value)
 
 
 def edges_of(lattices: Lattices, edge: int) -> tuple[int, int]:
