@@ -32,6 +32,7 @@ class Pieces:
     hashes: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
+    prefixes: np.ndarray  # by the leading bits of a hash: whether a piece may begin so
 
     @classmethod
     def of(cls, texts: list[bytes], usable: list[int], byte_ids: np.ndarray) -> Pieces:
@@ -39,10 +40,14 @@ class Pieces:
         probability in proportion to 1 / (i + 10)."""
         data = np.frombuffer(b"".join(texts[i] for i in usable), np.uint8)
         ends = np.cumsum([len(texts[i]) for i in usable])
-        hashes = span_hashes(data, np.concatenate([[0], ends[:-1]]), ends)
+        starts = np.concatenate([[0], ends[:-1]])
+        hashes = span_hashes(data, starts, ends)
+        prefixes = np.zeros(1 << 20, dtype=bool)
+        begins = np.repeat(starts, ends - starts)
+        prefixes[span_hashes(data, begins, np.arange(len(data)) + 1) >> np.uint64(44)] = True
         scores = -np.log(np.arange(len(usable)) + 10.0)
         order = np.argsort(hashes)
-        return cls(texts, byte_ids, hashes[order], np.array(usable)[order], (scores - np.log(np.exp(scores).sum()))[order])
+        return cls(texts, byte_ids, hashes[order], np.array(usable)[order], (scores - np.log(np.exp(scores).sum()))[order], prefixes)
 
 
 class Lattices:
@@ -78,6 +83,7 @@ class Lattices:
             where, slot = at[some[same]], slot[same]
             found.append((where, np.full(len(where), size), pieces.ids[slot], pieces.scores[slot]))
             covered[char[where[width[where] == size]]] = True
+            at = at[pieces.prefixes[hashes >> np.uint64(44)]]
         bare = np.flatnonzero(~covered[char])
         found.append((bare, np.ones(len(bare), np.int64), pieces.byte_ids[data[bare]], np.full(len(bare), BYTE_SCORE)))
         where, size, self.ids, score = (np.concatenate(x) for x in zip(*found, strict=True))
