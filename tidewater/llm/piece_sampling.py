@@ -51,7 +51,7 @@ def vocabulary(path: str | None = None) -> Pieces:
 
 def encoding(pieces: Pieces, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, PART_BYTES // 2):
+        for part in parts(batches, PART_BYTES // 4):
             data, begins = buffer(part.column("text"))
             # A word begins at each blank and after each line feed; the line
             # feed that ends a text is no part of it.

@@ -103,7 +103,7 @@ def powers(name: str, base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below n; kept for the next call."""
     have = _powers.get(name)
     if have is None or len(have) < n:
-        have = np.full(max(n, PART_BYTES + 1), base, dtype=np.uint64)
+        have = np.full(max(n, 1 << 16, 2 * len(have) if have is not None else 0), base, dtype=np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
         _powers[name] = have
