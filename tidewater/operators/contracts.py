@@ -266,7 +266,7 @@ def version_pairs(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     next higher version of the same domain as the right side, keyed by
     ``domain, left_version, right_version``."""
     fields = registry_fields(registry)
-    versions = fields.select("domain", "schema_version").distinct()
+    versions = registry.select("domain", "schema_version").distinct()  # also those without fields
     w = Window.partitionBy("domain").orderBy("schema_version")
     pairs = versions.select("domain", F.col("schema_version").alias("left_version"),
                             F.lead("schema_version").over(w).alias("right_version")) \
