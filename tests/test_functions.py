@@ -39,6 +39,11 @@ def test_parse_accounting_amount(spark):
                    Decimal("12"), None, None, None, None, None]
 
 
+def test_line_breaks_in_amounts_and_periods(spark):
+    assert _one(spark, ["07/2024\n", "07/2024"], T.parse_posting_period)[0] is None
+    assert float(_one(spark, ["(12\n)"], T.parse_accounting_amount)[0]) == -12
+
+
 def test_parse_posting_period(spark):
     vals = ["7/2021", "07/2024", "13/2021", "07/21", "2024-07", "19/2024", "", None, "0/2024"]
     out = _one(spark, vals, T.parse_posting_period)
