@@ -185,6 +185,15 @@ def notifications(outcomes: DataFrame) -> DataFrame:
         F.col("notice_time").alias("timestamp"), "severity", "message", "domain", "execution_id")
 
 
+def run_notification(outcomes: DataFrame) -> DataFrame:
+    """One notifications ledger row for each outcome: its notice, or an
+    ``INFO`` row for a run that ended without one."""
+    return outcomes.select(
+        F.col("notice_time").alias("timestamp"), F.coalesce("severity", F.lit("INFO")).alias("severity"),
+        F.coalesce("message", F.format_string("Ingestion of %s finished", F.col("domain"))).alias("message"),
+        "domain", "execution_id")
+
+
 def ingestion_log(rows: DataFrame, columns: list[str], ingested_at: dt.datetime | str, source_system: str,
                   user: str | None = None, path_col: str = "file_path",
                   status: str = "SUCCESS", error_message: str | None = None) -> DataFrame:

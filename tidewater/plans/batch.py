@@ -80,6 +80,9 @@ class BatchConfig:
     driver_node_type: str | None = None
     worker_node_type: str | None = None
     open_run_hours: float = 2
+    # A recorded batch without an audit row belongs to a live run until it is
+    # this old; after that the next run takes it over and finishes it.
+    takeover_hours: float = 2
     # Quoted fields may span lines; such files are read whole, one task each.
     # Feeds known to have no line breaks inside fields can set False so
     # Spark splits large files.
@@ -160,20 +163,32 @@ def find_pending(spark: SparkSession, ws: Workspace, manifest: DataFrame, histor
     return pending_files(select_files(manifest, cfg, pattern), audit)
 
 
-def open_batch(spark: SparkSession, ws: Workspace, domain: str) -> list:
-    """Recorded batches of the domain that never got a batch-audit row."""
-    if not path_exists(spark, ws.ledger("batch_manifest")):
-        return []
-    man = read_ledger(spark, ws, "batch_manifest").where(F.col("domain") == domain)
-    done = read_ledger(spark, ws, "batch_audit").select("execution_id")
-    return man.join(done, "execution_id", "left_anti").collect()
+def unfinished_batches(spark: SparkSession, ws: Workspace, domain: str) -> DataFrame:
+    """Recorded files of the domain's batches that have no batch-audit row:
+    still being loaded, or left by a run that stopped."""
+    recorded = read_ledger(spark, ws, "batch_manifest").where(F.col("domain") == domain)
+    return recorded.join(read_ledger(spark, ws, "batch_audit").select("execution_id"), "execution_id", "left_anti")
+
+
+def abandoned_batch(unfinished: DataFrame, hours: float):
+    """The oldest unfinished batch recorded at least ``hours`` ago, as one
+    row with its file count, or None."""
+    age = F.unix_micros(F.current_timestamp()) - F.unix_micros("recorded_at")
+    runs = unfinished.groupBy("execution_id", "ingested_at", "schema_version").agg(
+        F.min("recorded_at").alias("recorded_at"), F.count(F.lit(1)).alias("files"))
+    return runs.where(age >= hours * 3_600_000_000).orderBy("recorded_at", "execution_id").first()
 
 
 def load_batch(spark: SparkSession, landing_root: str, files: DataFrame, schema, cfg: BatchConfig,
-               execution_id: str, ingested_at, schema_version: int) -> tuple[DataFrame, Observation]:
-    """Typed, deduplicated, trimmed rows of the batch's files with lineage."""
+               execution_id: str, ingested_at, schema_version: int) -> tuple[DataFrame, Observation, list[str]]:
+    """Typed, deduplicated, trimmed rows of the batch's files with lineage,
+    and the files' columns that the registry schema lacks."""
     paths = [r["file_path"] for r in files.select("file_path").collect()]
-    typed = S.read_typed_batch(spark, landing_root, paths, schema, keep_full_path=True, multi_line=cfg.multi_line)
+    raw = S.read_csv(spark, landing_root, paths, keep_full_path=True, multi_line=cfg.multi_line)
+    lineage = ("file_path", "_src_file_path", "_src_file")
+    known = {n.lower() for n in (*schema.fieldNames(), *lineage)}
+    added = [c for c in raw.columns if c.lower() not in known]
+    typed = S.type_columns(raw, schema, keep=lineage)
     obs_in = Observation(f"read-{execution_id}")
     typed = typed.observe(obs_in, F.count(F.lit(1)).alias("rows_read"))
     if cfg.strategy == "keep_latest":
@@ -189,7 +204,7 @@ def load_batch(spark: SparkSession, landing_root: str, files: DataFrame, schema,
         "_src_file_path", "_src_file",
     )
     out = P.with_batch_lineage(trimmed, execution_id, ingested_at, schema_version, cfg.partition_col)
-    return out, obs_in
+    return out, obs_in, added
 
 
 def write_batch(df: DataFrame, ws: Workspace, cfg: BatchConfig) -> int:
@@ -229,7 +244,7 @@ def claim(ws: Workspace, files: DataFrame, execution_id: str, status: str) -> No
 def write_ledgers(spark: SparkSession, ws: Workspace, cfg: BatchConfig, execution_id: str, files: DataFrame,
                   rows_per_file: DataFrame, started: dt.datetime, ended: dt.datetime, status: str,
                   schema_version: int, duplicates_removed: int, rates: DataFrame | None,
-                  error: str | None = None) -> None:
+                  error: str | None = None, new_columns: list[str] | None = None) -> None:
     """Batch audit, batch files, file audit, throughput, cost and notification
     rows of one run, derived with the same operators that rebuild them from
     history."""
@@ -252,13 +267,17 @@ def write_ledgers(spark: SparkSession, ws: Workspace, cfg: BatchConfig, executio
     written = read_ledger(spark, ws, "batch_files").where(F.col("execution_id") == execution_id)
     attempts = written.select(
         "execution_id", "file_path", "file_size", F.col("file_modified_timestamp").alias("file_modified_at"),
-        F.lit(started).cast("timestamp_ntz").alias("started_at"),
-        F.lit(ended).cast("timestamp_ntz").alias("ended_at"),
+        F.lit(started.isoformat()).cast("timestamp_ntz").alias("started_at"),
+        F.lit(ended.isoformat()).cast("timestamp_ntz").alias("ended_at"),
         "status", F.col("row_count").alias("rows_read"), F.lit(error).cast("string").alias("error_message"))
+    incoming = run.select(F.col("ended_at").alias("timestamp"), "domain", "execution_id",
+                          F.array(*[F.lit(c) for c in new_columns or []]).cast("array<string>").alias("names"))
+    notices = L.run_notification(L.run_outcomes(run, attempts)).unionByName(
+        K.new_column_notices(incoming, []).drop("new_columns"))
     ledgers = [
         (L.file_audit(attempts, run), "file_audit"),
         (L.file_throughput(run, attempts), "throughput"),
-        (L.notifications(L.run_outcomes(run, attempts)), "notifications"),
+        (notices, "notifications"),
     ]
     if rates is not None:
         ledgers.append((C.file_cost(run, attempts, rates), "costs"))
@@ -284,27 +303,33 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
     write, leaving its ledgers to a retry.
     """
     t0 = time.monotonic()
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    clock = dt.datetime.now(dt.timezone.utc)
+    # Ledger columns without a zone hold the UTC clock.
+    started = clock.replace(tzinfo=None)
     version, schema, hints = K.domain_schema(registry, cfg.domain)
     open_now = 0
     if runs is not None:
-        as_of = ingested_at or started
+        as_of = ingested_at or started.isoformat(sep=" ")
         rep = L.open_runs(runs.where(F.col("domain") == cfg.domain), as_of, cfg.open_run_hours).collect()
         open_now = int(rep[0]["open_runs"]) if rep else 0
 
-    retried = False
-    unfinished = open_batch(spark, ws, cfg.domain)
-    if unfinished:
-        retried = True
-        n_files = len(unfinished)
-        execution_id = unfinished[0]["execution_id"]
-        ingested_at = unfinished[0]["ingested_at"]
-        if unfinished[0]["schema_version"] != version:
-            version, schema, _ = K.domain_schema(registry, cfg.domain, unfinished[0]["schema_version"])
+    unfinished = abandoned = None
+    if path_exists(spark, ws.ledger("batch_manifest")):
+        unfinished = unfinished_batches(spark, ws, cfg.domain)
+        abandoned = abandoned_batch(unfinished, cfg.takeover_hours)
+    retried = abandoned is not None
+    if retried:
+        n_files = abandoned["files"]
+        execution_id = abandoned["execution_id"]
+        ingested_at = abandoned["ingested_at"]
+        if abandoned["schema_version"] != version:
+            version, schema, _ = K.domain_schema(registry, cfg.domain, abandoned["schema_version"])
     else:
         pend = find_pending(spark, ws, manifest, history, cfg, hints.get("file_pattern"))
+        if unfinished is not None:
+            pend = pend.join(unfinished.select("file_path"), "file_path", "left_anti")
         execution_id = execution_id or str(uuid.uuid4())
-        ingested_at = ingested_at or started
+        ingested_at = ingested_at or clock
         n_files = record_batch(spark, ws, pend, cfg, execution_id, ingested_at, version)
         if n_files == 0:
             return BatchResult(True, None, 0, 0, time.monotonic() - t0, ws.bronze, "NO_FILES", open_now)
@@ -315,8 +340,9 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
     claim(ws, files, execution_id, "PROCESSING")
     status, error = "SUCCESS", None
     rows = removed = 0
+    added: list[str] = []
     try:
-        batch, obs_in = load_batch(spark, landing_root, files, schema, cfg, execution_id, ingested_at, version)
+        batch, obs_in, added = load_batch(spark, landing_root, files, schema, cfg, execution_id, ingested_at, version)
         rows = write_batch(batch, ws, cfg)
         rows_in = int((obs_in.get or {}).get("rows_read", rows))
         removed = max(rows_in - rows, 0)
@@ -324,7 +350,7 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
             return BatchResult(False, execution_id, n_files, rows, time.monotonic() - t0, ws.bronze,
                                "STOPPED", open_now, removed, retried)
     except Exception as exc:
-        status, error = "FAILED", f"{type(exc).__name__}: {exc}"[:2000]
+        status, error = "FAILED", f"{type(exc).__name__}: {exc}"
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if status == "SUCCESS":
         # Only this batch's partition and one column are read back: partition
@@ -334,7 +360,8 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
         per_file = _rows_by_file(written, files, landing_root)
     else:
         per_file = files.select("file_path", F.lit(0).cast("bigint").alias("row_count"))
-    write_ledgers(spark, ws, cfg, execution_id, files, per_file, started, ended, status, version, removed, rates, error)
+    write_ledgers(spark, ws, cfg, execution_id, files, per_file, started, ended, status, version, removed, rates, error,
+                  added)
     claim(ws, files, execution_id, "RELEASED")
     return BatchResult(status == "SUCCESS", execution_id, n_files, rows, time.monotonic() - t0, ws.bronze,
                        status, open_now, removed, retried)

@@ -7,6 +7,8 @@ percent-encoded URI that Spark's file sources report.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -66,22 +68,54 @@ def csv_reader(spark: SparkSession, sep: str = ",", quote: str = '"', escape: st
             .option("inferSchema", False).option("enforceSchema", True))
 
 
+def header_groups(spark: SparkSession, root: str, paths: list[str] | None = None,
+                  quote: str = '"') -> list[list[str] | None]:
+    """The files to read, split by header line, most files first.
+
+    One line scan finds a hash of every file's first line that isn't blank,
+    with one small partial row per file.  When all files share a header the
+    given paths come back as one group, so a uniform feed of any size is
+    never listed here; only feeds of several layouts are listed by file.  A
+    header whose quotes are still open at the line's end goes on over further
+    lines, so such a file forms a group of its own.
+    """
+    uri = F.col("_metadata.file_path")
+    open_quote = (F.length("value") - F.length(F.replace(F.col("value"), F.lit(quote), F.lit("")))) % 2 == 1
+    heads = (spark.read.text(absolute_paths(root, paths))
+             .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+             .select(uri.alias("uri"), F.monotonically_increasing_id().alias("line_id"),
+                     F.xxhash64("value", F.when(open_quote, uri)).alias("header"))
+             .groupBy("uri").agg(F.min_by("header", "line_id").alias("header")))
+    layouts = heads.groupBy("header").agg(F.count(F.lit(1)).alias("files")).limit(2).collect()
+    if len(layouts) < 2:
+        return [paths]
+    listed = (heads.select("header", relative_path(decode_path(F.col("uri")), root).alias("file_path"))
+              .groupBy("header").agg(F.array_sort(F.collect_list("file_path")).alias("files")).collect())
+    return [r["files"] for r in sorted(listed, key=lambda r: (-len(r["files"]), r["files"][0]))]
+
+
 def read_csv(spark: SparkSession, root: str, paths: list[str] | None = None, encoding: str = "UTF-8",
              sep: str = ",", quote: str = '"', escape: str | None = None,
              multi_line: bool = True, keep_full_path: bool = False) -> DataFrame:
-    """Read delimited files with one shared header line into strings.
+    """Read delimited files into strings, each file under its own header.
+
+    Files of one header are read together; layouts are then united by column
+    name, so added, missing and reordered columns keep their values and a
+    column that a file lacks is null there.
 
     Output: ``file_path`` (relative to ``root``, not percent-encoded), the
-    header's columns, and with ``keep_full_path`` the lineage columns
+    headers' columns, and with ``keep_full_path`` the lineage columns
     ``_src_file_path`` and ``_src_file``.
     """
-    df = csv_reader(spark, sep, quote, escape, encoding, multi_line).csv(absolute_paths(root, paths))
     full, rel = source_path(root)
-    cols = [F.col(q(c)) for c in df.columns]
-    out = [rel.alias("file_path"), *cols]
-    if keep_full_path:
-        out += [full.alias("_src_file_path"), base_name(full).alias("_src_file")]
-    return df.select(*out)
+
+    def read_group(group):
+        df = csv_reader(spark, sep, quote, escape, encoding, multi_line).csv(absolute_paths(root, group))
+        lineage = [full.alias("_src_file_path"), base_name(full).alias("_src_file")] if keep_full_path else []
+        return df.select(rel.alias("file_path"), *[F.col(q(c)) for c in df.columns], *lineage)
+
+    groups = [read_group(g) for g in header_groups(spark, root, paths, quote)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
 
 
 def read_tsv(spark: SparkSession, root: str, paths: list[str] | None = None, encoding: str = "UTF-8") -> DataFrame:
@@ -117,15 +151,13 @@ def read_typed_batch(spark: SparkSession, root: str, paths: list[str] | None, sc
     return type_columns(raw, schema, timestamp_format, date_format, keep)
 
 
-def list_files(spark: SparkSession, root: str, glob: str | None = None, include_empty: bool = True) -> DataFrame:
+def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """One row per file below ``root``: ``file_path`` (relative), ``size``,
     ``modified_at``.  Listing is Spark's; file contents are never read.
 
     Spark's file sources skip zero-byte files; those are added from the
     scan's input-file list, with size 0, by asking the file system for their
-    status (only those files, so the driver work stays small).  The input
-    list is the driver's own file index; ``include_empty=False`` skips the
-    supplement for listings of many millions of files.
+    status (only those files, so the driver work stays small).
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
@@ -136,7 +168,7 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None, include_
         F.col("length").cast("bigint").alias("size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
-    return listed.unionByName(_empty_files(spark, b, root)) if include_empty else listed
+    return listed.unionByName(_empty_files(spark, b, root))
 
 
 def _empty_files(spark: SparkSession, scan: DataFrame, root: str) -> DataFrame:
@@ -214,36 +246,20 @@ def latest_file(listing: DataFrame, prefixes: list[str]) -> DataFrame:
 
 
 def file_layouts(spark: SparkSession, root: str, paths: list[str] | None = None, sep: str = ",",
-                 quote: str = '"', encoding: str = "UTF-8", max_columns: int = 128) -> DataFrame:
-    """Each file's own header and data-row count, from one CSV scan.
-
-    Files are read without a header under a wide all-text schema, so no
-    file's columns are cut to another's width.  Within a task records come
-    in file order, so a file's header is its first record: the one with the
-    smallest row id among rows of the file's first block.  Output:
-    ``file_path, names, rows`` (empty header cells are dropped from names).
-    A header that fills all ``max_columns`` cells may have been cut, so the
-    job fails rather than report it.
-    """
-    from pyspark.sql.types import StringType, StructField, StructType
+                 quote: str = '"', encoding: str = "UTF-8") -> DataFrame:
+    """Each file's own header and data-row count: ``file_path, names, rows``
+    (empty header cells are dropped from names).
 
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
-    raw = (spark.read.schema(schema).option("header", False).option("sep", sep).option("quote", quote)
-           .option("escape", quote).option("encoding", encoding).option("multiLine", True)
-           .option("mode", "PERMISSIVE").csv(absolute_paths(root, paths)))
+    Files of one header are counted together, whatever their width; only the
+    header itself, one record a layout, reaches the driver.
+    """
     _, rel = source_path(root)
-    tagged = raw.select(
-        rel.alias("file_path"),
-        F.monotonically_increasing_id().alias("__id"),
-        F.col("_metadata.file_block_start").alias("__blk"),
-        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("__cells"),
-    )
-    per_file = tagged.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min_by("__cells", F.when(F.col("__blk") == 0, F.col("__id"))).alias("__header"),
-    )
-    full = F.try_element_at(F.col("__header"), F.lit(max_columns)).isNotNull()
-    names = F.when(full, F.raise_error(F.lit(f"a header has {max_columns} or more columns; raise max_columns"))) \
-        .otherwise(F.array_compact("__header"))
-    return per_file.select("file_path", names.cast("array<string>").alias("names"),
-                           (F.col("__n") - 1).cast("bigint").alias("rows"))
+
+    def count_group(group):
+        raw = csv_reader(spark, sep, quote, None, encoding, header=False).csv(absolute_paths(root, group))
+        header = raw.first() or []
+        names = F.array(*[F.lit(c) for c in header if c is not None]).cast("array<string>")
+        return raw.groupBy(rel.alias("file_path")).agg((F.count(F.lit(1)) - 1).alias("rows")) \
+            .select("file_path", names.alias("names"), "rows")
+
+    return reduce(DataFrame.unionAll, [count_group(g) for g in header_groups(spark, root, paths, quote)])
