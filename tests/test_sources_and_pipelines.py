@@ -185,7 +185,8 @@ def test_batch_rerun_adds_nothing(spark, scratch):
     reg = _registry(spark)
     manifest = S.list_files(spark, scratch).select("file_path", F.col("modified_at").alias("file_modified_at"),
                                                   F.col("size").alias("file_size"))
-    cfg = B.BatchConfig(domain="freight", strategy="keep_latest", keys=["load_number"], order_by="ts")
+    cfg = B.BatchConfig(domain="freight", strategy="keep_latest", keys=["load_number"], order_by="ts",
+                        takeover_hours=0)
     ws = B.Workspace(os.path.join(scratch, "ws"))
     first = B.ingest_batch(spark, ws, scratch, manifest, reg, cfg, execution_id="e1",
                            ingested_at="2024-06-01 00:00:00", stop_after_data=True)
@@ -281,12 +282,137 @@ def test_manifest_glob_classes(spark):
 
 
 def test_file_layouts_per_file_headers(spark, scratch):
-    import pytest
-
+    wide = ",".join(f"c{i}" for i in range(200))
     _write(scratch, "in/a.csv", b'x,"y,z"\n1,"2\n3"\n4,5\n')
     _write(scratch, "in/b.csv", b"p,q,r,s\n1,2,3,4\n")
     _write(scratch, "in/c.csv", b"h\n")
+    _write(scratch, "in/wide.csv", f"{wide}\n{wide}\n".encode())
     got = {r.file_path: (r.names, r.rows) for r in S.file_layouts(spark, scratch, ["in"]).collect()}
-    assert got == {"in/a.csv": (["x", "y,z"], 2), "in/b.csv": (["p", "q", "r", "s"], 1), "in/c.csv": (["h"], 0)}
-    with pytest.raises(Exception):
-        S.file_layouts(spark, scratch, ["in/b.csv"], max_columns=4).collect()
+    assert got == {"in/a.csv": (["x", "y,z"], 2), "in/b.csv": (["p", "q", "r", "s"], 1), "in/c.csv": (["h"], 0),
+                   "in/wide.csv": (wide.split(","), 1)}
+
+
+# Three layouts of one feed: as registered, reordered with a new column, and
+# one column short.
+LAYOUTS = {
+    "load_1.csv": b"load_number,ts,carrier\n1,2024-03-01 10:00:00,A\n",
+    "load_2.csv": b"carrier,load_number,dock,ts\nB,2,D7,2024-03-02 10:00:00\n",
+    "load_3.csv": b"load_number,carrier\n3,C\n",
+}
+BOUND = [(1, dt.datetime(2024, 3, 1, 10), "A"), (2, dt.datetime(2024, 3, 2, 10), "B"), (3, None, "C")]
+
+
+def _manifest(spark, root):
+    return S.list_files(spark, root).select("file_path", F.col("modified_at").alias("file_modified_at"),
+                                            F.col("size").alias("file_size"))
+
+
+def test_read_csv_binds_each_file_by_its_own_header(spark, scratch):
+    for name, data in LAYOUTS.items():
+        _write(scratch, f"in/{name}", data)
+    # A header cell that goes on over two lines.
+    _write(scratch, "in/load_4.csv", b'"load\nno",carrier\n4,D\n')
+    rows = {r.file_path: r.asDict() for r in S.read_csv(spark, scratch, ["in"]).collect()}
+    assert rows["in/load_2.csv"] == {"file_path": "in/load_2.csv", "load_number": "2", "ts": "2024-03-02 10:00:00",
+                                     "carrier": "B", "dock": "D7", "load\nno": None}
+    assert rows["in/load_3.csv"]["carrier"] == "C" and rows["in/load_3.csv"]["ts"] is None
+    assert rows["in/load_4.csv"]["load\nno"] == "4" and rows["in/load_4.csv"]["carrier"] == "D"
+
+
+def test_batch_of_changed_layouts_binds_by_name_and_notifies(spark, scratch):
+    for name, data in LAYOUTS.items():
+        _write(scratch, f"landing/{name}", data)
+    ws = B.Workspace(os.path.join(scratch, "ws"))
+    cfg = B.BatchConfig(domain="freight", keys=["load_number"])
+    assert B.ingest_batch(spark, ws, scratch, _manifest(spark, scratch), _registry(spark), cfg).status == "SUCCESS"
+    got = sorted((r.load_number, r.ts, r.carrier) for r in B.read_bronze(spark, ws).collect())
+    assert got == BOUND
+    notices = sorted((r.severity, r.message) for r in B.read_ledger(spark, ws, "notifications").collect())
+    assert notices == [("INFO", "Ingestion of freight finished"), ("INFO", "New columns detected: dock")]
+
+
+def test_stream_of_changed_layouts_binds_by_name(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    for i, (name, data) in enumerate(LAYOUTS.items()):
+        _write(land, name, data, mtime=1_709_300_000 + i)
+    cfg = StreamConfig(domain="freight", schema=struct_from_fields(FREIGHT), schema_version=1, keys=["load_number"],
+                       order_by="ts", name_glob="load*.csv", files_per_batch=2)
+    sink, audit, ckpt = (os.path.join(scratch, x) for x in ("sink", "audit", "ckpt"))
+    ingest_stream(spark, land, cfg, sink, audit, ckpt)
+    assert sorted((r.load_number, r.ts, r.carrier) for r in spark.read.parquet(sink).collect()) == BOUND
+
+
+def test_a_live_batch_is_left_to_its_run(spark, scratch):
+    _landing(scratch)
+    ws = B.Workspace(os.path.join(scratch, "ws"))
+    cfg = B.BatchConfig(domain="freight", keys=["load_number"])
+    manifest = _manifest(spark, scratch)
+    first = B.ingest_batch(spark, ws, scratch, manifest, _registry(spark), cfg, execution_id="live",
+                           stop_after_data=True)
+    assert first.status == "STOPPED"
+    second = B.ingest_batch(spark, ws, scratch, manifest, _registry(spark), cfg)
+    assert second.status == "NO_FILES" and not second.retried
+    assert B.read_ledger(spark, ws, "batch_audit").count() == 0
+
+
+def test_ledger_clocks_agree_outside_utc(spark, scratch, monkeypatch):
+    import time
+
+    _landing(scratch)
+    ws = B.Workspace(os.path.join(scratch, "ws"))
+    cfg = B.BatchConfig(domain="freight", keys=["load_number"])
+    manifest = _manifest(spark, scratch)
+    before = dt.datetime.now(dt.timezone.utc).timestamp()
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        B.ingest_batch(spark, ws, scratch, manifest, _registry(spark), cfg)
+        audit = B.read_ledger(spark, ws, "batch_audit").first()
+        files = B.read_ledger(spark, ws, "file_audit").collect()
+        stamp = B.read_bronze(spark, ws).select(F.unix_micros("_ingestion_timestamp").alias("t")).first().t / 1e6
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert {f.start_time for f in files} == {audit.start_time}
+    assert 0 <= stamp - before < 600
+
+
+def test_headers_and_dialects_of_any_length(spark):
+    names = [f"column_{i}" for i in range(8_000)]
+    files = _bytes_frame(spark, [("wide.csv", ",".join(names).encode() + b"\n"),
+                                 ("late.dat", b"a;b\n" + b"x" * 70_000 + b";y\n1;2\n")])
+    assert R.csv_headers(files).first().names == names
+    assert {r.file_path: r.delimiter for r in R.detect_dialects(files).collect()} == {"wide.csv": ",", "late.dat": ";"}
+
+
+def test_mixed_landing_reads_whole_files(spark):
+    late = b"city,n\n" + b"Oslo,1\n" * 20_000 + "Østby,2\n".encode("latin-1")
+    report = b"".join(b"Report line %d\n" % i for i in range(12)) + b"a,b\n1,2\n3,4\n" + b"5,6\n" * 12
+    long_field = b'a,b\n"' + b"z" * 200_000 + b'",2\n'
+    out = X.load_mixed(_bytes_frame(spark, [("late.csv", late), ("report.csv", report), ("long.csv", long_field)]))
+    by = {}
+    for r in out.collect():
+        assert r.status == "loaded"
+        by.setdefault(r.file_path, []).append(r)
+    assert len(by["late.csv"]) == 20_001 and by["late.csv"][-1].fields == {"city": "Østby", "n": "2"}
+    assert by["report.csv"][0].skip_lines == 12 and by["report.csv"][0].fields == {"a": "1", "b": "2"}
+    assert len(by["long.csv"][0].fields["a"]) == 200_000
+
+
+def test_unreadable_files_do_not_stop_the_others(spark):
+    files = _bytes_frame(spark, [("bad.xlsx", b"not a workbook"), ("other.xlsx", _xlsx({"A1": "x"}, sheet="Elsewhere")),
+                                 ("ok.xlsx", _xlsx({"A1": "x", "A2": "y"})), ("head.tsv", b"a\tb\n")]).coalesce(1)
+    out = {r.file_path: (r.status, r.error is None) for r in X.load_mixed(files).collect()}
+    assert out == {"bad.xlsx": ("quarantined", False), "other.xlsx": ("quarantined", False),
+                   "ok.xlsx": ("loaded", True), "head.tsv": ("no_records", True)}
+    sheets = [("Sheet1", "A1")]
+    assert R.read_excel(files.where("file_path = 'bad.xlsx'"), sheets).collect() == []
+    assert [r["values"] for r in R.read_excel(files.where("file_path like '%.xlsx'"), sheets).collect()] == [["y"]]
+    texts = spark.createDataFrame([("h.tsv", "a\tb\n", "\t", '"', 0)],
+                                  "file_path string, text string, delimiter string, quote string, skip_lines int")
+    assert R.parse_delimited(texts).collect() == []
+
+
+def test_mixed_landing_never_moves_file_bytes(spark):
+    plan = X.load_mixed(_bytes_frame(spark, [("a.csv", b"a\n1\n")]))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan

@@ -1,12 +1,12 @@
 """Loading a landing zone of mixed raw files into one traceable table.
 
-Every file gets a reader by its extension.  Text files get an encoding,
-a dialect and a preamble length detected from their head (the header is the
-first line holding the modal delimiter count), all as column expressions; they are then parsed on executors, each with its own
-dialect.  Workbooks are read from their first known sheet.  Files that
-cannot be read (unknown kinds, empty files, undecodable workbooks) are
-kept as quarantine rows with the reason, so every landed file is
-accounted for.
+Every file gets a reader by its extension.  Text files get an encoding, a
+dialect and a preamble length detected from their whole text (the header is
+the first line holding the modal delimiter count); workbooks are read from
+their first known sheet.  Detection and parsing happen beside the file's
+bytes in a single pass, so the bytes are never joined or shuffled.  Files
+that cannot be read (unknown kinds, empty files, damaged workbooks) are kept
+as quarantine rows with the reason, so every landed file is accounted for.
 """
 
 from __future__ import annotations
@@ -16,64 +16,42 @@ from pyspark.sql import functions as F
 
 from ..sources import raw as R
 from ..tables import table
-from ..util import base_name
+from ..util import base_name, extension
 
-# Preamble lines looked for before a header, at most.
-MAX_PREAMBLE = 5
 WORKBOOK_TABLES = [("Invoices", "B5"), ("Sheet1", "A1")]
 
+LINEAGE = ["file_path", "reader", "encoding", "delimiter", "quote", "skip_lines"]
 OUTPUT_COLUMNS = ["file_path", "_src_file", "reader", "encoding", "delimiter", "quote", "skip_lines", "status",
                   "error", "record_no", "fields"]
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Per file: reader, encoding, delimiter, quote, preamble lines and
-    whether it can be read (``status``/``error``)."""
-    readers = R.reader_for(files).select("file_path", "reader", F.col("error").alias("__kind_error"))
-    enc, _ = R.encoding_of(F.col("content"))
-    head = R.decode_text(F.col("content"), enc, R.HEAD_BYTES)
-    d = files.select("file_path", F.length("content").alias("__size"), enc.alias("encoding"),
-                     R.head_lines(head, MAX_PREAMBLE + 5).alias("__lines"))
-    skip, delim, quote = R.layout_scan(F.col("__lines"))
-    d = d.select("file_path", "__size", "encoding", skip.alias("skip_lines"), delim.alias("delimiter"),
-                 quote.alias("quote"))
-    j = readers.join(d, "file_path")
-    error = (F.when(F.col("__kind_error").isNotNull(), F.col("__kind_error"))
-             .when(F.col("__size") == 0, F.lit("empty file")))
-    return j.select(
-        "file_path", "reader",
-        F.when(F.col("reader") == "excel", F.lit(None)).otherwise(F.col("encoding")).alias("encoding"),
-        F.when(F.col("reader") == "excel", F.lit(None)).otherwise(F.col("delimiter")).alias("delimiter"),
-        F.when(F.col("reader") == "excel", F.lit(None)).otherwise(F.col("quote")).alias("quote"),
-        F.when(F.col("reader") == "excel", F.lit(0)).otherwise(F.col("skip_lines")).cast("int").alias("skip_lines"),
-        F.when(error.isNull(), "loaded").otherwise("quarantined").alias("status"),
-        error.alias("error"),
-    )
+    """Each file's bytes with its reader, decoded text, encoding, delimiter,
+    quote, preamble lines (null, and 0 lines, for workbooks) and, when it
+    can't be read, the ``error``."""
+    reader = R.reader_of(extension("file_path"))
+    error = (F.when(reader.isNull(), F.concat(F.lit("unsupported file type: "), extension("file_path")))
+             .when(F.coalesce(F.length("content"), F.lit(0)) == 0, F.lit("empty file")))
+    encoding, _ = R.encoding_of(F.col("content"), None)
+    kinds = files.select("file_path", "content", reader.alias("reader"), error.alias("error"),
+                         F.when(~reader.eqNullSafe("excel"), encoding).alias("encoding"))
+    texts = kinds.withColumn("text", F.when(F.col("encoding").isNotNull(),
+                                            R.decode_text(F.col("content"), F.col("encoding"))))
+    return R.with_layout(texts).withColumns({
+        "content": F.when(F.col("text").isNull(), F.col("content")),
+        "skip_lines": F.coalesce("skip_lines", F.lit(0))})
 
 
 def load_mixed(files: DataFrame) -> DataFrame:
     """One table of records from every readable file, plus one quarantine
-    row per file that cannot be read (and one row per readable file that
-    holds no records), with reader, encoding and dialect as lineage.
-
-    Files are parsed once: the parsers mark readable files without records,
-    and a left join from the file descriptions yields every kind of row.
-    """
-    info = describe_files(files)
-    ok = info.where(F.col("status") == "loaded")
-    text_files = files.join(ok.where(F.col("reader") != "excel"), "file_path")
-    texts = text_files.select(
-        "file_path", R.decode_text(F.col("content"), F.col("encoding")).alias("text"),
-        "delimiter", "quote", "skip_lines")
-    text_records = R.parse_delimited(texts, emit_empty=True).select("file_path", "record_no", "names", "values")
-    books = files.join(ok.where(F.col("reader") == "excel").select("file_path"), "file_path")
-    book_records = R.read_excel(books, WORKBOOK_TABLES, emit_empty=True).select(
-        "file_path", "record_no", "names", "values")
-    records = R.as_field_map(text_records.unionByName(book_records))
-    out = info.join(records, "file_path", "left")
-    status = (F.when(F.col("status") == "quarantined", F.col("status"))
-              .when(F.col("record_no").isNull(), F.lit("no_records")).otherwise(F.col("status")))
-    return out.withColumn("status", status).withColumn("_src_file", base_name("file_path")).select(*OUTPUT_COLUMNS)
+    row per file that cannot be read (after any records read before the
+    fault) and one ``no_records`` row per readable file that holds none,
+    with reader, encoding and dialect as lineage."""
+    records = R.parse_files(describe_files(files), LINEAGE, WORKBOOK_TABLES)
+    status = (F.when(F.col("error").isNotNull(), "quarantined")
+              .when(F.col("record_no").isNull(), "no_records").otherwise("loaded"))
+    return (R.as_field_map(records).withColumn("status", status)
+            .withColumn("_src_file", base_name("file_path")).select(*OUTPUT_COLUMNS))
 
 
 def load_mixed_landing(spark: SparkSession, folder: str) -> DataFrame:

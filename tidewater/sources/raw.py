@@ -2,16 +2,17 @@
 content`` rows (the shape ``binaryFile`` returns).
 
 Encoding and dialect detection and header extraction are built-in column
-expressions over a bounded prefix of each file.  Parsing files whose dialect
-differs per file (and workbooks) runs on executors with ``mapInPandas``:
-each task decodes the files of its partition with the standard library, so
-the work spreads over the cluster one file per row.
+expressions.  Parsing files whose dialect differs per file (and workbooks)
+runs on executors with ``mapInArrow``: each task holds one file at a time and
+hands its records on in pieces, and a file that can't be read gives a row
+with the reason.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ..functions.names import split_header_col
 from ..util import extension, ship_package
@@ -21,8 +22,6 @@ ALLOWED_ENCODINGS = ("utf-8", "utf-8-sig", "utf-16", "iso-8859-1")
 # Delimiters tried by dialect detection, in order of preference.
 DELIMITERS = (",", "\t", ";", "|")
 SAMPLE_BYTES = 100_000
-# Bytes of each file examined for header lines and dialect.
-HEAD_BYTES = 65_536
 
 READERS = {"csv": "csv", "tsv": "tsv", "txt": "tsv", "xlsx": "excel", "xls": "excel"}
 
@@ -32,20 +31,22 @@ def _utf8_ok(b: Column) -> Column:
     return F.is_valid_utf8(b.cast("string"))
 
 
-def encoding_of(content: Column, sample_bytes: int = SAMPLE_BYTES) -> tuple[Column, Column]:
-    """(encoding, has_bom) from the first ``sample_bytes`` bytes.
+def encoding_of(content: Column, sample_bytes: int | None = SAMPLE_BYTES) -> tuple[Column, Column]:
+    """(encoding, has_bom) from the first ``sample_bytes`` bytes, or from the
+    whole content when that is None (as decoding a whole file needs).
 
     Rules in order: UTF-8 BOM -> utf-8-sig; UTF-16 BOM (either order) ->
     utf-16; empty -> utf-8; valid UTF-8 (ignoring a character cut off by the
     sample's end) -> utf-8; otherwise iso-8859-1.
     """
-    sample = F.substring(content, 1, sample_bytes)
+    sample = content if sample_bytes is None else F.substring(content, 1, sample_bytes)
     head = F.hex(F.substring(content, 1, 3))
     n = F.length(sample)
-    cut = F.length(content) > sample_bytes
     valid = _utf8_ok(sample)
-    for k in (1, 2, 3):
-        valid = valid | (cut & _utf8_ok(F.substring(sample, 1, n - k)))
+    if sample_bytes is not None:
+        cut = F.length(content) > sample_bytes
+        for k in (1, 2, 3):
+            valid = valid | (cut & _utf8_ok(F.substring(sample, 1, n - k)))
     utf8_bom = head.startswith("EFBBBF")
     utf16_bom = head.startswith("FFFE") | head.startswith("FEFF")
     enc = (F.when(utf8_bom, "utf-8-sig").when(utf16_bom, "utf-16").when(n == 0, "utf-8")
@@ -64,12 +65,11 @@ def detect_encodings(files: DataFrame, override: str | None = None, sample_bytes
     return files.select("file_path", enc.alias("encoding"), bom.alias("has_bom"))
 
 
-def decode_text(content: Column, encoding: Column, max_bytes: int | None = None) -> Column:
+def decode_text(content: Column, encoding: Column) -> Column:
     """Decode bytes with a detected encoding, dropping any byte-order mark."""
-    b = content if max_bytes is None else F.substring(content, 1, max_bytes)
-    text = (F.when(encoding == "utf-16", F.decode(b, "UTF-16"))
-            .when(encoding == "iso-8859-1", F.decode(b, "ISO-8859-1"))
-            .otherwise(utf8_text(b)))
+    text = (F.when(encoding == "utf-16", F.decode(content, "UTF-16"))
+            .when(encoding == "iso-8859-1", F.decode(content, "ISO-8859-1"))
+            .otherwise(utf8_text(content)))
     return F.regexp_replace(text, r"^\x{FEFF}", "")
 
 
@@ -95,23 +95,17 @@ def head_lines(text: Column, n: int, skip: int = 0) -> Column:
     return F.transform(pieces, lambda s: F.regexp_replace(s, r"\r\z", ""))
 
 
-def _count_outside_quotes(line: Column, delim: str, quote: str = '"') -> Column:
-    bare = F.regexp_replace(line, f"{quote}[^{quote}]*{quote}", "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(delim), F.lit("")))
-
-
 def _counter(d: str):
-    return lambda s: _count_outside_quotes(s, d)
-
-
-def _quote_for(lines: Column, d: str) -> Column:
-    """"'" when some field (split at ``d``) is wrapped in "'" and none in '"'."""
-    import re
+    """How often ``d`` occurs in a line."""
+    return lambda s: F.length(s) - F.length(F.replace(s, F.lit(d), F.lit("")))
 
-    fields = F.flatten(F.transform(lines, lambda s: F.split(s, re.escape(d))))
 
+def _quote_for(lines: Column, delim: Column) -> Column:
+    """"'" when some field (split at ``delim``) is wrapped in "'" and none in '"'."""
     def wrapped(q):
-        return F.exists(fields, lambda f: (F.length(f) >= 2) & f.startswith(q) & f.endswith(q))
+        return F.exists(lines, lambda s: F.exists(
+            F.split(s, F.concat(F.lit(r"\Q"), delim, F.lit(r"\E"))),
+            lambda f: (F.length(f) >= 2) & f.startswith(q) & f.endswith(q)))
 
     return F.when(wrapped("'") & ~wrapped('"'), F.lit("'")).otherwise(F.lit('"'))
 
@@ -132,7 +126,8 @@ def dialect_scan(lines: Column, max_skip: int = 0, window: int = 5,
     candidates and windows.
     """
     need = 2 if max_skip else 1
-    counts = [F.transform(lines, _counter(d)) for d in delimiters]
+    bare = F.transform(lines, lambda s: F.regexp_replace(s, '"[^"]*"', ""))
+    counts = [F.transform(bare, _counter(d)) for d in delimiters]
     per_k = []
     for k in range(max_skip + 1):
         cands = []
@@ -146,35 +141,42 @@ def dialect_scan(lines: Column, max_skip: int = 0, window: int = 5,
     chosen = F.try_element_at(F.array_compact(F.array(*per_k)), F.lit(1))
     skip = F.coalesce(chosen["k"], F.lit(0))
     delim = F.coalesce(chosen["d"], F.lit(","))
-    quotes = F.create_map(*[x for d in delimiters for x in (F.lit(d), _quote_for(lines, d))])
-    return skip, delim, F.coalesce(F.element_at(quotes, delim), F.lit('"'))
+    return skip, delim, _quote_for(lines, delim)
 
 
-def layout_scan(lines: Column, delimiters=DELIMITERS) -> tuple[Column, Column, Column]:
-    """(preamble lines, delimiter, quote) for files that may carry report
-    preambles and quoted line breaks.
+def with_layout(texts: DataFrame, delimiters=DELIMITERS) -> DataFrame:
+    """Adds ``delimiter``, ``quote`` and ``skip_lines`` (preamble lines) for
+    each ``text``, which may carry a report preamble of any length and quoted
+    line breaks; null where the text is null.
 
-    Per candidate delimiter, the modal count outside quotes over the head
+    Per candidate delimiter, the modal count outside quotes over the text's
     lines (ties to the larger count) and how many lines share it; the
     delimiter whose mode is shared by most lines wins (then the larger mode,
     then the earlier candidate).  The header is the first line holding the
     modal count; lines before it are the preamble.  A quoted field broken
     over lines disturbs a few counts but not the mode.
+
+    Each step has its own column, so no line is examined twice.
     """
-    cands = []
-    for i, d in enumerate(delimiters):
-        counts = F.transform(lines, _counter(d))
-        tallies = F.transform(F.array_distinct(counts), lambda v: F.struct(
-            F.size(F.filter(counts, lambda c: c == v)).alias("freq"), v.alias("mode")))
-        top = F.array_max(tallies)
-        cands.append(F.when(top["mode"] > 0, F.struct(
+    def candidate(i: int, d: str) -> Column:
+        counts = F.col(f"__counts{i}")
+        top = F.array_max(F.transform(F.array_distinct(counts), lambda v: F.struct(
+            F.size(F.filter(counts, lambda x: x == v)).alias("freq"), v.alias("mode"))))
+        return F.when(top["mode"] > 0, F.struct(
             top["freq"].alias("freq"), top["mode"].alias("mode"), F.lit(-i).alias("rank"), F.lit(d).alias("d"),
-            (F.array_position(counts, top["mode"]) - 1).cast("int").alias("skip"))))
-    best = F.array_max(F.array_compact(F.array(*cands)))
-    delim = F.coalesce(best["d"], F.lit(","))
-    skip = F.coalesce(best["skip"], F.lit(0))
-    quotes = F.create_map(*[x for d in delimiters for x in (F.lit(d), _quote_for(lines, d))])
-    return skip, delim, F.coalesce(F.element_at(quotes, delim), F.lit('"'))
+            (F.array_position(counts, top["mode"]) - 1).cast("int").alias("skip")))
+
+    tops = [candidate(i, d) for i, d in enumerate(delimiters)]
+    lines = texts.withColumn("__lines", head_lines(F.col("text"), 0))
+    bare = lines.withColumn("__bare", F.transform("__lines", lambda s: F.regexp_replace(s, '"[^"]*"', "")))
+    counted = bare.withColumns({f"__counts{i}": F.transform("__bare", _counter(d)) for i, d in enumerate(delimiters)})
+    best = counted.withColumn("__best", F.array_max(F.array_compact(F.array(*tops))))
+    known = F.col("text").isNotNull()
+    found = best.withColumns({
+        "delimiter": F.when(known, F.coalesce(F.col("__best.d"), F.lit(","))),
+        "skip_lines": F.when(known, F.coalesce(F.col("__best.skip"), F.lit(0)))})
+    return found.withColumn("quote", F.when(known, _quote_for(F.col("__lines"), F.col("delimiter")))) \
+        .drop("__lines", "__bare", "__best", *[f"__counts{i}" for i in range(len(delimiters))])
 
 
 def dialect_of(lines: Column, delimiters=DELIMITERS) -> tuple[Column, Column]:
@@ -183,19 +185,15 @@ def dialect_of(lines: Column, delimiters=DELIMITERS) -> tuple[Column, Column]:
     return delim, quote
 
 
-def with_text(files: DataFrame, max_bytes: int | None = HEAD_BYTES) -> DataFrame:
-    """Adds ``encoding`` and the (head of the) decoded ``text``."""
-    enc, _ = encoding_of(F.col("content"))
-    out = files.withColumn("encoding", enc)
-    return out.withColumn("text", decode_text(F.col("content"), F.col("encoding"), max_bytes))
-
-
 def detect_dialects(files: DataFrame, skip_lines: int = 0, overrides: dict | None = None,
                     sample_lines: int = 5) -> DataFrame:
     """Delimiter and quote per text file from the first lines after the
     preamble; overrides win field by field."""
-    t = with_text(files.where(extension("file_path") != "xlsx"))
-    lines = head_lines(F.col("text"), sample_lines, skip_lines)
+    enc, _ = encoding_of(F.col("content"))
+    text = decode_text(F.col("content"), enc)
+    t = files.where(extension("file_path") != "xlsx").select(
+        "file_path", head_lines(text, sample_lines, skip_lines).alias("lines"))
+    lines = F.col("lines")
     delim, quote = dialect_of(lines)
     overrides = overrides or {}
     if overrides.get("delimiter"):
@@ -213,10 +211,9 @@ def csv_headers(files: DataFrame) -> DataFrame:
     (a BOM removed) and whose first line holds a comma; the header is that
     line split at commas outside '"' quotes.  Output: ``file_path, names``.
     """
-    head = F.substring(F.col("content"), 1, HEAD_BYTES)
-    utf8 = F.regexp_replace(utf8_text(head), r"^\x{FEFF}", "")
     valid = _utf8_ok(F.col("content"))
-    first = F.regexp_replace(F.substring_index(utf8, "\n", 1), r"\r\z", "")
+    line = F.substring_index(F.col("content").cast("string"), "\n", 1)
+    first = F.regexp_replace(line, r"^\x{FEFF}|\r\z", "")
     picked = files.where((extension("file_path") == "csv") & valid).select("file_path", first.alias("__line"))
     return picked.where(F.col("__line").contains(",")).select(
         "file_path", split_header_col(F.col("__line")).alias("names"))
@@ -230,13 +227,16 @@ def header_fields(headers: DataFrame, name_rule) -> DataFrame:
 
 
 # ------------------------------------------------------------------ readers
+def reader_of(ext: Column) -> Column:
+    """The reader of a lower-cased extension, null for unknown kinds."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in READERS.items() for x in pair]), ext)
+
+
 def reader_for(files: DataFrame) -> DataFrame:
     """The reader each file gets by its lower-cased extension; unknown kinds
     are errors."""
     ext = extension("file_path")
-    reader = F.lit(None).cast("string")
-    for e, r in READERS.items():
-        reader = F.when(ext == e, F.lit(r)).otherwise(reader)
+    reader = reader_of(ext)
     return files.select(
         "file_path", ext.alias("extension"), reader.alias("reader"),
         F.when(reader.isNull(), "error").otherwise("ok").alias("status"),
@@ -244,49 +244,100 @@ def reader_for(files: DataFrame) -> DataFrame:
     )
 
 
-RECORDS_SCHEMA = "file_path string, record_no bigint, names array<string>, values array<string>"
+# What parsing adds to a file's own columns.
+RECORD_FIELDS = [StructField("record_no", LongType()), StructField("names", ArrayType(StringType())),
+                 StructField("values", ArrayType(StringType())), StructField("error", StringType())]
+# Records and characters held before a task hands them on.
+CHUNK_RECORDS = 2_000
+CHUNK_CHARS = 8_000_000
 
 
-def _parse_text_batches(batches, emit_empty=False):
+def _text_records(file):
+    """(names, values) of each record of one decoded file."""
     import csv
     import io
 
-    import pandas as pd
-
-    for pdf in batches:
-        out = {"file_path": [], "record_no": [], "names": [], "values": []}
-        for row in pdf.itertuples(index=False):
-            text = row.text if isinstance(row.text, str) else ""
-            skip = int(row.skip_lines or 0)
-            if skip:
-                pieces = text.split("\n", skip)
-                text = pieces[skip] if len(pieces) > skip else ""
-            sep, quote = row.delimiter, row.quote
-            reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar=quote,
-                                doublequote=True, strict=False)
-            header = None
-            n = 0
-            for rec in reader:
-                if not rec:
-                    continue
-                if header is None:
-                    header = rec
-                    continue
-                n += 1
-                vals = [(rec[i] if i < len(rec) else None) for i in range(len(header))]
-                out["file_path"].append(row.file_path)
-                out["record_no"].append(n)
-                out["names"].append(header)
-                out["values"].append([v if v not in ("",) else None for v in vals])
-            if emit_empty and n == 0:
-                out["file_path"].append(row.file_path)
-                out["record_no"].append(None)
-                out["names"].append(header or [])
-                out["values"].append([])
-        yield pd.DataFrame(out, columns=["file_path", "record_no", "names", "values"])
-
-
-def parse_delimited(texts: DataFrame, emit_empty: bool = False) -> DataFrame:
+    csv.field_size_limit(2**31 - 1)
+    text = file["text"] or ""
+    skip = file["skip_lines"] or 0
+    if skip:
+        text = "".join(text.split("\n", skip)[skip:])
+    names = None
+    for rec in csv.reader(io.StringIO(text, newline=""), delimiter=file["delimiter"], quotechar=file["quote"]):
+        if not rec:
+            continue
+        if names is None:
+            names = rec
+        else:
+            yield names, [v or None for v in rec[:len(names)]] + [None] * (len(names) - len(rec))
+
+
+def _sheet_table(file, sheets):
+    """(names, values) of each record of one workbook's first known table."""
+    for sheet, cell in sheets:
+        cells = read_sheet(file["content"], sheet)
+        if cells is not None:
+            names, records = sheet_records(cells, cell)
+            yield from ((names, values) for values in records)
+            return
+    raise ValueError("the workbook has none of the expected sheets")
+
+
+def parse_files(files: DataFrame, carry: list[str], sheets: list[tuple[str, str]] = ()) -> DataFrame:
+    """Every record of every file, whatever the files' kinds, in one pass.
+
+    Input columns: ``reader`` ('excel' reads ``content`` as a workbook, others
+    ``text`` with ``delimiter``, ``quote`` and ``skip_lines``), ``error`` (a
+    file already known to be unreadable) and the columns to ``carry``.
+    Output: the carried columns, ``record_no, names, values, error``.  A file
+    without records gives one row with a null ``record_no``; one that can't
+    be read to its end gives a row with the reason in ``error``.
+    """
+    ship_package()
+    inputs = ["reader", "content", "text", "delimiter", "quote", "skip_lines", "error"]
+    prefixed = files.select(*[F.col(c).alias(f"in_{c}") for c in inputs], *carry)
+    schema = StructType([files.schema[c] for c in carry] + RECORD_FIELDS)
+
+    def records(row):
+        file = {c: row[f"in_{c}"] for c in inputs}
+        number = 0
+        error = file["error"]
+        if error is None:
+            try:
+                found = _sheet_table(file, sheets) if file["reader"] == "excel" else _text_records(file)
+                for number, (names, values) in enumerate(found, start=1):
+                    yield number, names, values, None
+            except Exception as exc:
+                # Damaged files fail in many ways; each is reported on its own row.
+                error = f"unreadable file: {type(exc).__name__}: {exc}"
+        if error is not None or number == 0:
+            yield None, None, None, error
+
+    def run(batches):
+        import pyarrow as pa
+
+        strings = pa.list_(pa.string())
+        for batch in batches:
+            kept = [batch.schema.field(c) for c in carry]
+            out = pa.schema([*kept, pa.field("record_no", pa.int64()), pa.field("names", strings),
+                             pa.field("values", strings), pa.field("error", pa.string())])
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                own = {c: row[c] for c in carry}
+                chunk, chars = [], 0
+                for number, names, values, error in records(row):
+                    chunk.append({**own, "record_no": number, "names": names, "values": values, "error": error})
+                    chars += sum(len(v) for v in (*(names or ()), *(values or ())) if v)
+                    if len(chunk) >= CHUNK_RECORDS or chars >= CHUNK_CHARS:
+                        yield pa.RecordBatch.from_pylist(chunk, schema=out)
+                        chunk, chars = [], 0
+                if chunk:
+                    yield pa.RecordBatch.from_pylist(chunk, schema=out)
+
+    return prefixed.mapInArrow(run, schema)
+
+
+def parse_delimited(texts: DataFrame) -> DataFrame:
     """Parse decoded files into records with their own headers.
 
     Input columns: ``file_path, text, delimiter, quote, skip_lines``.  The
@@ -294,17 +345,11 @@ def parse_delimited(texts: DataFrame, emit_empty: bool = False) -> DataFrame:
     header; quoted fields may span lines; a doubled quote stands for one
     quote.  Empty lines are skipped, empty fields are null, missing trailing
     fields are null and fields beyond the header are dropped.  Output:
-    ``file_path, record_no, names, values``.  With ``emit_empty`` a file
-    without records gives one row whose ``record_no`` is null, so callers
-    can account for every file from a single pass.
+    ``file_path, record_no, names, values``; files without records give none.
     """
-    ship_package()
-    cols = texts.select("file_path", "text", "delimiter", "quote", F.col("skip_lines").cast("int"))
-
-    def run(batches):
-        return _parse_text_batches(batches, emit_empty)
-
-    return cols.mapInPandas(run, RECORDS_SCHEMA)
+    files = texts.withColumns({"reader": F.lit("csv"), "content": F.lit(None).cast("binary"),
+                               "error": F.lit(None).cast("string")})
+    return parse_files(files, ["file_path"]).where("record_no is not null").drop("error")
 
 
 def as_field_map(records: DataFrame) -> DataFrame:
@@ -346,9 +391,6 @@ def infer_field_types(records: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ workbooks
-EXCEL_SCHEMA = "file_path string, sheet string, record_no bigint, names array<string>, values array<string>"
-
-
 def _cell_ref(ref: str) -> tuple[int, int]:
     letters = "".join(ch for ch in ref if ch.isalpha()).upper()
     digits = "".join(ch for ch in ref if ch.isdigit())
@@ -440,44 +482,16 @@ def sheet_records(cells: dict, top_left: str):
     return names, out
 
 
-def _excel_batches(sheets, emit_empty=False):
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            out = {"file_path": [], "sheet": [], "record_no": [], "names": [], "values": []}
-            for row in pdf.itertuples(index=False):
-                for sheet, cell in sheets:
-                    try:
-                        cells = read_sheet(bytes(row.content), sheet)
-                    except Exception:
-                        cells = None
-                    if cells is None:
-                        continue
-                    names, records = sheet_records(cells, cell)
-                    for i, vals in enumerate(records, start=1):
-                        out["file_path"].append(row.file_path)
-                        out["sheet"].append(sheet)
-                        out["record_no"].append(i)
-                        out["names"].append(names)
-                        out["values"].append(vals)
-                    if emit_empty and not records:
-                        out["file_path"].append(row.file_path)
-                        out["sheet"].append(sheet)
-                        out["record_no"].append(None)
-                        out["names"].append(names)
-                        out["values"].append([])
-                    break
-            yield pd.DataFrame(out, columns=list(out))
-    return run
-
-
-def read_excel(files: DataFrame, sheets: list[tuple[str, str]], emit_empty: bool = False) -> DataFrame:
+def read_excel(files: DataFrame, sheets: list[tuple[str, str]]) -> DataFrame:
     """The table at the first (sheet, top-left cell) present in each workbook.
 
     The first row is the header (cells left to right from the top-left
     cell); each later row with a cell under the header is a record.
-    Output: ``file_path, sheet, record_no, names, values``.
+    Output: ``file_path, record_no, names, values``; workbooks that can't be
+    read give none (:func:`parse_files` tells why).
     """
-    ship_package()
-    return files.select("file_path", "content").mapInPandas(_excel_batches(list(sheets), emit_empty), EXCEL_SCHEMA)
+    none = F.lit(None).cast("string")
+    books = files.select("file_path", "content", F.lit("excel").alias("reader"), none.alias("text"),
+                         none.alias("delimiter"), none.alias("quote"), F.lit(0).alias("skip_lines"),
+                         none.alias("error"))
+    return parse_files(books, ["file_path"], sheets).where("record_no is not null").drop("error")
