@@ -310,3 +310,46 @@ def test_supplier_name_history_versions(spark, scratch):
     assert got == sorted([("S1", "Acme", t1, t3, "f1"), ("S1", "Acme Co", t3, None, "f3"),
                           ("S2", None, t1, t2, "f1"), ("S2", "Beta", t2, t3, "f2"), ("S2", None, t3, None, "f3")],
                          key=repr)
+
+
+def _database(spark, scratch):
+    from tidewater.operators.sinks import ensure_database
+
+    name = "tw_test_" + scratch.rsplit("-", 1)[1].lower()
+    ensure_database(spark, name, f"{scratch}/db")
+    return name
+
+
+def test_a_batch_fits_the_table_it_created(spark, scratch):
+    from tidewater.operators import sinks as W
+
+    db = _database(spark, scratch)
+    batch = spark.createDataFrame([(1, "a")], "`order no` int, `unit name` string")
+    got = [W.append_gated(batch, f"{db}.gated") for _ in range(2)]
+    assert [(g.status, g.rows_before, g.rows_after) for g in got] == [("created", 0, 1), ("appended", 1, 2)]
+
+
+def test_append_matches_names_whatever_their_case(spark, scratch):
+    from tidewater.operators import sinks as W
+
+    db = _database(spark, scratch)
+    W.append_partitioned(spark.createDataFrame([(1, "x", "d1")], "id int, status string, day string"), f"{db}.t", "day")
+    W.append_partitioned(spark.createDataFrame([(2, "y", "d1")], "ID int, Status string, day string"), f"{db}.t", "day")
+    assert sorted(tuple(r) for r in spark.table(f"{db}.t").collect()) == [(1, "x", "d1"), (2, "y", "d1")]
+
+
+def test_clustered_files_cover_narrow_ranges_of_whole_texts(spark, scratch):
+    from pyspark.sql import functions as F
+    from tidewater.operators import sinks as W
+
+    # Names that differ only after a long common beginning, and some nulls.
+    rows = [(f"Customer number {i * 7919 % 4000:05d}" if i % 100 else None, i) for i in range(4000)]
+    W.cluster_table(spark.createDataFrame(rows, "name string, n int"), f"{scratch}/out", ["name"], target_files=8)
+    out = spark.read.parquet(f"{scratch}/out")
+    assert sorted(out.collect(), key=lambda r: r.n) == [tuple(r) for r in rows]
+    spans = (out.where("name is not null").groupBy(F.input_file_name())
+             .agg(F.min("name").alias("lo"), F.max("name").alias("hi")).orderBy("lo").collect())
+    assert len(spans) == 8
+    assert all(int(s.hi[-5:]) - int(s.lo[-5:]) < 700 for s in spans)
+    W.cluster_table(out.where("false"), f"{scratch}/empty", ["name", "n"], target_files=1)
+    assert spark.read.parquet(f"{scratch}/empty").count() == 0
