@@ -41,3 +41,29 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = feed_tables.rows_per_file(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(file_path), StringStartsWith(file_path,landing/ap_invoices/)]" in plan
     assert "ReadSchema: struct<file_path:string>" in plan
+
+
+def test_jobs_append_to_their_ledgers(spark, sf001, scratch):
+    from tidewater.plans import feed_tables, history
+    from tidewater.tables import table
+
+    def ledger(name):
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    audit = history.batch_audit(spark, sf001, scratch)
+    runs = audit.count()
+    assert runs == table(spark, sf001, "ingest_runs").select("execution_id").distinct().count()
+    assert history.batch_audit(spark, sf001, scratch).count() == 2 * runs
+    attempts = table(spark, sf001, "run_files").count()
+    assert ledger("batch_files").count() == 2 * attempts
+    assert history.file_audit(spark, sf001, scratch).count() == attempts
+    outcomes = history.run_outcomes(spark, sf001, scratch)
+    assert ledger("notifications").count() == outcomes.where("severity is not null").count() > 0
+    assert history.file_cost(spark, sf001, scratch).count() == ledger("costs").count() > 0
+
+    lines = table(spark, sf001, "invoice_lines")
+    kept = feed_tables.dedup_exact(spark, sf001, scratch).count()
+    assert tuple(ledger("dedup_exact").first()) == (lines.count(), kept, lines.count() - kept)
+    loads = table(spark, sf001, "freight_loads").count()
+    newest = feed_tables.dedup_latest(spark, sf001, scratch).count()
+    assert ledger("dedup_latest").first()["removed"] == loads - newest

@@ -64,6 +64,12 @@ def batch_audit(runs: DataFrame, run_files: DataFrame) -> DataFrame:
     )
 
 
+def appended(rows: DataFrame, path: str) -> DataFrame:
+    """Append rows to the ledger at ``path``; returns the whole ledger."""
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def batch_files(run_files: DataFrame) -> DataFrame:
     """The batch-files detail ledger: one row per file of each execution with
     its exact row count."""

@@ -18,7 +18,7 @@ from ..operators import dedup as D
 from ..operators import ledger as L
 from ..operators import profile as A
 from ..sources.files import type_columns
-from ..tables import FEED_DATASETS, business_columns, table
+from ..tables import FEED_DATASETS, business_columns, new_workspace, table
 
 # Parameters of the standard cleansing jobs.
 INGESTED_AT = "2024-06-01 00:00:00"
@@ -115,17 +115,21 @@ def align_to_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- dedup
-def dedup_exact(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoice lines without fully repeated rows."""
-    rows, _ = D.dedup_exact(_t(spark, folder, "invoice_lines"))
+def dedup_exact(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
+    """Invoice lines without fully repeated rows; the row counts before and
+    after are appended to the ``dedup_exact`` ledger below ``ledgers``."""
+    rows, report = D.dedup_exact(_t(spark, folder, "invoice_lines"))
+    L.appended(report, f"{ledgers or new_workspace(spark, 'ledgers')}/dedup_exact")
     return rows
 
 
-def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest tender per load within one batch of all freight rows."""
+def dedup_latest(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
+    """Newest tender per load within one batch of all freight rows; the number
+    of removed rows is appended to the ``dedup_latest`` ledger below ``ledgers``."""
     df = _t(spark, folder, "freight_loads")
-    rows, _ = D.dedup_latest(df, ["load_number"], D.tender_time(), "keep_latest",
-                             tiebreak=["file_modified_at", "file_path"])
+    rows, report = D.dedup_latest(df, ["load_number"], D.tender_time(), "keep_latest",
+                                  tiebreak=["file_modified_at", "file_path"])
+    L.appended(report, f"{ledgers or new_workspace(spark, 'ledgers')}/dedup_latest")
     return rows
 
 

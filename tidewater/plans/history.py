@@ -3,6 +3,10 @@ reports.  Each takes ``(spark, folder)`` where ``folder`` holds the
 ``ingest_runs``, ``run_files``, ``file_claims`` and ``compute_rates``
 tables, and returns the report as a DataFrame.
 
+The jobs that write a ledger append to ``<ledgers>/<ledger name>`` and return
+that ledger; without ``ledgers`` they start one in a new folder below the
+session's checkpoint folder.
+
 Report parameters (the clock ``as_of`` and windows) are module constants so
 the reports are reproducible; callers wanting live reports pass their own
 values to the operators.
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cost as C
 from ..operators import ledger as L
 from ..operators import monitor as M
-from ..tables import table
+from ..tables import new_workspace, table
 
 # The reporting clock of the standard reports.
 AS_OF = "2024-06-01 00:00:00"
@@ -49,14 +53,18 @@ def _batch_audit(spark, folder):
     return L.batch_audit(_runs(spark, folder), _files(spark, folder))
 
 
-def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """One audit row per execution of the history."""
-    return _batch_audit(spark, folder)
+def batch_audit(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
+    """One audit row per execution of the history, after the ``batch_files``
+    ledger has got one detail row per file."""
+    ledgers = ledgers or new_workspace(spark, "ledgers")
+    L.appended(L.batch_files(_files(spark, folder)), f"{ledgers}/batch_files")
+    return L.appended(_batch_audit(spark, folder), f"{ledgers}/batch_audit")
 
 
-def file_audit(spark: SparkSession, folder: str) -> DataFrame:
+def file_audit(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
     """One audit row per file attempt, failures included."""
-    return L.file_audit(_files(spark, folder), _runs(spark, folder))
+    ledgers = ledgers or new_workspace(spark, "ledgers")
+    return L.appended(L.file_audit(_files(spark, folder), _runs(spark, folder)), f"{ledgers}/file_audit")
 
 
 def file_throughput(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +82,12 @@ def files_in_flight(spark: SparkSession, folder: str) -> DataFrame:
     return L.files_in_flight(table(spark, folder, "file_claims"))
 
 
-def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each finished or failed run's exit status and the notice it raises."""
-    return L.run_outcomes(_runs(spark, folder), _files(spark, folder))
+def run_outcomes(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
+    """Each finished or failed run's exit status and the notice it raises;
+    the notices are appended to the ``notifications`` ledger."""
+    outcomes = L.run_outcomes(_runs(spark, folder), _files(spark, folder))
+    L.appended(L.notifications(outcomes), f"{ledgers or new_workspace(spark, 'ledgers')}/notifications")
+    return outcomes
 
 
 def classify_compute(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +100,9 @@ def run_cost(spark: SparkSession, folder: str) -> DataFrame:
     return C.run_cost(_runs(spark, folder), _rates(spark, folder))
 
 
-def file_cost(spark: SparkSession, folder: str) -> DataFrame:
+def file_cost(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
     """The cost ledger: run cost spread evenly over its files, plus storage cost."""
-    return _costs(spark, folder)
+    return L.appended(_costs(spark, folder), f"{ledgers or new_workspace(spark, 'ledgers')}/costs")
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
