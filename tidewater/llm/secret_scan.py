@@ -121,11 +121,8 @@ def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points = hex_points(data)
         owner = np.searchsorted(begins, points, side="right") - 1
         near: dict[int, list[int]] = {}
-        if len(points):  # one point of each run, as a character of its text
-            first = np.ones(len(points), dtype=bool)
-            first[1:] = (np.diff(points) > MIN_HEX // 4) | (np.diff(owner) > 0)
+        if len(points):  # as characters of their texts; neighbouring points may lie in different runs
             characters = np.cumsum((data & 0xC0) != 0x80)
-            points, owner = points[first], owner[first]
             places = characters[points] - characters[begins[owner]]
             for place, text in zip(places.tolist(), owner.tolist(), strict=True):
                 near.setdefault(text, []).append(place)
