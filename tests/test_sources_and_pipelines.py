@@ -13,6 +13,7 @@ from tidewater.plans import batch as B
 from tidewater.plans import mixed as X
 from tidewater.sources import files as S
 from tidewater.sources import raw as R
+from tidewater.operators.growing import grow_table, read_growing
 from tidewater.streaming.ingest import StreamConfig, ingest_stream
 from tidewater.functions.types import struct_from_fields
 
@@ -190,7 +191,7 @@ def test_batch_rerun_adds_nothing(spark, scratch):
     ws = B.Workspace(os.path.join(scratch, "ws"))
     first = B.ingest_batch(spark, ws, scratch, manifest, reg, cfg, execution_id="e1",
                            ingested_at="2024-06-01 00:00:00", stop_after_data=True)
-    assert first.status == "STOPPED" and first.rows == 2
+    assert (first.status, first.rows, first.error) == ("STOPPED", 2, None)
     second = B.ingest_batch(spark, ws, scratch, manifest, reg, cfg)
     assert second.retried and second.execution_id == "e1" and second.status == "SUCCESS"
     third = B.ingest_batch(spark, ws, scratch, manifest, reg, cfg)
@@ -330,6 +331,28 @@ def test_batch_of_changed_layouts_binds_by_name_and_notifies(spark, scratch):
     notices = sorted((r.severity, r.message) for r in B.read_ledger(spark, ws, "notifications").collect())
     assert notices == [("INFO", "Ingestion of freight finished"), ("INFO", "New columns detected: dock")]
 
+    # The table keeps the new column: known in the next batch, whatever its letter case.
+    _write(scratch, "landing/load_5.csv", b"DOCK,Load_Number,gate\n D8 ,5,G1\n")
+    assert B.ingest_batch(spark, ws, scratch, _manifest(spark, scratch), _registry(spark), cfg).rows == 1
+    table = B.read_bronze(spark, ws)
+    assert table.columns[-2:] == ["dock", "gate"]
+    assert {r.load_number: (r.dock, r.gate) for r in table.collect()} == {
+        1: (None, None), 2: ("D7", None), 3: (None, None), 5: ("D8", "G1")}
+    notices = [r.message for r in B.read_ledger(spark, ws, "notifications").collect() if "New" in r.message]
+    assert sorted(notices) == ["New columns detected: dock", "New columns detected: gate"]
+
+
+def test_registry_upgrades_type_new_columns_and_keep_stored_ones(spark, scratch):
+    path = os.path.join(scratch, "table")
+    old, new = struct_from_fields(FREIGHT), struct_from_fields([*FREIGHT, ("miles", "bigint", True), ("dock", "bigint", True)])
+    first, added = grow_table(spark, path, "e1", old, ["LOAD_NUMBER", "dock"], "ingest_date")
+    assert added == ["dock"] and first.fieldNames() == [n for n, *_ in FREIGHT] + ["dock"]
+    again, added = grow_table(spark, path, "e1", old, ["dock"], "ingest_date")
+    assert again == first and added == ["dock"]
+    later, added = grow_table(spark, path, "e2", new, ["carrier"], "ingest_date")
+    assert added == ["miles"] and later["miles"].dataType.simpleString() == "bigint"
+    assert later["dock"].dataType.simpleString() == "string"
+
 
 def test_stream_of_changed_layouts_binds_by_name(spark, scratch):
     land = os.path.join(scratch, "landing")
@@ -339,7 +362,14 @@ def test_stream_of_changed_layouts_binds_by_name(spark, scratch):
                        order_by="ts", name_glob="load*.csv", files_per_batch=2)
     sink, audit, ckpt = (os.path.join(scratch, x) for x in ("sink", "audit", "ckpt"))
     ingest_stream(spark, land, cfg, sink, audit, ckpt)
-    assert sorted((r.load_number, r.ts, r.carrier) for r in spark.read.parquet(sink).collect()) == BOUND
+    table = read_growing(spark, sink).collect()
+    assert sorted((r.load_number, r.ts, r.carrier) for r in table) == BOUND
+    assert {r.load_number: r.dock for r in table} == {1: None, 2: "D7", 3: None}
+    # A file with nothing but its header counts as loaded.
+    _write(land, "load_9.csv", b"load_number,carrier\n", mtime=1_709_400_000)
+    ingest_stream(spark, land, cfg, sink, audit, ckpt)
+    runs = spark.read.parquet(audit).orderBy("start_time").collect()
+    assert [(r.file_count, r.total_rows, r.new_columns) for r in runs] == [(2, 2, ["dock"]), (1, 1, []), (1, 0, [])]
 
 
 def test_a_live_batch_is_left_to_its_run(spark, scratch):

@@ -7,6 +7,9 @@ registry schema; deduplicate; trim; add lineage; write the batch; then write
 the batch, file, throughput, cost and notification ledgers and release the
 claims.
 
+The table grows with its files: a column that it lacks is recorded before the
+write, joins it as text (or as the registry types it) and is announced once.
+
 Retries are safe.  The bronze table is partitioned by ingestion date and
 execution id and each batch is written with dynamic partition overwrite, so
 writing a batch again replaces its rows.  A run that finds a recorded batch
@@ -25,13 +28,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from ..operators import cleanse as P
 from ..operators import contracts as K
 from ..operators import cost as C
 from ..operators import dedup as D
 from ..operators import ledger as L
+from ..operators.growing import grow_table, read_growing
 from ..operators.ingest import pending_files
 from ..sources import files as S
 from ..tables import path_exists
@@ -115,6 +119,7 @@ class BatchResult:
     open_runs: int = 0
     duplicates_removed: int = 0
     retried: bool = False
+    error: str | None = None
 
 
 def read_ledger(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
@@ -140,8 +145,8 @@ def _append(df: DataFrame, ws: Workspace, name: str) -> None:
 
 
 def read_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The bronze table with every batch's columns (schemas merged)."""
-    return spark.read.option("mergeSchema", "true").parquet(ws.bronze)
+    """The bronze table with every batch's columns."""
+    return read_growing(spark, ws.bronze)
 
 
 def select_files(manifest: DataFrame, cfg: BatchConfig, pattern: str | None) -> DataFrame:
@@ -179,16 +184,11 @@ def abandoned_batch(unfinished: DataFrame, hours: float):
     return runs.where(age >= hours * 3_600_000_000).orderBy("recorded_at", "execution_id").first()
 
 
-def load_batch(spark: SparkSession, landing_root: str, files: DataFrame, schema, cfg: BatchConfig,
-               execution_id: str, ingested_at, schema_version: int) -> tuple[DataFrame, Observation, list[str]]:
+def load_batch(raw: DataFrame, files: DataFrame, schema: StructType, cfg: BatchConfig, execution_id: str,
+               ingested_at, schema_version: int) -> tuple[DataFrame, Observation]:
     """Typed, deduplicated, trimmed rows of the batch's files with lineage,
-    and the files' columns that the registry schema lacks."""
-    paths = [r["file_path"] for r in files.select("file_path").collect()]
-    raw = S.read_csv(spark, landing_root, paths, keep_full_path=True, multi_line=cfg.multi_line)
-    lineage = ("file_path", "_src_file_path", "_src_file")
-    known = {n.lower() for n in (*schema.fieldNames(), *lineage)}
-    added = [c for c in raw.columns if c.lower() not in known]
-    typed = S.type_columns(raw, schema, keep=lineage)
+    under the table's columns."""
+    typed = S.type_columns(raw, schema, keep=("file_path", "_src_file_path", "_src_file"))
     obs_in = Observation(f"read-{execution_id}")
     typed = typed.observe(obs_in, F.count(F.lit(1)).alias("rows_read"))
     if cfg.strategy == "keep_latest":
@@ -197,14 +197,12 @@ def load_batch(spark: SparkSession, landing_root: str, files: DataFrame, schema,
         kept, _ = D.dedup_latest(typed, cfg.keys, F.col(q(cfg.order_by)), "keep_latest", cfg.tiebreak)
     else:
         kept, _ = D.dedup_latest(typed, cfg.keys, None, cfg.strategy)
-    fields = [f.name for f in schema.fields]
     trimmed = kept.select(
-        *[F.trim(F.col(q(n))).alias(n) if isinstance(schema[n].dataType, StringType) else F.col(q(n))
-          for n in fields],
+        *[F.trim(F.col(q(f.name))).alias(f.name) if isinstance(f.dataType, StringType) else F.col(q(f.name))
+          for f in schema.fields],
         "_src_file_path", "_src_file",
     )
-    out = P.with_batch_lineage(trimmed, execution_id, ingested_at, schema_version, cfg.partition_col)
-    return out, obs_in, added
+    return P.with_batch_lineage(trimmed, execution_id, ingested_at, schema_version, cfg.partition_col), obs_in
 
 
 def write_batch(df: DataFrame, ws: Workspace, cfg: BatchConfig) -> int:
@@ -342,7 +340,11 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
     rows = removed = 0
     added: list[str] = []
     try:
-        batch, obs_in, added = load_batch(spark, landing_root, files, schema, cfg, execution_id, ingested_at, version)
+        paths = [r["file_path"] for r in files.select("file_path").collect()]
+        raw = S.read_csv(spark, landing_root, paths, keep_full_path=True, multi_line=cfg.multi_line)
+        found = [c for c in raw.columns if c != "file_path"]
+        columns, added = grow_table(spark, ws.bronze, execution_id, schema, found, cfg.partition_col)
+        batch, obs_in = load_batch(raw, files, columns, cfg, execution_id, ingested_at, version)
         rows = write_batch(batch, ws, cfg)
         rows_in = int((obs_in.get or {}).get("rows_read", rows))
         removed = max(rows_in - rows, 0)
@@ -364,7 +366,7 @@ def ingest_batch(spark: SparkSession, ws: Workspace, landing_root: str, manifest
                   added)
     claim(ws, files, execution_id, "RELEASED")
     return BatchResult(status == "SUCCESS", execution_id, n_files, rows, time.monotonic() - t0, ws.bronze,
-                       status, open_now, removed, retried)
+                       status, open_now, removed, retried, error)
 
 
 def _rows_by_file(written: DataFrame, files: DataFrame, landing_root: str) -> DataFrame:
