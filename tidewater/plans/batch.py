@@ -26,6 +26,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -151,7 +152,7 @@ def read_bronze(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 def select_files(manifest: DataFrame, cfg: BatchConfig, pattern: str | None) -> DataFrame:
     name = base_name("file_path")
-    contains = cfg.name_contains or pattern
+    contains = pattern if cfg.name_contains is None else cfg.name_contains
     cond = name.endswith(cfg.name_suffix)
     if contains:
         cond = cond & name.contains(contains)
@@ -282,7 +283,9 @@ def write_ledgers(spark: SparkSession, ws: Workspace, cfg: BatchConfig, executio
     # The derived ledgers are independent small jobs; Spark runs jobs
     # submitted from several threads side by side.
     with ThreadPoolExecutor(max_workers=len(ledgers)) as pool:
-        for f in [pool.submit(_append, df, ws, name) for df, name in ledgers]:
+        # The threads keep the caller's job group.
+        append = inheritable_thread_target(spark)(_append)
+        for f in [pool.submit(append, df, ws, name) for df, name in ledgers]:
             f.result()
     # The batch-audit row marks the batch as complete, so it is written last.
     _append(L.batch_audit(run, attempts), ws, "batch_audit")
@@ -376,3 +379,36 @@ def _rows_by_file(written: DataFrame, files: DataFrame, landing_root: str) -> Da
         .agg(F.count(F.lit(1)).alias("__n"))
     return files.select("file_path").join(counts, "file_path", "left").select(
         "file_path", F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("row_count"))
+
+
+TIMINGS_SCHEMA = ("file_count int, files_loaded bigint, rows_loaded bigint, seconds double, rows_per_second double, "
+                  "job_count bigint")
+
+
+def time_batches(spark: SparkSession, landings: dict[int, str], root: str, registry: DataFrame, cfg: BatchConfig,
+                 rates: DataFrame | None = None) -> DataFrame:
+    """Load each landing root as one batch into an empty table of its own and
+    report, per number of files, what was loaded and how long it took from
+    listing the files to the last ledger row, with the Spark jobs started."""
+    sc = spark.sparkContext
+    timings = []
+    for files, landing in landings.items():
+        ws = Workspace(f"{root}/{files}")
+        group = f"load-{uuid.uuid4()}"
+        sc.setJobGroup(group, f"load of {files} files")
+        began = time.monotonic()
+        try:
+            manifest = S.list_files(spark, landing).select(
+                "file_path", F.col("modified_at").alias("file_modified_at"), F.col("size").alias("file_size"))
+            result = ingest_batch(spark, ws, landing, manifest, registry, cfg, rates=rates)
+            seconds = time.monotonic() - began
+        finally:
+            sc.setLocalProperty("spark.jobGroup.id", None)
+            sc.setLocalProperty("spark.job.description", None)
+        jobs = len(sc.statusTracker().getJobIdsForGroup(group))
+        if not result.success:
+            raise RuntimeError(f"loading {files} files failed: {result.error}")
+        loaded = read_ledger(spark, ws, "file_audit").where("status = 'SUCCESS'").count()
+        rows = read_bronze(spark, ws).count()
+        timings.append((files, loaded, rows, seconds, rows / seconds, jobs))
+    return spark.createDataFrame(timings, TIMINGS_SCHEMA)

@@ -3,6 +3,7 @@
 from . import feed_tables as T
 from . import history as H
 from . import landing as G
+from . import reconcile as R
 
 ORACLES = {
     "batch_audit": H.BATCH_AUDIT_SQL,
@@ -50,4 +51,7 @@ ORACLES = {
     "check_column_names": T.CHECK_COLUMN_NAMES_SQL,
     "check_column_types": T.CHECK_COLUMN_TYPES_SQL,
     "check_contract": T.CHECK_CONTRACT_SQL,
+    "resent_files": R.RESENT_FILES_SQL,
+    "audit_reconciliation": R.AUDIT_RECONCILIATION_SQL,
+    "supplier_spend": R.SUPPLIER_SPEND_SQL,
 }

@@ -68,6 +68,22 @@ def csv_reader(spark: SparkSession, sep: str = ",", quote: str = '"', escape: st
             .option("inferSchema", False).option("enforceSchema", True))
 
 
+# Encodings that Spark decodes itself.
+SPARK_CHARSETS = ("utf-8", "us-ascii", "ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32")
+
+
+def high_characters(encoding: str) -> tuple[str, str]:
+    """What stands for the bytes 128 to 255 in ISO-8859-1 and in another
+    single-byte encoding: text read as the first becomes the second by
+    translating characters, without decoding a file anew."""
+    plain = bytes(range(128)).decode(encoding, "replace")
+    high = [bytes([b]).decode(encoding, "replace") for b in range(128, 256)]
+    alone = all(bytes([b, 65]).decode(encoding, "replace") == c + "A" for b, c in enumerate(high, 128))
+    if plain != bytes(range(128)).decode("ascii") or not alone:
+        raise ValueError(f"{encoding!r} isn't an encoding of one byte a character that extends ASCII")
+    return "".join(map(chr, range(128, 256))), "".join(high)
+
+
 def header_groups(spark: SparkSession, root: str, paths: list[str] | None = None,
                   quote: str = '"') -> list[list[str] | None]:
     """The files to read, split by header line, most files first.
@@ -101,7 +117,8 @@ def read_csv(spark: SparkSession, root: str, paths: list[str] | None = None, enc
 
     Files of one header are read together; layouts are then united by column
     name, so added, missing and reordered columns keep their values and a
-    column that a file lacks is null there.
+    column that a file lacks is null there.  Single-byte encodings that Spark
+    doesn't know (windows-1252 and others) are read too.
 
     Output: ``file_path`` (relative to ``root``, not percent-encoded), the
     headers' columns, and with ``keep_full_path`` the lineage columns
@@ -109,10 +126,15 @@ def read_csv(spark: SparkSession, root: str, paths: list[str] | None = None, enc
     """
     full, rel = source_path(root)
 
+    known = encoding.lower() in SPARK_CHARSETS
+    read_as = ("", "") if known else high_characters(encoding)
+
     def read_group(group):
-        df = csv_reader(spark, sep, quote, escape, encoding, multi_line).csv(absolute_paths(root, group))
+        df = csv_reader(spark, sep, quote, escape, encoding if known else "ISO-8859-1", multi_line).csv(absolute_paths(root, group))
         lineage = [full.alias("_src_file_path"), base_name(full).alias("_src_file")] if keep_full_path else []
-        return df.select(rel.alias("file_path"), *[F.col(q(c)) for c in df.columns], *lineage)
+        values = [(F.col(q(c)) if known else F.translate(F.col(q(c)), *read_as)).alias(c.translate(str.maketrans(*read_as)))
+                  for c in df.columns]
+        return df.select(rel.alias("file_path"), *values, *lineage)
 
     groups = [read_group(g) for g in header_groups(spark, root, paths, quote)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
@@ -195,12 +217,13 @@ def _empty_files(spark: SparkSession, scan: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_file_bytes(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Raw files as ``file_path, modified_at, content`` rows (binaryFile)."""
+def read_file_bytes(spark: SparkSession, root: str, glob: str | None = None, paths: list[str] | None = None) -> DataFrame:
+    """Raw files as ``file_path, modified_at, content`` rows (binaryFile): all
+    below ``root``, or the given relative paths."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    b = reader.load(root)
+    b = reader.load(absolute_paths(root, paths))
     return b.select(relative_path(F.col("path"), root).alias("file_path"),
                     F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"), "content")
 

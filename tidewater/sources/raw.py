@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ..functions.names import split_header_col
-from ..util import extension, ship_package
+from ..util import extension, q, ship_package
 
 # Encodings the detector may return.
 ALLOWED_ENCODINGS = ("utf-8", "utf-8-sig", "utf-16", "iso-8859-1")
@@ -252,33 +252,50 @@ CHUNK_RECORDS = 2_000
 CHUNK_CHARS = 8_000_000
 
 
+def _text_lines(file):
+    """The lines of a file after its preamble.  A file that comes as bytes is
+    decoded from its ``charset`` piece by piece, as its lines are asked for."""
+    import io
+
+    if file["text"] is not None:
+        source = io.StringIO(file["text"], newline="\n")
+    else:
+        source = io.TextIOWrapper(io.BytesIO(file["content"] or b""), encoding=file["charset"], errors="replace",
+                                  newline="\n")
+    for _ in range(file["skip_lines"] or 0):
+        next(source, None)
+    for line in source:
+        # A line may also end in a lone CR.
+        yield from io.StringIO(line, newline="")
+
+
 def _text_records(file):
-    """(names, values) of each record of one decoded file."""
+    """The header of one text file as (names, None), then (names, values) of
+    each record."""
     import csv
-    import io
 
     csv.field_size_limit(2**31 - 1)
-    text = file["text"] or ""
-    skip = file["skip_lines"] or 0
-    if skip:
-        text = "".join(text.split("\n", skip)[skip:])
     names = None
-    for rec in csv.reader(io.StringIO(text, newline=""), delimiter=file["delimiter"], quotechar=file["quote"]):
+    for rec in csv.reader(_text_lines(file), delimiter=file["delimiter"], quotechar=file["quote"]):
         if not rec:
             continue
         if names is None:
             names = rec
+            yield names, None
         else:
             yield names, [v or None for v in rec[:len(names)]] + [None] * (len(names) - len(rec))
 
 
 def _sheet_table(file, sheets):
-    """(names, values) of each record of one workbook's first known table."""
+    """The same of a workbook's first known table."""
+    import io
+    import zipfile
+
+    book = zipfile.ZipFile(io.BytesIO(file["content"]))
     for sheet, cell in sheets:
-        cells = read_sheet(file["content"], sheet)
-        if cells is not None:
-            names, records = sheet_records(cells, cell)
-            yield from ((names, values) for values in records)
+        part = _sheet_part(book, sheet)
+        if part is not None:
+            yield from sheet_records(sheet_rows(book, part), cell)
             return
     raise ValueError("the workbook has none of the expected sheets")
 
@@ -288,30 +305,37 @@ def parse_files(files: DataFrame, carry: list[str], sheets: list[tuple[str, str]
 
     Input columns: ``reader`` ('excel' reads ``content`` as a workbook, others
     ``text`` with ``delimiter``, ``quote`` and ``skip_lines``), ``error`` (a
-    file already known to be unreadable) and the columns to ``carry``.
+    file already known to be unreadable) and the columns to ``carry``.  With a
+    column ``charset`` (a Python codec), files without ``text`` are decoded
+    from ``content``.
     Output: the carried columns, ``record_no, names, values, error``.  A file
-    without records gives one row with a null ``record_no``; one that can't
-    be read to its end gives a row with the reason in ``error``.
+    without records gives one row with a null ``record_no`` and its header, if
+    any; one that can't be read to its end gives a row with the reason in
+    ``error``.
     """
     ship_package()
-    inputs = ["reader", "content", "text", "delimiter", "quote", "skip_lines", "error"]
+    inputs = ["reader", "content", "text", "delimiter", "quote", "skip_lines", "error", "charset"]
+    if "charset" not in files.columns:
+        files = files.withColumn("charset", F.lit("utf-8"))
     prefixed = files.select(*[F.col(c).alias(f"in_{c}") for c in inputs], *carry)
     schema = StructType([files.schema[c] for c in carry] + RECORD_FIELDS)
 
     def records(row):
         file = {c: row[f"in_{c}"] for c in inputs}
-        number = 0
+        number, header = 0, None
         error = file["error"]
         if error is None:
             try:
                 found = _sheet_table(file, sheets) if file["reader"] == "excel" else _text_records(file)
-                for number, (names, values) in enumerate(found, start=1):
-                    yield number, names, values, None
+                for header, values in found:
+                    if values is not None:
+                        number += 1
+                        yield number, header, values, None
             except Exception as exc:
                 # Damaged files fail in many ways; each is reported on its own row.
                 error = f"unreadable file: {type(exc).__name__}: {exc}"
         if error is not None or number == 0:
-            yield None, None, None, error
+            yield None, header, None, error
 
     def run(batches):
         import pyarrow as pa
@@ -360,7 +384,30 @@ def as_field_map(records: DataFrame) -> DataFrame:
     keys = F.transform(firsts, lambda i: F.try_element_at(F.col("names"), i))
     vals = F.transform(firsts, lambda i: F.try_element_at(F.col("values"), i))
     keep = [c for c in records.columns if c not in ("names", "values")]
-    return records.select(*keep, F.map_from_arrays(keys, vals).alias("fields"))
+    return records.select(*keep, F.when(F.col("values").isNotNull(), F.map_from_arrays(keys, vals)).alias("fields"))
+
+
+def header_names(records: DataFrame) -> list[str]:
+    """All header names of parsed files, each once whatever its letter case;
+    those of the layout with most records come first (one row per layout is
+    collected)."""
+    layouts = records.where("names is not null").groupBy("names").count().collect()
+    found: dict[str, str] = {}
+    for layout in sorted(layouts, key=lambda r: (-r["count"], r["names"])):
+        for name in layout["names"]:
+            found.setdefault(name.lower(), name)
+    return list(found.values())
+
+
+def as_columns(records: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """``names``/``values`` arrays -> ordinary columns, after the records' other
+    columns; each value under its own header's name, ignoring letter case.  A
+    repeated header name keeps its first value."""
+    keep = [c for c in records.columns if c not in ("names", "values")]
+    own = records.withColumn("names", F.transform("names", F.lower))
+    return own.select(*map(q, keep), *[
+        F.get("values", (F.array_position("names", F.lit(name.lower())) - 1).cast("int")).alias(name)
+        for name in (names if names is not None else header_names(records))])
 
 
 def infer_field_types(records: DataFrame) -> DataFrame:
@@ -408,90 +455,97 @@ def _number_text(v: str) -> str:
     return repr(f)
 
 
-def read_sheet(content: bytes, sheet: str):
-    """Cells of one worksheet of an .xlsx file as {(row, col): text}, or None
-    when the sheet is absent.  Shared and inline strings and numbers are
-    read; numbers become their shortest round-trip decimal text."""
-    import io
+def _tag(element) -> str:
+    """An XML name without its namespace."""
+    return element.tag.rsplit("}", 1)[-1]
+
+
+def _sheet_part(book, sheet: str) -> str | None:
+    """Where a workbook keeps the sheet of this name, or None."""
     import posixpath
     import xml.etree.ElementTree as ET
-    import zipfile
 
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-          "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-          "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
-    z = zipfile.ZipFile(io.BytesIO(content))
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    rid = None
-    for s in wb.iterfind("m:sheets/m:sheet", ns):
-        if s.get("name") == sheet:
-            rid = s.get(f"{{{ns['r']}}}id")
-    if rid is None:
-        return None
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    target = None
-    for rel in rels.iterfind("p:Relationship", ns):
-        if rel.get("Id") == rid:
-            target = rel.get("Target")
-    if target is None:
-        return None
-    path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-        for si in sst.iterfind("m:si", ns):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-    ws = ET.fromstring(z.read(path))
-    cells = {}
-    for c in ws.iter(f"{{{ns['m']}}}c"):
-        ref = c.get("r")
-        if not ref:
-            continue
-        t = c.get("t")
-        v = c.find("m:v", ns)
-        if t == "inlineStr":
-            text = "".join(x.text or "" for x in c.iter(f"{{{ns['m']}}}t"))
-        elif v is None or v.text is None:
-            continue
-        elif t == "s":
-            text = shared[int(v.text)]
-        elif t in ("str", "e"):
-            text = v.text
-        elif t == "b":
-            text = "TRUE" if v.text.strip() == "1" else "FALSE"
-        else:
-            text = _number_text(v.text)
-        cells[_cell_ref(ref)] = text
-    return cells
+    ids = {s.get("name"): next(v for k, v in s.items() if k.endswith("}id"))
+           for s in ET.fromstring(book.read("xl/workbook.xml")).iter() if _tag(s) == "sheet"}
+    for rel in ET.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+        if sheet in ids and rel.get("Id") == ids[sheet]:
+            return posixpath.normpath(posixpath.join("/xl", rel.get("Target"))).lstrip("/")
+    return None
+
 
+def sheet_rows(book, part: str):
+    """(row number, {column number: text}) of each row of a worksheet, read as
+    a stream.  Rows and cells without a reference follow the one before.
+    Shared and inline strings and numbers are read; numbers become their
+    shortest round-trip decimal text."""
+    import xml.etree.ElementTree as ET
 
-def sheet_records(cells: dict, top_left: str):
-    """(names, rows) of the table whose header starts at ``top_left``."""
-    r0, c0 = _cell_ref(top_left)
+    shared = []
+    if "xl/sharedStrings.xml" in book.namelist():
+        for _, item in ET.iterparse(book.open("xl/sharedStrings.xml")):
+            if _tag(item) == "si":
+                shared.append("".join(t.text or "" for t in item.iter() if _tag(t) == "t"))
+                item.clear()
+
+    def text_of(cell):
+        kind = cell.get("t")
+        if kind == "inlineStr":
+            return "".join(x.text or "" for x in cell.iter() if _tag(x) == "t")
+        v = next((x.text for x in cell if _tag(x) == "v"), None)
+        if v is None:
+            return None
+        if kind == "s":
+            return shared[int(v)]
+        if kind == "b":
+            return "TRUE" if v.strip() == "1" else "FALSE"
+        return v if kind in ("str", "e", "d") else _number_text(v)
+
+    number = 0
+    for _, row in ET.iterparse(book.open(part)):
+        if _tag(row) != "row":
+            continue
+        number = int(row.get("r") or number + 1)
+        cells, column = {}, 0
+        for cell in row:
+            column = _cell_ref(cell.get("r"))[1] if cell.get("r") else column + 1
+            text = text_of(cell)
+            if text is not None:
+                cells[column] = text
+        yield number, cells
+        row.clear()
+
+
+def sheet_records(rows, top_left: str):
+    """The header of the table that starts at ``top_left`` as (names, None),
+    then (names, values) of each record."""
+    first_row, first = _cell_ref(top_left)
     names = []
-    c = c0
-    while (r0, c) in cells and cells[(r0, c)] != "":
-        names.append(cells[(r0, c)])
-        c += 1
-    width = len(names)
-    rows = {}
-    for (r, cc), text in cells.items():
-        if r > r0 and c0 <= cc < c0 + width:
-            rows.setdefault(r, {})[cc] = text
-    out = [[rows[r].get(c0 + i) for i in range(width)] for r in sorted(rows)]
-    return names, out
+    for number, cells in rows:
+        if number == first_row:
+            while cells.get(first + len(names)):
+                names.append(cells[first + len(names)])
+            yield names, None
+        elif number > first_row:
+            values = [cells.get(first + i) for i in range(len(names))]
+            if any(v is not None for v in values):
+                yield names, values
 
 
-def read_excel(files: DataFrame, sheets: list[tuple[str, str]]) -> DataFrame:
-    """The table at the first (sheet, top-left cell) present in each workbook.
+def read_workbooks(files: DataFrame, sheets: list[tuple[str, str]]) -> DataFrame:
+    """The table at the first (sheet, top-left cell) present in each workbook,
+    as :func:`parse_files` returns it.
 
     The first row is the header (cells left to right from the top-left
     cell); each later row with a cell under the header is a record.
-    Output: ``file_path, record_no, names, values``; workbooks that can't be
-    read give none (:func:`parse_files` tells why).
     """
     none = F.lit(None).cast("string")
     books = files.select("file_path", "content", F.lit("excel").alias("reader"), none.alias("text"),
                          none.alias("delimiter"), none.alias("quote"), F.lit(0).alias("skip_lines"),
                          none.alias("error"))
-    return parse_files(books, ["file_path"], sheets).where("record_no is not null").drop("error")
+    return parse_files(books, ["file_path"], sheets)
+
+
+def read_excel(files: DataFrame, sheets: list[tuple[str, str]]) -> DataFrame:
+    """The records of every workbook (see :func:`read_workbooks`): ``file_path,
+    record_no, names, values``.  Workbooks that can't be read give none."""
+    return read_workbooks(files, sheets).where("record_no is not null").drop("error")
