@@ -42,7 +42,8 @@ def test_exports_by_settings(spark, scratch):
     settings = ExportSettings("cp850", ";", "'", 2)
     for _ in range(2):  # The second run replaces the first.
         got = load_exports(spark, files, settings, rows, ledger, "e1", "me")
-    assert got.columns == ["file_path", "id", "the name"]
+    assert got.columns == ["file_path", "encoding", "id", "the name"]
+    got = got.drop("encoding")
     found = Counter(tuple(r) for r in got.where("file_path <> 'bad.csv'").collect())
     assert found == Counter({("a.csv", "1", "Østby"): 2, ("a.csv", "2", "a;'b'\nc"): 1, ("a.csv", "3", None): 1, ("b.csv", "1", "x"): 1})
     audit = {r.file_path: r for r in spark.read.parquet(ledger).collect()}
@@ -157,3 +158,26 @@ def test_timed_batches(spark, scratch):
     assert [(r.file_count, r.files_loaded, r.rows_loaded) for r in got] == [(3, 3, 3)]
     assert got[0].seconds > 0 and got[0].job_count > 5 and got[0].rows_per_second == pytest.approx(3 / got[0].seconds)
     assert spark.sparkContext.getLocalProperty("spark.jobGroup.id") is None
+
+
+TEXTS = {
+    "windows-1252": "Café “Łódź” – 5 € für Åse Øst, São João",
+    "ISO-8859-15": "Crème brûlée 5 €, œufs à la coque, garçon",
+    "IBM850": "Größe, Straße, mañana; João, Ægir, très élégant",
+    "windows-1257": "Šiauliai, Kaišiadorys; žmonių teisės, Rīga, Jūrmala, ceļš, sąžinė",
+}
+
+
+def test_character_sets_are_told_apart(spark, scratch):
+    files = {f"{name}.csv": f"a,b\n{text.replace(',', ';')},1\n".encode(name, "replace") for name, text in TEXTS.items()}
+    files |= {"utf.csv": "a,b\né漢,1\n".encode(), "plain.csv": b"a,b\nx,1\n", "bom.csv": "a,b\né,1\n".encode("utf-16")}
+    frame = _bytes_frame(spark, list(files.items())).withColumn("modified_at", F.lit(DAY))
+    run = (os.path.join(scratch, "rows"), os.path.join(scratch, "audit"), "e1", "me")
+    got = {r.file_path: r for r in load_exports(spark, frame, ExportSettings(None), *run, as_landed=True).collect()}
+    assert set(got) == set(files)
+    for name, text in TEXTS.items():
+        row = got[f"{name}.csv"]
+        assert row.a == text.replace(",", ";").encode(name, "replace").decode(name), row.encoding
+    assert (got["utf.csv"].a, got["plain.csv"].encoding, got["bom.csv"].a) == ("é漢", "utf-8", "é")
+    properties = {json.loads(r.file_properties)["encoding"] for r in spark.read.parquet(run[1]).collect()}
+    assert properties == {r.encoding for r in got.values()}
