@@ -12,10 +12,13 @@ from test_sources_and_pipelines import FREIGHT, _bytes_frame, _registry, _write,
 
 from tidewater.functions.types import struct_from_fields
 from tidewater.operators.copies import resent_files
-from tidewater.operators.sinks import swap_table
+from tidewater.operators.contracts import diff_schemas, schema_catalog, version_pairs
+from tidewater.operators.monitor import recent_issues
+from tidewater.operators.sinks import overwrite_table, swap_table
 from tidewater.plans import batch as B
 from tidewater.plans import feed_files as FF
 from tidewater.plans.exports import ExportSettings, load_exports
+from tidewater.plans.profiled import ProfiledConfig, ingest_profiled
 from tidewater.plans.rebuild import newest_rows, rebuild_newest
 from tidewater.plans.reconcile import reconciled
 from tidewater.sources import files as S
@@ -181,3 +184,57 @@ def test_character_sets_are_told_apart(spark, scratch):
     assert (got["utf.csv"].a, got["plain.csv"].encoding, got["bom.csv"].a) == ("é漢", "utf-8", "é")
     properties = {json.loads(r.file_properties)["encoding"] for r in spark.read.parquet(run[1]).collect()}
     assert properties == {r.encoding for r in got.values()}
+
+
+def test_profiled_file_passes_or_fails_the_drift_gate(spark, scratch):
+    body = b"Supplier Master Id,Part Number,Invoice Net Amount,Cost Center\n S1 ,P1,$5.00,X\n S1 ,P1,$5.00,X\nS2,P2,(2.00),Y\n"
+    strange = b"a;b\n1;2\n"
+    files = _bytes_frame(spark, [("in/ap_1.csv", body), ("in/zz_1.csv", strange)]).withColumn("modified_at", F.lit(DAY))
+    database = f"gate_{os.path.basename(scratch).replace('-', '_')}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/db'")
+    spark.createDataFrame([("S0", "P0", "1")], "supplier_master_id string, part_number string, invoice_net_amount string") \
+        .write.format("parquet").saveAsTable(f"{database}.bronze")
+
+    def run(prefix):
+        return ingest_profiled(spark, files, ProfiledConfig(prefix), f"{database}.bronze", f"{database}.domain", None).first()
+
+    accepted = run("in/ap_")
+    assert (accepted.status, accepted.gate_status, accepted.rows_before, accepted.rows_after) == ("SUCCESS", "appended", 1, 3)
+    assert (accepted.rows_read, accepted.duplicates_removed, accepted.total_spend) == (3, 1, 3)
+    rows = {(r.supplier_master_id, r.cost_center) for r in spark.table(f"{database}.bronze").collect()}
+    assert rows == {("S0", None), ("S1", "X"), ("S2", "Y")}
+    refused = run("in/zz_")
+    assert (refused.status, refused.gate_status, refused.rows_before, refused.rows_after) == ("REFUSED", "too_few_shared", 3, 3)
+    assert spark.table(f"{database}.bronze").count() == 3
+
+
+def test_every_pair_of_schema_versions_gives_a_row(spark):
+    rows = [("d", v, True, text, None, None, None) for v, text in ((1, '{"fields":[]}'), (2, '{"fields":[]}'), (3, '{"fields":[{"name":"a","type":"LongType()"}]}'))]
+    registry = spark.createDataFrame(rows, "domain string, schema_version int, is_active boolean, schema_json string, "
+                                     "file_pattern string, partition_by string, zorder_by string")
+    left, right, pairs = version_pairs(registry)
+    got = diff_schemas(left, right, ["domain", "left_version", "right_version"], pairs=pairs).collect()
+    assert sorted(map(tuple, got)) == [("d", 1, 2, [], [], []), ("d", 2, 3, [], ["a"], [])]
+
+
+def test_overwriting_replaces_rows_and_columns(spark, scratch):
+    name = f"over_{os.path.basename(scratch).replace('-', '_')}.t"
+    overwrite_table(spark.createDataFrame([(1, "a")], "k int, v string"), name, f"{scratch}/db")
+    result = overwrite_table(spark.createDataFrame([(2, 3.5), (4, None)], "k int, w double"), name, f"{scratch}/db")
+    assert result.rows_written == 2 and spark.table(name).columns == ["k", "w"]
+    assert {tuple(r) for r in spark.table(name).collect()} == {(2, 3.5), (4, None)}
+
+
+def test_catalogs_list_columns_in_order(spark):
+    frame = spark.createDataFrame([], "b decimal(18,2), `a b` array<int>")
+    got = [tuple(r) for r in schema_catalog(spark, {"x": frame.schema}).orderBy("position").collect()]
+    assert got == [("x", 1, "b", "decimal(18,2)"), ("x", 2, "a b", "array<int>")]
+
+
+def test_recent_issues_are_errors_and_warnings_newest_first(spark):
+    at = dt.datetime(2024, 5, 31)
+    rows = [("e1", "d", "FAILED", "ERROR", at, "one"), ("e2", "d", "WARNING", "WARNING", at + dt.timedelta(hours=1), "two"),
+            ("e3", "d", "SUCCESS", None, at, None), ("e4", "d", "FAILED", "ERROR", at - dt.timedelta(days=9), "old")]
+    outcomes = spark.createDataFrame(rows, "execution_id string, domain string, outcome string, severity string, notice_time timestamp_ntz, message string")
+    got = recent_issues(outcomes, "2024-06-01 00:00:00", 7).collect()
+    assert [r.message for r in got] == ["two", "one"]

@@ -2,8 +2,11 @@
 file bytes), filters and column pruning reaching the Parquet scan, and
 partial limits before shuffles for newest-row-per-key."""
 
+import os
+
 import pytest
 
+from tidewater.operators.dedup import dedup_latest, tender_time
 from tidewater.plans import feed_tables, history, landing
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -33,7 +36,8 @@ def test_python_only_for_decoding(spark, sf001):
 
 
 def test_newest_row_per_key_limits_before_shuffle(spark, sf001):
-    plan = _plan(feed_tables.dedup_latest(spark, sf001))
+    loads = spark.read.parquet(f"{sf001}/freight_loads.parquet")
+    plan = _plan(dedup_latest(loads, ["load_number"], tender_time(), tiebreak=["file_modified_at", "file_path"])[0])
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
@@ -43,7 +47,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<file_path:string>" in plan
 
 
-def test_jobs_append_to_their_ledgers(spark, sf001, scratch):
+def test_jobs_record_each_run_once(spark, sf001, scratch):
     from tidewater.plans import feed_tables, history
     from tidewater.tables import table
 
@@ -53,14 +57,19 @@ def test_jobs_append_to_their_ledgers(spark, sf001, scratch):
     audit = history.batch_audit(spark, sf001, scratch)
     runs = audit.count()
     assert runs == table(spark, sf001, "ingest_runs").select("execution_id").distinct().count()
-    assert history.batch_audit(spark, sf001, scratch).count() == 2 * runs
+    assert history.batch_audit(spark, sf001, scratch).count() == runs
     attempts = table(spark, sf001, "run_files").count()
-    assert ledger("batch_files").count() == 2 * attempts
+    assert ledger("batch_files").count() == attempts
     assert history.file_audit(spark, sf001, scratch).count() == attempts
     outcomes = history.run_outcomes(spark, sf001, scratch)
     assert ledger("notifications").count() == outcomes.where("severity is not null").count() > 0
     assert history.file_cost(spark, sf001, scratch).count() == ledger("costs").count() > 0
 
+    # Reports write nothing.
+    before = sorted(os.listdir(scratch))
+    assert history.recent_issues(spark, sf001).count() > 0 and history.failed_files(spark, sf001).count() > 0
+    assert sorted(os.listdir(scratch)) == before
+
     lines = table(spark, sf001, "invoice_lines")
     kept = feed_tables.dedup_exact(spark, sf001, scratch).count()
     assert tuple(ledger("dedup_exact").first()) == (lines.count(), kept, lines.count() - kept)

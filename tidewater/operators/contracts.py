@@ -131,21 +131,28 @@ def check_contract(catalog: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ diffs
-def diff_schemas(left: DataFrame, right: DataFrame, keys: list[str], ignore_case: bool = False) -> DataFrame:
+def diff_schemas(left: DataFrame, right: DataFrame, keys: list[str], ignore_case: bool = False,
+                 pairs: DataFrame | None = None) -> DataFrame:
     """Compare pairs of schemas given as long tables ``keys..., column_name,
     data_type``: names only on the left, only on the right, and shared names
-    whose types differ ('name: lefttype != righttype'), each sorted."""
+    whose types differ ('name: lefttype != righttype'), each sorted.  ``pairs``
+    lists the keys to report; without it, pairs of two empty schemas give none."""
     norm = F.lower if ignore_case else (lambda c: c)
     lt = left.select(*keys, norm(F.col("column_name")).alias("__name"), F.col("data_type").alias("__lt"))
     rt = right.select(*keys, norm(F.col("column_name")).alias("__name"), F.col("data_type").alias("__rt"))
     both = lt.join(rt, keys + ["__name"], "full_outer")
     mismatch = F.when(F.col("__lt").isNotNull() & F.col("__rt").isNotNull() & (F.col("__lt") != F.col("__rt")),
                       F.concat(F.col("__name"), F.lit(": "), F.col("__lt"), F.lit(" != "), F.col("__rt")))
-    return both.groupBy(*keys).agg(
+    found = both.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.when(F.col("__rt").isNull(), F.col("__name")))).alias("only_left"),
         F.array_sort(F.collect_list(F.when(F.col("__lt").isNull(), F.col("__name")))).alias("only_right"),
         F.array_sort(F.collect_list(mismatch)).alias("mismatched"),
     )
+    if pairs is None:
+        return found
+    none = F.array().cast("array<string>")
+    return pairs.select(*keys).distinct().join(found, keys, "left").select(
+        *keys, *[F.coalesce(c, none).alias(c) for c in ("only_left", "only_right", "mismatched")])
 
 
 # ------------------------------------------------------------------ drift
@@ -261,10 +268,10 @@ def domain_schema(registry: DataFrame, domain: str, version: int | None = None)
     return r0["schema_version"], struct_from_fields(fields), hints
 
 
-def version_pairs(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+def version_pairs(registry: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Long field tables for each (domain, version) as the left side and the
     next higher version of the same domain as the right side, keyed by
-    ``domain, left_version, right_version``."""
+    ``domain, left_version, right_version``; and all these keys."""
     fields = registry_fields(registry)
     versions = registry.select("domain", "schema_version").distinct()  # also those without fields
     w = Window.partitionBy("domain").orderBy("schema_version")
@@ -274,4 +281,4 @@ def version_pairs(registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     f = fields.select("domain", "schema_version", F.col("field_name").alias("column_name"), "data_type")
     left = pairs.join(f.withColumnRenamed("schema_version", "left_version"), ["domain", "left_version"])
     right = pairs.join(f.withColumnRenamed("schema_version", "right_version"), ["domain", "right_version"])
-    return left, right
+    return left, right, pairs

@@ -14,8 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..tables import path_exists
 from ..util import base_name, extension, seconds_between
 
+# Partitions of a ledger.
+LEDGER_BUCKETS = 8
 BYTES_PER_MB = 1_048_576.0
 
 
@@ -70,6 +73,25 @@ def appended(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def recorded(rows: DataFrame, path: str) -> DataFrame:
+    """Put rows into the ledger at ``path``, in place of what it holds of the
+    same executions, so a repeated run leaves one row per key; returns the whole
+    ledger.
+
+    A ledger is partitioned by a hash of the execution.  Only the partitions
+    that the rows belong to are written anew, each swapped in when it is done.
+    """
+    spark = rows.sparkSession
+    new = rows.withColumn("bucket", F.pmod(F.xxhash64("execution_id"), F.lit(LEDGER_BUCKETS)).cast("int"))
+    schema = new.schema
+    if path_exists(spark, path):
+        held = spark.read.schema(schema).parquet(path).join(new.select("bucket").distinct(), "bucket", "left_semi")
+        new = new.unionByName(held.join(new.select("execution_id").distinct(), "execution_id", "left_anti"))
+    (new.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+    return spark.read.schema(schema).parquet(path).select(*rows.columns)
+
+
 def batch_files(run_files: DataFrame) -> DataFrame:
     """The batch-files detail ledger: one row per file of each execution with
     its exact row count."""

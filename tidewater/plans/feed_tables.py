@@ -118,8 +118,9 @@ def align_to_schema(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_exact(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
     """Invoice lines without fully repeated rows; the row counts before and
     after are appended to the ``dedup_exact`` ledger below ``ledgers``."""
-    rows, report = D.dedup_exact(_t(spark, folder, "invoice_lines"))
-    L.appended(report, f"{ledgers or new_workspace(spark, 'ledgers')}/dedup_exact")
+    ledgers = ledgers or new_workspace(spark, "ledgers")
+    rows, report = D.written_exact(_t(spark, folder, "invoice_lines"), new_workspace(spark, "distinct"))
+    L.appended(report, f"{ledgers}/dedup_exact")
     return rows
 
 
@@ -127,9 +128,10 @@ def dedup_latest(spark: SparkSession, folder: str, ledgers: str | None = None) -
     """Newest tender per load within one batch of all freight rows; the number
     of removed rows is appended to the ``dedup_latest`` ledger below ``ledgers``."""
     df = _t(spark, folder, "freight_loads")
-    rows, report = D.dedup_latest(df, ["load_number"], D.tender_time(), "keep_latest",
-                                  tiebreak=["file_modified_at", "file_path"])
-    L.appended(report, f"{ledgers or new_workspace(spark, 'ledgers')}/dedup_latest")
+    ledgers = ledgers or new_workspace(spark, "ledgers")
+    rows, report = D.written_latest(df, ["load_number"], D.tender_time(), ["file_modified_at", "file_path"],
+                                    new_workspace(spark, "newest"))
+    L.appended(report, f"{ledgers}/dedup_latest")
     return rows
 
 
@@ -231,9 +233,9 @@ def check_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def diff_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Each registry version against the next higher version of its domain."""
-    left, right = K.version_pairs(_t(spark, folder, "schema_registry"))
+    left, right, pairs = K.version_pairs(_t(spark, folder, "schema_registry"))
     keys = ["domain", "left_version", "right_version"]
-    out = K.diff_schemas(left, right, keys, ignore_case=False)
+    out = K.diff_schemas(left, right, keys, ignore_case=False, pairs=pairs)
     return out.select("domain", F.col("left_version").cast("int"), F.col("right_version").cast("int"),
                       "only_left", "only_right", "mismatched")
 

@@ -3,9 +3,10 @@ reports.  Each takes ``(spark, folder)`` where ``folder`` holds the
 ``ingest_runs``, ``run_files``, ``file_claims`` and ``compute_rates``
 tables, and returns the report as a DataFrame.
 
-The jobs that write a ledger append to ``<ledgers>/<ledger name>`` and return
-that ledger; without ``ledgers`` they start one in a new folder below the
-session's checkpoint folder.
+The jobs that write a ledger replace their executions' rows in
+``<ledgers>/<ledger name>`` and return that ledger; without ``ledgers`` they
+start one in a new folder below the session's checkpoint folder.  Reports write
+nothing.
 
 Report parameters (the clock ``as_of`` and windows) are module constants so
 the reports are reproducible; callers wanting live reports pass their own
@@ -53,18 +54,26 @@ def _batch_audit(spark, folder):
     return L.batch_audit(_runs(spark, folder), _files(spark, folder))
 
 
+def _file_audit(spark, folder):
+    return L.file_audit(_files(spark, folder), _runs(spark, folder))
+
+
+def _outcomes(spark, folder):
+    return L.run_outcomes(_runs(spark, folder), _files(spark, folder))
+
+
 def batch_audit(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
     """One audit row per execution of the history, after the ``batch_files``
     ledger has got one detail row per file."""
     ledgers = ledgers or new_workspace(spark, "ledgers")
-    L.appended(L.batch_files(_files(spark, folder)), f"{ledgers}/batch_files")
-    return L.appended(_batch_audit(spark, folder), f"{ledgers}/batch_audit")
+    L.recorded(L.batch_files(_files(spark, folder)), f"{ledgers}/batch_files")
+    return L.recorded(_batch_audit(spark, folder), f"{ledgers}/batch_audit")
 
 
 def file_audit(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
     """One audit row per file attempt, failures included."""
     ledgers = ledgers or new_workspace(spark, "ledgers")
-    return L.appended(L.file_audit(_files(spark, folder), _runs(spark, folder)), f"{ledgers}/file_audit")
+    return L.recorded(_file_audit(spark, folder), f"{ledgers}/file_audit")
 
 
 def file_throughput(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,9 +93,9 @@ def files_in_flight(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
     """Each finished or failed run's exit status and the notice it raises;
-    the notices are appended to the ``notifications`` ledger."""
-    outcomes = L.run_outcomes(_runs(spark, folder), _files(spark, folder))
-    L.appended(L.notifications(outcomes), f"{ledgers or new_workspace(spark, 'ledgers')}/notifications")
+    the notices are recorded in the ``notifications`` ledger."""
+    outcomes = _outcomes(spark, folder)
+    L.recorded(L.notifications(outcomes), f"{ledgers or new_workspace(spark, 'ledgers')}/notifications")
     return outcomes
 
 
@@ -102,7 +111,7 @@ def run_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_cost(spark: SparkSession, folder: str, ledgers: str | None = None) -> DataFrame:
     """The cost ledger: run cost spread evenly over its files, plus storage cost."""
-    return L.appended(_costs(spark, folder), f"{ledgers or new_workspace(spark, 'ledgers')}/costs")
+    return L.recorded(_costs(spark, folder), f"{ledgers or new_workspace(spark, 'ledgers')}/costs")
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,12 +132,12 @@ def daily_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Error and warning notices of the last seven days, newest first."""
-    return M.recent_issues(run_outcomes(spark, folder), AS_OF, LOOKBACK_DAYS)
+    return M.recent_issues(_outcomes(spark, folder), AS_OF, LOOKBACK_DAYS)
 
 
 def failed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every failed file attempt, newest first, with its error."""
-    return M.failed_files(file_audit(spark, folder), _files(spark, folder))
+    return M.failed_files(_file_audit(spark, folder), _files(spark, folder))
 
 
 def cost_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
