@@ -3,12 +3,16 @@
 Each text is a multiset of five-word runs.  Texts with the same words are one
 to begin with, so any number of exact copies costs one comparison.  Of the
 others, those that share a band of their weighted MinHash signatures meet in a
-bucket.  Each member is first compared with the bucket's smallest doc_id, and
-with that of the part of the bucket that shares the next band too; that joins
-most classes, since one link is enough.  Members of a bucket that are still in
-different classes are then compared with each other, more of them in each round,
-until every pair of a bucket is in one class, was compared, or differs too much
-in length.  Every comparison counts the exact multiset overlap of both whole
+bucket, where each is compared with the smallest doc_id, and with that of the
+part of the bucket that shares the next band too.  That joins most classes, since
+one link is enough.
+
+Buckets whose members are still in different classes hold texts of one mould that
+differ in their details.  Their members get many keys of twice as many registers,
+which texts of similarity 0.8 still share but less similar ones hardly do, and
+are compared with the most typical text of each finer bucket: the one that shares
+most keys with others.  So comparisons grow in proportion to a bucket, not with
+its square.  Every comparison counts the exact multiset overlap of both whole
 texts.
 """
 
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.bagminhash import REGISTERS, signatures, similarities
@@ -34,8 +38,10 @@ SIMILAR = 0.8
 #: probability of 0.9998, texts of similarity 0.5 with one of 0.25.
 ROWS = 7
 BANDS = REGISTERS // ROWS
-#: How many times more members of a bucket each round compares with the others.
-GROWTH = 4
+#: Texts of similarity 0.8 share one of 96 keys of 14 registers with a
+#: probability of 0.987, texts of similarity 0.5 with one of 0.006.
+FINE_ROWS = 14
+FINE_KEYS = 96
 
 
 def word_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -52,8 +58,7 @@ def word_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two digests, the number of word runs and the bands of every text; no
-    bands without words."""
+    """Two digests and the bands of every text; no bands without words."""
     for part in parts(batches):
         words = Words(part.column("text"))
         digest = lambda name, base: sequence_hashes(words.hashes, words.first, name, base).view(np.int64)
@@ -62,14 +67,12 @@ def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.zeros((n, BANDS), dtype=np.uint64)
         for row in range(ROWS):
             bands = mixed(bands + np.ascontiguousarray(points[:, :, row]).view(np.uint64))
-        counts = np.diff(words.first)
-        some = counts > 0
+        some = np.diff(words.first) > 0
         offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [part.column("id"), pa.array(digest("d1", 0xE7037ED1A0B428DB)),
-             pa.array(digest("d2", 0x8EBC6AF09C88C6E3)), pa.array(np.maximum(counts - GRAM + 1, some).astype(np.int64)),
-             pa.ListArray.from_arrays(offsets, pa.array(bands[some].reshape(-1).view(np.int64)))],
-            names=["id", "d1", "d2", "runs", "bands"])
+             pa.array(digest("d2", 0x8EBC6AF09C88C6E3)), pa.ListArray.from_arrays(offsets, pa.array(bands[some].reshape(-1).view(np.int64)))],
+            names=["id", "d1", "d2", "bands"])
 
 
 def meeting(bits: np.ndarray):
@@ -82,8 +85,8 @@ def meeting(bits: np.ndarray):
             text, band = np.nonzero(passing(bits, keys.view(np.uint64)))
             after = np.column_stack([keys[:, 1:], np.zeros(len(keys), np.int64)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("first").take(pa.array(text)), batch.column("runs").take(pa.array(text)), pa.array(band.astype(np.int32)), pa.array(keys[text, band]),
-                 pa.array(after[text, band])], names=["first", "runs", "band", "key", "next"])
+                [batch.column("first").take(pa.array(text)), pa.array(band.astype(np.int32)), pa.array(keys[text, band]),
+                 pa.array(after[text, band])], names=["first", "band", "key", "next"])
 
     return run
 
@@ -103,33 +106,35 @@ def centres(members: DataFrame, *key: str) -> DataFrame:
         "centre != last").drop("last")
 
 
+def finely_keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's keys of FINE_ROWS registers: ``first`` and ``fine``."""
+    taken = np.stack([np.random.default_rng(key).permutation(REGISTERS)[:FINE_ROWS] for key in range(FINE_KEYS)])
+    for part in parts(batches):
+        points = signatures(*word_runs(Words(part.column("text"))), part.num_rows).view(np.uint64)
+        keys = np.arange(FINE_KEYS, dtype=np.uint64) + np.zeros((part.num_rows, 1), dtype=np.uint64)
+        for row in range(FINE_ROWS):
+            keys = mixed(keys + points[:, taken[:, row]])
+        owner = pa.array(np.repeat(np.arange(part.num_rows), FINE_KEYS))
+        yield pa.RecordBatch.from_arrays([part.column("id").take(owner), pa.array(keys.reshape(-1).view(np.int64))], names=["first", "fine"])
+
+
 def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several classes, numbered within their
-    bucket class by class, the largest class last.  ``centres``: how many come
-    before that class; each pair of different classes has one of them."""
+    """The members (``first``) of buckets that hold several classes, with their class."""
     sorted_ = members.join(classes, F.col("first") == F.col("node"), "left").select(
-        "band", "key", "first", "runs", F.coalesce("component", "first").alias("class"))
+        "band", "key", "first", F.coalesce("component", "first").alias("class"))
     several = sorted_.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    bucket = Window.partitionBy("band", "key")
-    return (sorted_.join(several, ["band", "key"], "left_semi")
-            .withColumn("size", F.count("*").over(Window.partitionBy("band", "key", "class")))
-            .withColumn("rank", F.row_number().over(bucket.orderBy("size", "class", "first")))
-            .withColumn("centres", F.count("*").over(bucket) - F.max("size").over(bucket)).drop("size"))
-
-
-def unmet(mixed_: DataFrame, merged: DataFrame, low: int, high: int, similar: float) -> DataFrame:
-    """Pairs of members that are in different classes, one of them numbered
-    from ``low`` to below ``high`` and the other later, and that are near enough
-    in length: first, centre (the smaller id) and their classes a and b."""
-    now = mixed_.join(merged, F.col("class") == F.col("node"), "left").select(
-        "band", "key", "rank", "centres", "runs", F.coalesce("component", "class").alias("now"), F.struct("first", "class").alias("who"))
-    chosen = now.where((F.col("rank") >= low) & (F.col("rank") < high) & (F.col("rank") <= F.col("centres"))).select(
-        "band", "key", *(F.col(c).alias(f"{c}_") for c in ("rank", "runs", "now", "who")))
-    near = F.least("runs", "runs_") / F.greatest("runs", "runs_") >= similar
-    pairs = now.join(chosen, ["band", "key"]).where((F.col("rank") > F.col("rank_")) & (F.col("now") != F.col("now_")) & near)
-    return (pairs.select(F.greatest("who", "who_").alias("one"), F.least("who", "who_").alias("two")).distinct()
-            .select(F.col("one.first").alias("first"), F.col("two.first").alias("centre"),
-                    F.col("one.class").alias("a"), F.col("two.class").alias("b")))
+    return sorted_.join(several, ["band", "key"], "left_semi").select("first", "class").distinct()
+
+
+def typical(keys: DataFrame) -> DataFrame:
+    """Pairs ``first, centre``: every text with the most typical one of each of
+    its finer buckets (of equal ones, that of the greatest id)."""
+    sizes = keys.groupBy("fine").agg(F.count("*").alias("size")).where("size > 1")
+    shared = keys.join(sizes, "fine")
+    weights = shared.groupBy("first").agg(F.sum("size").alias("weight"))
+    chosen = shared.join(weights, "first").groupBy("fine").agg(F.max(F.struct("weight", "first")).alias("most"))
+    return (shared.join(chosen, "fine").select("first", F.col("most.first").alias("centre"))
+            .where("first != centre").distinct())
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -151,15 +156,15 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select(F.col("doc_id").alias("id"), ended(F.col("text")).alias("text"))
-    signs = written(texts.mapInArrow(signed, f"id {kind}, d1 bigint, d2 bigint, runs bigint, bands array<bigint>"), "signs")
+    signs = written(texts.mapInArrow(signed, f"id {kind}, d1 bigint, d2 bigint, bands array<bigint>"), "signs")
     worded = signs.where("id is not null and size(bands) > 0")
     unlike = written(worded.groupBy("d1", "d2").agg(
-        F.min("id").alias("first"), F.first("runs").alias("runs"), F.first("bands").alias("bands")), "unlike")
+        F.min("id").alias("first"), F.first("bands").alias("bands")), "unlike")
 
     keys = unlike.select("first", F.posexplode("bands").alias("band", "key"))
     firsts = written(centres(keys, "band", "key"), "centres")
-    crowded = unlike.select("first", "runs", "bands").mapInArrow(
-        meeting(bitmap(firsts.select(F.col("key").alias("hash")))), f"first {kind}, runs bigint, band int, key bigint, next bigint")
+    crowded = unlike.select("first", "bands").mapInArrow(
+        meeting(bitmap(firsts.select(F.col("key").alias("hash")))), f"first {kind}, band int, key bigint, next bigint")
     members = written(crowded.join(firsts, ["band", "key"]), "members")
     # Two keys in a row split a bucket further, so that the members of a large
     # one also meet others than its first.
@@ -172,28 +177,21 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     met = written(wanted.drop("hash").join(ids, "id", "left_semi"), "texts")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        """``a`` and ``b`` of the pairs whose texts are similar."""
+        """The pairs whose texts are similar, as ``a`` and ``b``."""
         sides = (pairs.join(met.withColumnRenamed("id", "first"), "first")
                  .join(met.select(F.col("id").alias("centre"), F.col("text").alias("other")), "centre"))
-        found = sides.select("a", "b", "text", "other").mapInArrow(compared, f"a {kind}, b {kind}, similarity double")
+        found = sides.select(F.col("first").alias("a"), F.col("centre").alias("b"), "text", "other").mapInArrow(compared, f"a {kind}, b {kind}, similarity double")
         return found.where(F.col("similarity") >= similar).select("a", "b")
 
-    classes = components(alike(pairs.select("first", "centre", F.col("first").alias("a"), F.col("centre").alias("b"))))
-    mixed_ = written(unsettled(members, classes), "mixed")
-    most = mixed_.agg(F.max("centres")).first()[0] or 0
-    tried, links = pairs, pairs.select(F.col("first").alias("a"), F.col("centre").alias("b")).limit(0)
-    merged = links.toDF("node", "component")
-    low = 1
-    while low <= most:
-        pairs = written(unmet(mixed_, merged, low, low * GROWTH, similar).join(tried, ["first", "centre"], "left_anti"), f"pairs-{low}")
-        more = written(alike(pairs).distinct(), f"links-{low}")
-        tried = tried.union(pairs.select("first", "centre"))
-        if not more.isEmpty():
-            links = links.union(more)
-            merged = components(links)
-        low *= GROWTH
-    classes = classes.join(merged.toDF("class", "whole"), F.col("component") == F.col("class"), "full").select(
-        F.coalesce("node", "class").alias("node"), F.coalesce("whole", "component").alias("component"))
+    links = written(alike(pairs), "links")
+    classes = components(links)
+    open_ = written(unsettled(members, classes), "unsettled")
+    fine = met.join(open_, F.col("id") == F.col("first"), "left_semi").mapInArrow(finely_keyed, f"first {kind}, fine bigint")
+    sides = typical(written(fine, "fine")).join(open_, "first").join(open_.toDF("centre", "other"), "centre")
+    further = written(sides.where("class != other").select("first", "centre").join(pairs, ["first", "centre"], "left_anti"), "further")
+    more = written(alike(further), "more-links")
+    if not more.isEmpty():
+        classes = components(links.union(more))
 
     firsts = (unlike.select("d1", "d2", "first").join(classes, F.col("first") == F.col("node"), "left")
               .select("d1", "d2", F.coalesce("component", "first").alias("class_id")))
