@@ -108,7 +108,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     nothing.  Rows that repeat both doc_id and text count once.
 
     Returns per document doc_id, n_words, n_hit (words inside any shared
-    window), n_items and items (sorted item_ids as strings) and contaminated.
+    window), n_items and items (sorted item_ids as strings), contaminated and
+    text_hash (xxhash64 of the text, which tells rows of one doc_id apart).
     """
     ship_package()
     item_type = dict(items.dtypes)["item_id"]
@@ -142,7 +143,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set("item")).alias("items"))
             .select(F.col("id").alias("doc_id"), "n_words", covered.alias("n_hit"),
                     F.size("items").cast("bigint").alias("n_items"), "items",
-                    (F.size("spans") > 0).alias("contaminated")))
+                    (F.size("spans") > 0).alias("contaminated"), F.col("version").alias("text_hash")))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

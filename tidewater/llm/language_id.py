@@ -163,12 +163,13 @@ def predicting(model: Model):
 def identify(texts: DataFrame, model: Model) -> DataFrame:
     """Predict the language of every row from its column ``text`` alone.
 
-    The other columns come back with lang_pred, score (0 to 1) and ambiguous.
+    The other columns come back with lang_pred, score (0 to 1) and ambiguous;
+    columns of these names are replaced.
     Texts that are null or without a letter get ``und`` and score 0, as does
     everything if the model knows no language.
     """
     ship_package()
-    others = [c for c in texts.columns if c != "text"]
+    others = [c for c in texts.columns if c not in ("text", "lang_pred", "score", "ambiguous")]
     schema = texts.select(*(F.col(f"`{c}`") for c in others)).schema
     schema = schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
     return texts.select(*(F.col(f"`{c}`") for c in others), ended(F.col("text")).alias("text")).mapInArrow(

@@ -95,7 +95,7 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     ``batches`` batches in the order of doc_id, so that lines of a batch that
     an earlier one had are repeats.  All rows and columns come back, with
     ``text`` reduced to the kept lines joined by line feeds, and with
-    ``n_lines`` and ``n_dropped`` appended.  A null text counts as one empty
+    ``n_lines`` and ``n_dropped`` appended (columns of these names are replaced).  A null text counts as one empty
     line.  Rows of one doc_id are one document: they don't make a line a repeat.
     Rows without a doc_id keep all their lines.
     """
@@ -118,18 +118,21 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
     owned = reduce(DataFrame.union, runs.runs()).select(*pair(F.col("owner")))
     repeats = (lines.select("doc_id", "version", "at", *pair(F.col("doc_id")))
                .join(owned, ["p1", "p2"], "left_anti")
-               .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-               .agg(F.collect_set("at").alias("_gone")))
+               .groupBy("doc_id", "version").agg(F.collect_set("at").alias("at")))
+    # Under one name that no column of docs has.
+    name = "_" * (1 + max(map(len, docs.columns)))
+    repeats = repeats.select(F.struct("doc_id", "version", "at").alias(name))
+    owner, gone = F.col(name), F.col(name)["at"]
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.join(repeats, (F.col("doc_id") == F.col("_id")) & (F.xxhash64(text) == F.col("_version")), "left")
+    found = docs.join(repeats, (F.col("doc_id") == owner["doc_id"]) & (F.xxhash64(text) == owner["version"]), "left")
     # The outer transform binds the split text once, for the inner one to index.
     kept = F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)), "\n"))
-    shown = [F.when(F.col("_gone").isNull(), text).otherwise(kept[0]).alias("text")
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
+    shown = [F.when(gone.isNull(), text).otherwise(kept[0]).alias("text")
              if c == "text" else F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return found.select(*shown, F.size(F.split(text, "\n")).cast("bigint").alias("n_lines"),
-                        F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint").alias("n_dropped"))
+                        F.coalesce(F.size(gone), F.lit(0)).cast("bigint").alias("n_dropped"))
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

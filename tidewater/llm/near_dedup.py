@@ -70,9 +70,9 @@ def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = np.diff(words.first) > 0
         offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [part.column("id"), pa.array(digest("d1", 0xE7037ED1A0B428DB)),
+            [part.column("id"), part.column("text_hash"), pa.array(digest("d1", 0xE7037ED1A0B428DB)),
              pa.array(digest("d2", 0x8EBC6AF09C88C6E3)), pa.ListArray.from_arrays(offsets, pa.array(bands[some].reshape(-1).view(np.int64)))],
-            names=["id", "d1", "d2", "bands"])
+            names=["id", "text_hash", "d1", "d2", "bands"])
 
 
 def meeting(bits: np.ndarray):
@@ -142,8 +142,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     more, directly or through others.
 
     ``docs`` needs doc_id and text.  Returns one row per input row: doc_id,
-    class_id (the smallest doc_id of the class) and kept (whether it is that
-    one).  Texts without a word, null ones among them, are alike to nothing, as
+    class_id (the smallest doc_id of the class), kept (whether it is that one)
+    and text_hash (xxhash64 of the text, which tells rows of one doc_id apart).  Texts without a word, null ones among them, are alike to nothing, as
     are rows without a doc_id.  Rows of one doc_id are one document.
     """
     ship_package()
@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select(F.col("doc_id").alias("id"), ended(F.col("text")).alias("text"))
-    signs = written(texts.mapInArrow(signed, f"id {kind}, d1 bigint, d2 bigint, bands array<bigint>"), "signs")
+    hashed = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), ended(F.col("text")).alias("text"))
+    signs = written(hashed.mapInArrow(signed, f"id {kind}, text_hash bigint, d1 bigint, d2 bigint, bands array<bigint>"), "signs")
     worded = signs.where("id is not null and size(bands) > 0")
     unlike = written(worded.groupBy("d1", "d2").agg(
         F.min("id").alias("first"), F.first("bands").alias("bands")), "unlike")
@@ -195,10 +196,10 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     firsts = (unlike.select("d1", "d2", "first").join(classes, F.col("first") == F.col("node"), "left")
               .select("d1", "d2", F.coalesce("component", "first").alias("class_id")))
-    alone = signs.where("id is null or size(bands) = 0").select("id", F.col("id").alias("class_id"))
-    found = worded.select("id", "d1", "d2").join(firsts, ["d1", "d2"]).select("id", "class_id").union(alone)
+    alone = signs.where("id is null or size(bands) = 0").select("id", "text_hash", F.col("id").alias("class_id"))
+    found = worded.select("id", "text_hash", "d1", "d2").join(firsts, ["d1", "d2"]).select("id", "text_hash", "class_id").union(alone)
     return found.select(F.col("id").alias("doc_id"), "class_id",
-                        F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept"))
+                        F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept"), "text_hash")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

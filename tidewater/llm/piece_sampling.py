@@ -100,8 +100,8 @@ def encode(docs: DataFrame, pieces: Pieces, k: int = 2) -> DataFrame:
 
 
 def decode(rows: DataFrame, pieces: Pieces) -> DataFrame:
-    """The texts of the column ``ids``; the other columns come back as they
-    are.  Null ids give null."""
+    """The texts of the column ``ids`` as ``text``, in place of a column of that
+    name; the other columns come back as they are.  Null ids give null."""
     ship_package()
     texts = pieces.texts
 
@@ -112,7 +112,7 @@ def decode(rows: DataFrame, pieces: Pieces) -> DataFrame:
             others = [c for c in batch.schema.names if c != "ids"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(found, pa.string())], names=[*others, "text"])
 
-    others = rows.drop("ids").schema
+    others = rows.drop("ids", "text").schema
     return rows.select(*(F.col(f"`{c}`") for c in others.names), "ids").mapInArrow(run, others.add("text", "string"))
 
 
