@@ -52,17 +52,22 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return unpacked(drop_repeated_lines(packed(docs, "doc_id", "text")), docs)
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose doc_id and text (by ``text_hash``) aren't in ``gone``."""
+    name = "_" * (1 + max(map(len, docs.columns)))
+    keys = gone.select(F.struct("doc_id", "text_hash").alias(name)).distinct()
+    same = (F.col("doc_id") == F.col(name)["doc_id"]) & (F.xxhash64("text") == F.col(name)["text_hash"])
+    return docs.join(keys, same, "left_anti")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without(docs, near_duplicates(docs).where(~F.col("kept")))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that share no window of words with a benchmark item."""
-    found = contamination(docs, table(spark, folder, "benchmark"))
-    gone = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return without(docs, contamination(docs, table(spark, folder, "benchmark")).where("contaminated"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
