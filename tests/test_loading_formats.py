@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from test_sources_and_pipelines import FREIGHT, _bytes_frame, _registry, _write, _xlsx
 
 from tidewater.functions.types import struct_from_fields
-from tidewater.operators.copies import resent_files
+from tidewater.operators.copies import resent_feed_files, resent_files
 from tidewater.operators.contracts import diff_schemas, schema_catalog, version_pairs
 from tidewater.operators.monitor import recent_issues
 from tidewater.operators.sinks import overwrite_table, swap_table
@@ -122,6 +122,15 @@ def test_resent_files_ignore_order_and_count_repeats(spark):
     assert got == {("a", "b", 4), ("d", "b", 4)}
 
 
+def test_resent_files_of_many_feeds_take_the_joins_of_one(spark):
+    one = spark.createDataFrame([(p, DAY, v) for p in "ab" for v in ("x", None)], "file_path string, file_modified_at timestamp_ntz, v string")
+    two = one.withColumnRenamed("v", "w").withColumn("more", F.lit("1")).where("file_path = 'b' or w = 'x'")
+    got = resent_feed_files({"one": one, "two": two, "three": one.where("file_path = 'b'")})
+    assert [tuple(r) for r in got.collect()] == [("one", "b", DAY, "a", 2)]
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (got, resent_feed_files({"one": one}))]
+    assert joins[0] == joins[1]
+
+
 def test_reconciled_outcomes(spark):
     loaded = spark.createDataFrame([("m",)] * 2 + [("c",)] + [("u",)] + [("r",)], "file_path string")
     audit = spark.createDataFrame([("m", "SUCCESS", 2), ("m", "FAILED", 9), ("c", "SUCCESS", 5), ("r", "FAILED", 1), ("f", None, 0),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..tables import FEED_META_COLUMNS
 from ..util import q
 
 
@@ -15,25 +18,37 @@ def resent_files(rows: DataFrame, columns: list[str]) -> DataFrame:
     ``rows`` needs ``file_path``, ``file_modified_at`` (a file's time is its
     latest) and the data ``columns``; a null equals an empty text.  The earliest
     file of a group is the original, ties going to the smaller path.
+    """
+    return resent_feed_files({"": rows.select("file_path", "file_modified_at", *map(q, columns))}).drop("feed")
+
+
+def resent_feed_files(feeds: dict[str, DataFrame]) -> DataFrame:
+    """:func:`resent_files` of several feeds, each compared within itself, with
+    the ``feed`` as first column.  All columns but a row's file and time are data.
 
     A file's fingerprint is its row count with two sums of row hashes, so the
     order of rows doesn't matter, repeats do, and each task sends one partial
     row per file.  Files whose fingerprints meet are then compared row by row.
+    All feeds take the same joins: their number, and with it the memory that
+    joins hold, doesn't grow with the number of feeds.
     """
-    texts = [F.coalesce(F.col(q(c)).cast("string"), F.lit("")) for c in columns]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *texts).cast("decimal(20,0)")) for seed in (1, 2)]
-    prints = rows.groupBy("file_path").agg(
+    rows = reduce(DataFrame.unionAll, [landed.select(
+        F.lit(feed).alias("feed"), "file_path", "file_modified_at",
+        F.array(*[F.coalesce(F.col(q(c)).cast("string"), F.lit("")) for c in landed.columns if c not in FEED_META_COLUMNS]).alias("row"))
+        for feed, landed in feeds.items()])
+    sums = [F.sum(F.xxhash64(F.lit(seed), "row").cast("decimal(20,0)")) for seed in (1, 2)]
+    prints = rows.groupBy("feed", "file_path").agg(
         F.max("file_modified_at").alias("file_modified_at"), F.count(F.lit(1)).alias("row_count"),
         F.struct(F.count(F.lit(1)), *sums).alias("print"))
-    first = prints.groupBy("print").agg(F.min(F.struct("file_modified_at", "file_path")).alias("first"), F.count(F.lit(1)).alias("files"))
-    alike = (prints.join(first.where("files > 1"), "print").where(F.col("file_path") != F.col("first.file_path"))
-             .select("file_path", "file_modified_at", F.col("first.file_path").alias("original_path"), "row_count"))
+    first = prints.groupBy("feed", "print").agg(F.min(F.struct("file_modified_at", "file_path")).alias("first"), F.count(F.lit(1)).alias("files"))
+    alike = (prints.join(first.where("files > 1"), ["feed", "print"]).where(F.col("file_path") != F.col("first.file_path"))
+             .select("feed", "file_path", "file_modified_at", F.col("first.file_path").alias("original_path"), "row_count"))
 
     # Each pair's rows, the copy's counted up and the original's counted down.
-    own = rows.select(F.col("file_path").alias("side"), F.array(*texts).alias("row"))
-    sides = alike.select("file_path", F.explode(F.array(
+    own = rows.select("feed", F.col("file_path").alias("side"), "row")
+    sides = alike.select("feed", "file_path", F.explode(F.array(
         F.struct(F.col("file_path").alias("side"), F.lit(1).alias("step")),
-        F.struct(F.col("original_path").alias("side"), F.lit(-1).alias("step")))).alias("s")).select("file_path", "s.side", "s.step")
-    unequal = (own.join(sides, "side").groupBy("file_path", "row").agg(F.sum("step").alias("more"))
-               .where("more <> 0").select("file_path").distinct())
-    return alike.join(unequal, "file_path", "left_anti")
+        F.struct(F.col("original_path").alias("side"), F.lit(-1).alias("step")))).alias("s")).select("feed", "file_path", "s.side", "s.step")
+    unequal = (own.join(sides, ["feed", "side"]).groupBy("feed", "file_path", "row").agg(F.sum("step").alias("more"))
+               .where("more <> 0").select("feed", "file_path").distinct())
+    return alike.join(unequal, ["feed", "file_path"], "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import parse_accounting_amount
-from ..operators.copies import resent_files as files_resent
+from ..operators.copies import resent_feed_files
 from ..tables import FEED_DATASETS, business_columns, table
 from .feed_tables import INVOICE_COLUMNS, accounting_amount_sql
 
@@ -18,11 +18,7 @@ LOADED_FEEDS = ("invoice_lines", "po_lines", "freight_loads")
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files of every feed that repeat an earlier file of their feed."""
-    found = []
-    for feed in FEED_DATASETS:
-        rows = table(spark, folder, feed)
-        found.append(files_resent(rows, business_columns(rows)).select(F.lit(feed).alias("feed"), "*"))
-    return reduce(DataFrame.unionByName, found)
+    return resent_feed_files({feed: table(spark, folder, feed) for feed in FEED_DATASETS})
 
 
 def reconciled(loaded: DataFrame, audit: DataFrame) -> DataFrame:
