@@ -74,6 +74,16 @@ def test_dedup_exact_laws(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
 
 
+def test_counted_rows_are_exact_though_hashes_share_marks(spark, scratch, monkeypatch):
+    spark.range(3000).selectExpr("if(id < 2990, id, id % 5) as id", "if(id % 3 = 0, null, 'x') as `a.b`").repartition(4).write.parquet(f"{scratch}/t")
+    rows = spark.read.parquet(f"{scratch}/t")
+    want = sorted(map(str, rows.groupBy("id", "`a.b`").count().collect()))
+    for words in (D.HASH_WORDS, 1):  # one word: most rows share a mark
+        monkeypatch.setattr(D, "HASH_WORDS", words)
+        got = D.counted_rows(rows)
+        assert sorted(map(str, got.withColumnRenamed("__n", "count").collect())) == want
+
+
 def test_dedup_latest(spark):
     ts = dt.datetime(2024, 3, 1, 10, 0, 0)
     rows = [("k1", None, "old"), ("k1", ts, "new"), (None, None, "n1"), (None, None, "n2"),
