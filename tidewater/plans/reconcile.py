@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import parse_accounting_amount
 from ..operators.copies import resent_feed_files
+from ..operators.dedup import counted_rows
 from ..tables import FEED_DATASETS, business_columns, table
 from .feed_tables import INVOICE_COLUMNS, accounting_amount_sql
 
@@ -57,7 +58,7 @@ def supplier_spend(spark: SparkSession, folder: str) -> DataFrame:
     sides = []
     for feed, amount, kind in (("po_lines", "total_spend_usd", "ordered"), ("invoice_lines", "invoice_net_amount_usd", "invoiced")):
         rows = table(spark, folder, feed)
-        lines = rows.select(*business_columns(rows)).distinct()
+        lines = counted_rows(rows.select(*business_columns(rows)))
         sides.append(lines.select("supplier_master_id", F.lit(kind).alias("kind"), parse_accounting_amount(F.col(amount)).alias("amount")))
 
     def total(kind: str):
