@@ -14,6 +14,7 @@ from tidewater.operators import dedup as D
 from tidewater.operators import ingest as I
 from tidewater.operators import ledger as L
 from tidewater.operators import profile as A
+from tidewater.operators import sinks as W
 
 
 def test_fill_nulls_strict(spark):
@@ -74,6 +75,12 @@ def test_dedup_exact_laws(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, out.collect()), key=str)
 
 
+def test_clustered_files_hold_a_bounded_number_of_rows(spark, scratch):
+    rows = spark.range(100).selectExpr("id", "cast(id % 7 as string) as name")
+    assert W.cluster_table(rows, f"{scratch}/t", ["name"], target_files=1, rows_per_file=30) == 4
+    assert spark.read.parquet(f"{scratch}/t").count() == 100
+
+
 def test_counted_rows_are_exact_though_hashes_share_marks(spark, scratch, monkeypatch):
     spark.range(3000).selectExpr("if(id < 2990, id, id % 5) as id", "if(id % 3 = 0, null, 'x') as `a.b`").repartition(4).write.parquet(f"{scratch}/t")
     rows = spark.read.parquet(f"{scratch}/t")
