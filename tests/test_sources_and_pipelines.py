@@ -446,3 +446,18 @@ def test_unreadable_files_do_not_stop_the_others(spark):
 def test_mixed_landing_never_moves_file_bytes(spark):
     plan = X.load_mixed(_bytes_frame(spark, [("a.csv", b"a\n1\n")]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_stream_looks_up_its_columns_only_for_new_ones(spark, scratch, monkeypatch):
+    from tidewater.streaming import ingest
+
+    land, asked = os.path.join(scratch, "landing"), []
+    for i, header in enumerate(["load_number,ts", "load_number,ts", "ts,LOAD_NUMBER", "load_number,ts,dock", "dock,load_number,ts"]):
+        _write(land, f"load_{i}.csv", f"{header}\n".encode(), mtime=1_709_300_000 + i)
+    monkeypatch.setattr(ingest, "grow_table", lambda *a: asked.append(a[4]) or grow_table(*a))
+    cfg = StreamConfig(domain="freight", schema=struct_from_fields(FREIGHT), schema_version=1, keys=["load_number"],
+                       order_by="ts", name_glob="load*.csv")
+    sink, audit, ckpt = (os.path.join(scratch, x) for x in ("sink", "audit", "ckpt"))
+    ingest_stream(spark, land, cfg, sink, audit, ckpt)
+    assert len(asked) == 2 and "dock" in asked[1]
+    assert [r.new_columns for r in spark.read.parquet(audit).orderBy("start_time").collect()] == [[], [], [], ["dock"], []]
