@@ -247,3 +247,12 @@ def test_recent_issues_are_errors_and_warnings_newest_first(spark):
     outcomes = spark.createDataFrame(rows, "execution_id string, domain string, outcome string, severity string, notice_time timestamp_ntz, message string")
     got = recent_issues(outcomes, "2024-06-01 00:00:00", 7).collect()
     assert [r.message for r in got] == ["two", "one"]
+
+
+def test_names_are_looked_up_once_per_layout(spark):
+    rows = [("a", ["ID", "name", "id"], ["1", "x", "9"]), ("b", ["Name", "id"], ["y", "2"]), ("c", None, None), ("d", ["other"], ["z"])]
+    records = spark.createDataFrame(rows, "file_path string, names array<string>, values array<string>")
+    table = R.as_columns(records, ["id", "name"])
+    assert sorted(map(tuple, table.collect())) == [("a", "1", "x"), ("b", "2", "y"), ("c", None, None), ("d", None, None)]
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("array_position") > plan.index("Join")
