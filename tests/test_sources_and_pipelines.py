@@ -10,6 +10,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tidewater.plans import batch as B
+from tidewater.plans import feed_files as FF
 from tidewater.plans import mixed as X
 from tidewater.sources import files as S
 from tidewater.sources import raw as R
@@ -461,3 +462,14 @@ def test_stream_looks_up_its_columns_only_for_new_ones(spark, scratch, monkeypat
     ingest_stream(spark, land, cfg, sink, audit, ckpt)
     assert len(asked) == 2 and "dock" in asked[1]
     assert [r.new_columns for r in spark.read.parquet(audit).orderBy("start_time").collect()] == [[], [], [], ["dock"], []]
+
+
+def test_validated_feed_finds_headers_once(spark, scratch, monkeypatch):
+    _write(scratch, "in/a.csv", b"id,name\n1,x\n")
+    _write(scratch, "in/b.csv", b"name,id\ny,2\n")
+    calls, find = [], S.header_groups
+    monkeypatch.setattr(S, "header_groups", lambda *a: calls.append(a) or find(*a))
+    log = FF.ingest_validated(spark, scratch, ["in"], ["id", "name"], "2024-06-01 00:00:00", "erp", "user",
+                              rows_path=os.path.join(scratch, "rows"))
+    assert len(calls) == 1
+    assert sorted((r.source_file_path, r.row_count, r.status) for r in log.collect()) == [("in/a.csv", 1, "SUCCESS"), ("in/b.csv", 1, "SUCCESS")]
