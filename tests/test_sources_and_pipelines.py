@@ -473,3 +473,15 @@ def test_validated_feed_finds_headers_once(spark, scratch, monkeypatch):
                               rows_path=os.path.join(scratch, "rows"))
     assert len(calls) == 1
     assert sorted((r.source_file_path, r.row_count, r.status) for r in log.collect()) == [("in/a.csv", 1, "SUCCESS"), ("in/b.csv", 1, "SUCCESS")]
+
+
+def test_columns_come_from_one_file_of_each_header(spark, scratch, monkeypatch):
+    _write(scratch, "in/a 1.csv", b"id,name\n1,x\n")
+    _write(scratch, "in/b.csv", b"id,name\n2,y\n3,z\n")
+    _write(scratch, "in/blank.csv", b"\n")
+    asked, reader = [], S.csv_reader(spark)
+    typed = type(reader).schema
+    monkeypatch.setattr(type(reader), "schema", lambda self, schema: asked.append(schema.fieldNames()) or typed(self, schema))
+    rows = S.read_csv(spark, scratch, ["in"]).collect()
+    assert asked == [["id", "name"]]
+    assert sorted(map(tuple, rows)) == [("in/a 1.csv", "1", "x"), ("in/b.csv", "2", "y"), ("in/b.csv", "3", "z")]
