@@ -19,7 +19,7 @@ from tidewater.plans import batch as B
 from tidewater.plans import feed_files as FF
 from tidewater.plans.exports import ExportSettings, load_exports
 from tidewater.plans.profiled import ProfiledConfig, ingest_profiled
-from tidewater.plans.rebuild import newest_rows, rebuild_newest
+from tidewater.plans.rebuild import newest_of_files, newest_rows, rebuild_newest
 from tidewater.plans.reconcile import reconciled
 from tidewater.sources import files as S
 from tidewater.sources import raw as R
@@ -148,6 +148,19 @@ def test_newest_rows_have_a_total_order(spark):
         assert got == {(1, 5, "a", "é"), (None, None, None, "b"), (2, 1, "b", None)}
 
 
+def test_only_newest_rows_are_shuffled(spark, capsys):
+    rows = spark.createDataFrame([(1, 5, "a", "/r/a"), (1, 5, "b", "/r/b"), (2, None, "a", "/r/a")], "k int, t int, file_path string, _src_file_path string")
+    times = spark.createDataFrame([("a", DAY + dt.timedelta(1)), ("b", DAY)], "file_path string, file_modified_at timestamp_ntz")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        newest = newest_of_files(rows, times, ["k"], "t", ["k", "t"])
+        assert {(r.k, r._src_file_path) for r in newest.collect()} == {(1, "/r/a"), (2, "/r/a")}
+        newest.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_rebuilding_swaps_the_table(spark, scratch):
     _write(scratch, "landing/a.csv", b"load_number,ts,carrier\n1,2024-03-01 10:00:00, A \n2,,B\n")
     _write(scratch, "landing/b.CSV", b"carrier,load_number,ts\nC,1,2024-03-01 09:00:00\nD,2,\n")
