@@ -485,3 +485,21 @@ def test_columns_come_from_one_file_of_each_header(spark, scratch, monkeypatch):
     rows = S.read_csv(spark, scratch, ["in"]).collect()
     assert asked == [["id", "name"]]
     assert sorted(map(tuple, rows)) == [("in/a 1.csv", "1", "x"), ("in/b.csv", "2", "y"), ("in/b.csv", "3", "z")]
+
+
+def test_many_files_are_read_by_their_folder(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "NAMED_FILES", 2)
+    wanted = {"in/a b.csv": b"id,name\n1,x\n", "in/50%.csv": b"\n  NAME,id,extra\ny,2,e\nz\n", "in/sub/c.csv": b"id,name\n3,w,beyond\n",
+              "in/d.csv": b"\xef\xbb\xbfid,name\n4,v\n", "in/empty.csv": b""}
+    for path, content in {**wanted, "in/other.csv": b"id,name\n9,no\n", "in/f.tsv": b"id\tname\n9\tno\n"}.items():
+        _write(scratch, path, content)
+    files = S.by_folder(spark, scratch, list(wanted))
+    assert files.paths == ["in", "in/empty.csv"] and files.glob == "*{.csv}" and [os.path.basename(o) for o in files.others] == ["other.csv"]
+    for whole in (S.WHOLE_BYTES, 0):
+        monkeypatch.setattr(S, "WHOLE_BYTES", whole)
+        rows = S.read_csv(spark, scratch, list(wanted))
+        assert rows.columns == ["file_path", "id", "name", "  NAME", "extra"]
+        assert {tuple(r) for r in rows.collect()} == {
+            ("in/a b.csv", "1", "x", None, None), ("in/50%.csv", "2", None, "y", "e"), ("in/50%.csv", None, None, "z", None),
+            ("in/sub/c.csv", "3", "w", None, None), ("in/d.csv", "4", "v", None, None)}
+    assert {r.file_path for r in S.read_file_bytes(spark, scratch, paths=list(wanted)).collect()} == wanted.keys() - {"in/empty.csv"}
