@@ -4,6 +4,7 @@ files.  All files and rows here are made up by the tests."""
 import datetime as dt
 import json
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -131,6 +132,24 @@ def test_resent_files_of_many_feeds_take_the_joins_of_one(spark):
     assert joins[0] == joins[1]
 
 
+def test_resent_files_read_their_rows_twice_at_most(spark, scratch):
+    rows = [("a", 2, "x"), ("a", 2, "x"), ("b", None, "x"), ("b", None, "x"), ("c", 1, "x"), (None, 3, "y"), ("d", 4, "y"), ("e", 5, None), ("f", 6, "")]
+    spark.createDataFrame([(p, day and DAY + dt.timedelta(days=day), v) for p, day, v in rows],
+                          "file_path string, file_modified_at timestamp_ntz, v string").write.parquet(f"{scratch}/feed")
+    got = resent_feed_files({"feed": spark.read.parquet(f"{scratch}/feed")})
+    # Files without a time come first, those without a path hide their copies.
+    assert {(r.file_path, r.original_path, r.row_count) for r in got.collect()} == {("a", "b", 2), ("f", "e", 1)}
+    # Fingerprints are finished by now; the rows are read once more to be compared.
+    assert len(re.findall(r"Relation \[[^\]]*\bv#", got._jdf.queryExecution().optimizedPlan().toString())) == 1
+
+
+def test_files_whose_fingerprints_meet_by_chance_are_no_copies(spark, monkeypatch):
+    rows = spark.createDataFrame([(p, DAY, v) for p, values in {"a": "xy", "b": "yx", "c": "xx", "d": "yz"}.items() for v in values],
+                                 "file_path string, file_modified_at timestamp_ntz, v string")
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(1))
+    assert [(r.file_path, r.original_path) for r in resent_files(rows, ["v"]).collect()] == [("b", "a")]
+
+
 def test_reconciled_outcomes(spark):
     loaded = spark.createDataFrame([("m",)] * 2 + [("c",)] + [("u",)] + [("r",)], "file_path string")
     audit = spark.createDataFrame([("m", "SUCCESS", 2), ("m", "FAILED", 9), ("c", "SUCCESS", 5), ("r", "FAILED", 1), ("f", None, 0),

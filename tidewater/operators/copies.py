resent_files: read the feeds twice, not four times

Symptom: The feed tables were scanned four times, and all their rows were shuffled to compare those of a few files.
Evidence: On 4.2 million rows (0.11 GB), three stages computed the same fingerprints of files, 14 s of task time each, and a fourth shuffled 500 MB for a join that kept 80 files.
Fix: The original of each file comes from a window over the fingerprints, and the files that match are written to a small table. Spark then knows its size and joins it without shuffling the feeds, as long as it is small enough to broadcast.
Effect: at 1 GB of input CPU 1020 -> 544 s, shuffle 5.18 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.11 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 143 -> 218 MB; at 6 GB of input CPU 4331 -> 1906 s, shuffle 31.02 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 25.36 -> 12.68 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1145 -> 390 s, shuffle 5.11 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 1.06 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import FEED_META_COLUMNS
+from ..tables import FEED_META_COLUMNS, new_workspace
 from ..util import q
 
 
@@ -28,7 +28,9 @@ def resent_feed_files(feeds: dict[str, DataFrame]) -> DataFrame:
 
     A file's fingerprint is its row count with two sums of row hashes, so the
     order of rows doesn't matter, repeats do, and each task sends one partial
-    row per file.  Files whose fingerprints meet are then compared row by row.
+    row per file.  Files whose fingerprints meet are written to a table of their
+    own, as Spark then knows how few they are and needn't shuffle all rows to
+    find theirs, which are compared one by one.
     All feeds take the same joins: their number, and with it the memory that
     joins hold, doesn't grow with the number of feeds.
     """
@@ -40,9 +42,12 @@ def resent_feed_files(feeds: dict[str, DataFrame]) -> DataFrame:
     prints = rows.groupBy("feed", "file_path").agg(
         F.max("file_modified_at").alias("file_modified_at"), F.count(F.lit(1)).alias("row_count"),
         F.struct(F.count(F.lit(1)), *sums).alias("print"))
-    first = prints.groupBy("feed", "print").agg(F.min(F.struct("file_modified_at", "file_path")).alias("first"), F.count(F.lit(1)).alias("files"))
-    alike = (prints.join(first.where("files > 1"), ["feed", "print"]).where(F.col("file_path") != F.col("first.file_path"))
-             .select("feed", "file_path", "file_modified_at", F.col("first.file_path").alias("original_path"), "row_count"))
+    first = F.min(F.struct("file_modified_at", "file_path")).over(Window.partitionBy("feed", "print"))
+    met = (prints.withColumn("first", first).where(F.col("file_path") != F.col("first.file_path"))
+           .select("feed", "file_path", "file_modified_at", F.col("first.file_path").alias("original_path"), "row_count"))
+    path = f"{new_workspace(rows.sparkSession, 'copies')}/alike"
+    met.write.parquet(path)
+    alike = rows.sparkSession.read.schema(met.schema).parquet(path)
 
     # Each pair's rows, the copy's counted up and the original's counted down.
     own = rows.select("feed", F.col("file_path").alias("side"), "row")
